@@ -1,0 +1,73 @@
+"""Prediction bands from simulated future paths, one series per group.
+
+Each path adds future trend changes, as frequent as the fitted changepoints
+(S per unit of scaled time) at uniform positions after the history, with
+Laplace sizes of scale λ = mean |δ|, plus normal noise of deviation σ on every
+date. The band is the lower and upper percentile of the paths. Random draws are
+seeded per series, so results are repeatable and independent of other series.
+"""
+
+from __future__ import annotations
+
+import zlib
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidecast.model.scoring import SCORABLE, model_time, score
+from tidecast.operators.joins import join_on_keys
+
+
+def simulate_band(t: np.ndarray, yhat: np.ndarray, y_scale: float, sigma: float, n_cp: int, lam: float, n_paths: int, width: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Lower and upper percentiles of ``n_paths`` simulated paths at each time ``t``."""
+    horizon_end = float(t.max()) if t.size else 0.0
+    dev = np.zeros((n_paths, t.size))
+    if horizon_end > 1.0 and n_cp > 0 and lam > 0:
+        counts = rng.poisson(n_cp * (horizon_end - 1.0), size=n_paths)
+        total = int(counts.sum())
+        if total:
+            path = np.repeat(np.arange(n_paths), counts)
+            where = 1.0 + rng.random(total) * (horizon_end - 1.0)
+            size = rng.laplace(0.0, lam, total)
+            ahead = np.flatnonzero(t > 1.0)
+            contrib = size[:, None] * np.maximum(t[None, ahead] - where[:, None], 0.0)
+            np.add.at(dev, (path[:, None], ahead[None, :]), contrib)
+    paths = yhat[None, :] + y_scale * (dev + rng.normal(0.0, sigma, size=dev.shape))
+    lo, hi = np.percentile(paths, [50.0 * (1.0 - width), 50.0 * (1.0 + width)], axis=0)
+    return lo, hi
+
+
+def simulated_intervals(models: DataFrame, frame: DataFrame, keys: Sequence[str] = ("series_id",), n_paths: int = 1000, width: float = 0.8, seed: int = 0) -> DataFrame:
+    """``keys..., ds, is_future, yhat, yhat_lower, yhat_upper`` with simulated bands."""
+    keys = list(keys)
+    usable = models.where(F.col("status").isin(*SCORABLE))
+    point = score(usable, frame, keys).select(*keys, "ds", "is_future", "yhat")
+    params = usable.select(
+        *keys, "y_scale", "sigma", "start_ds", "end_ds",
+        F.size("deltas").alias("n_cp"),
+        F.when(F.size("deltas") > 0, F.aggregate("deltas", F.lit(0.0), lambda a, x: a + F.abs(x)) / F.size("deltas")).otherwise(F.lit(0.0)).alias("lam"),
+    )
+    rows = join_on_keys(point, params, keys).withColumn("t", model_time(F.col("ds"))).drop("start_ds", "end_ds")
+    out_schema = T.StructType([*[rows.schema[k] for k in keys],
+                               T.StructField("ds", T.DateType()), T.StructField("is_future", T.BooleanType()),
+                               T.StructField("yhat", T.DoubleType()), T.StructField("yhat_lower", T.DoubleType()),
+                               T.StructField("yhat_upper", T.DoubleType())])
+
+    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        key_text = "|".join(str(pdf[k].iloc[0]) for k in keys)
+        rng = np.random.default_rng([seed, zlib.crc32(key_text.encode("utf-8"))])
+        lo, hi = simulate_band(
+            pdf["t"].to_numpy(float), pdf["yhat"].to_numpy(float), float(pdf["y_scale"].iloc[0]), float(pdf["sigma"].iloc[0]),
+            int(pdf["n_cp"].iloc[0]), float(pdf["lam"].iloc[0]), n_paths, width, rng,
+        )
+        out = pdf[[*keys, "ds", "is_future", "yhat"]].copy()
+        out["yhat_lower"] = np.minimum(lo, out["yhat"].to_numpy())
+        out["yhat_upper"] = np.maximum(hi, out["yhat"].to_numpy())
+        return out
+
+    return rows.groupBy(*keys).applyInPandas(per_series, out_schema)

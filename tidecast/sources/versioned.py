@@ -1,0 +1,47 @@
+"""A table kept as numbered, immutable versions with a commit log, for reruns and restarts.
+
+Each change writes a complete new version folder and then appends its number
+to the commit log. Readers take the highest committed version, so a run that
+stops midway leaves the previous version in place, and its rerun overwrites
+the half-written folder before committing it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    """Numbered Parquet versions under ``path`` with a commit log in ``path/_commits``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.path}/version={version:08d}"
+
+    def current_version(self) -> int:
+        """Highest committed version, 0 when nothing is committed yet."""
+        try:
+            log = self.spark.read.parquet(f"{self.path}/_commits")
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return 0
+            raise
+        top = log.agg(F.max("version")).first()[0]
+        return int(top or 0)
+
+    def read(self) -> DataFrame | None:
+        """The current version, or None before the first commit."""
+        version = self.current_version()
+        return self.spark.read.parquet(self._version_path(version)) if version else None
+
+    def commit(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version, record it, and return it as read back."""
+        version = self.current_version() + 1
+        target = self._version_path(version)
+        df.write.mode("overwrite").parquet(target)
+        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{self.path}/_commits")
+        return self.spark.read.parquet(target)
