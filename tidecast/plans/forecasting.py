@@ -81,7 +81,10 @@ def holdout_backtest(history: DataFrame, keys: Sequence[str] = ("series_id",), h
         F.try_divide(F.sum(F.abs(err)), F.sum(F.abs("y"))).alias("wape"),
         F.avg(inside).alias("coverage"),
     )
-    status = models.select(*keys, "status", F.col("n_obs").alias("n_train"))
+    fitted = models.select(*keys, "status", F.col("n_obs").alias("n_train"))
+    status = last.select(*keys).join(fitted, list(keys), "left").select(
+        *keys, F.coalesce(F.col("status"), F.lit("too_short")).alias("status"), F.coalesce(F.col("n_train"), F.lit(0)).cast("bigint").alias("n_train")
+    )
     return status.join(metrics, list(keys), "left")
 
 

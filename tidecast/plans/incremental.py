@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions.cleaning import sum_or_zero
+from tidecast.functions.sql_text import CLEAN_LINES_SQL
 from tidecast.operators.cleaning import CLEAN_COLUMNS, clean_and_quarantine
 from tidecast.session import work_dir
 from tidecast.sources.tables import read_table
@@ -98,3 +99,12 @@ def order_lines_upsert_job(spark: SparkSession, base_dir: str, store_dir: str |
 
 def incremental_daily_sales_job(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     return incremental_daily_sales(read_table(spark, base_dir, "order_lines"), store_dir or _store_dir(spark, "incremental", base_dir))
+
+
+# Reference SQL (DuckDB, tables as views): by their laws both jobs equal a full recompute.
+ORDER_LINES_UPSERT_SQL = CLEAN_LINES_SQL
+
+INCREMENTAL_DAILY_SALES_SQL = f"""
+SELECT region, order_date AS ds, coalesce(sum(sales), 0) AS y, count(*) AS n_lines
+FROM ({CLEAN_LINES_SQL}) WHERE region IS NOT NULL GROUP BY 1, 2
+"""

@@ -122,3 +122,16 @@ def request_forecasts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def request_kpis_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return request_kpis(read_table(spark, base_dir, "forecast_requests"), read_table(spark, base_dir, "order_lines"))
+
+
+# Reference SQL (DuckDB, tables as views) stating what validation returns.
+REQUEST_VALIDATION_SQL = """
+SELECT request_id, CAST(coalesce(horizon_days, 30) AS INT) AS horizon,
+       CASE WHEN coalesce(horizon_days, 30) < 1 THEN 'rejected'
+            WHEN coalesce(yearly IN ('auto', 'on', 'off') AND weekly IN ('auto', 'on', 'off'), false) THEN 'accepted'
+            ELSE 'rejected' END AS status,
+       CASE WHEN coalesce(horizon_days, 30) < 1 THEN 'bad_horizon'
+            WHEN coalesce(yearly IN ('auto', 'on', 'off') AND weekly IN ('auto', 'on', 'off'), false) THEN NULL
+            ELSE 'bad_seasonality' END AS reason
+FROM forecast_requests
+"""

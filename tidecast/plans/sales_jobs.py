@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidecast.functions.sql_text import CLEAN_LINES_SQL, day_first_sql, nan_null_sql, trim_sql
 from tidecast.operators import cleaning, rollups
 from tidecast.sources.tables import read_table
 from tidecast.session import work_dir
@@ -83,3 +84,65 @@ def product_daily_sales_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def event_daily_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.event_daily_series(read_table(spark, base_dir, "events"))
+
+
+# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+
+PARSE_ORDER_DATES_SQL = f"""
+SELECT line_id, order_date AS order_date_text, {day_first_sql('order_date')} AS order_date,
+       CASE WHEN order_date IS NULL OR {trim_sql('order_date')} = '' THEN NULL
+            ELSE {day_first_sql('order_date')} IS NOT NULL END AS parse_ok
+FROM order_lines
+"""
+
+TO_SERIES_SQL = f"""
+SELECT line_id, {day_first_sql('order_date')} AS ds, {nan_null_sql('sales')} AS y FROM order_lines
+"""
+
+DAILY_SALES_SQL = f"""
+SELECT {day_first_sql('order_date')} AS ds, coalesce(sum({nan_null_sql('sales')}), 0) AS y
+FROM order_lines WHERE {day_first_sql('order_date')} IS NOT NULL GROUP BY 1
+"""
+
+SALES_BY_REGION_SQL = f"""
+SELECT region, coalesce(sum({nan_null_sql('sales')}), 0) AS sales FROM order_lines WHERE region IS NOT NULL GROUP BY 1
+"""
+
+SALES_BY_CATEGORY_SQL = f"""
+SELECT category, coalesce(sum({nan_null_sql('sales')}), 0) AS sales FROM order_lines WHERE category IS NOT NULL GROUP BY 1
+"""
+
+CATEGORY_SHARE_SQL = f"""
+WITH c AS ({SALES_BY_CATEGORY_SQL})
+SELECT category, sales, CASE WHEN sum(sales) OVER () != 0 THEN 100 * sales / sum(sales) OVER () END AS share_pct FROM c
+"""
+
+FILTER_REGION_SQL = """
+SELECT * FROM order_lines WHERE region IN ('West', 'Côte-Sud')
+"""
+
+FILTER_CATEGORY_SQL = """
+SELECT * FROM order_lines WHERE category IN ('Bücher', 'Toys & Games') AND region IN ('West')
+"""
+
+CLEAN_ORDER_LINES_SQL = CLEAN_LINES_SQL
+
+SEGMENT_DAILY_SALES_SQL = f"""
+SELECT region, category, order_date AS ds, coalesce(sum(sales), 0) AS y, count(*) AS n_lines
+FROM ({CLEAN_LINES_SQL}) WHERE region IS NOT NULL AND category IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+PRODUCT_DAILY_SALES_SQL = f"""
+SELECT product_id, order_date AS ds, coalesce(sum(sales), 0) AS y, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units
+FROM ({CLEAN_LINES_SQL}) GROUP BY 1, 2
+"""
+
+EVENT_DAILY_SERIES_SQL = f"""
+SELECT event_type, CAST(ts AS DATE) AS ds, coalesce(sum({nan_null_sql('value')}), 0) AS y, count(*) AS n_events
+FROM events WHERE ts IS NOT NULL AND event_type IS NOT NULL GROUP BY 1, 2
+"""
+
+REGION_DAILY_SALES_SQL = f"""
+SELECT region, order_date AS ds, coalesce(sum(sales), 0) AS y, count(*) AS n_lines
+FROM ({CLEAN_LINES_SQL}) WHERE region IS NOT NULL GROUP BY 1, 2
+"""

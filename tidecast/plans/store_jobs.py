@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidecast.model.linear import linear_trend_forecast
+from tidecast.plans.outlook import LINEAR_TREND_FORECAST_SQL
 from tidecast.operators.kpis import forecast_report
 from tidecast.plans.series_jobs import daily_series
 from tidecast.session import work_dir
@@ -49,8 +52,9 @@ def forecast_store(history: DataFrame, saved: DataFrame, store: VersionedTable,
 
 
 def forecast_store_job(spark: SparkSession, base_dir: str, refresh: bool = False, store_dir: str | None = None) -> DataFrame:
+    """Serve forecasts from the store at ``store_dir``; without one, a new store is opened (a first call)."""
     tag = "".join(ch if ch.isalnum() else "_" for ch in base_dir.strip("/"))
-    store = VersionedTable(spark, store_dir or work_dir(spark, f"forecast_store/{tag}"))
+    store = VersionedTable(spark, store_dir or work_dir(spark, f"forecast_store/{tag}/{uuid.uuid4().hex}"))
     return forecast_store(daily_series(spark, base_dir), read_table(spark, base_dir, "saved_forecasts"), store, refresh)
 
 
@@ -67,3 +71,16 @@ def export_forecast_csv_job(spark: SparkSession, base_dir: str, out_dir: str | N
         F.col("Lower Estimate").alias("lower_estimate"),
         F.col("Upper Estimate").alias("upper_estimate"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) for a first call on an empty store.
+FORECAST_STORE_SQL = f"""
+WITH runs AS (SELECT DISTINCT run_id, series_id, created_at FROM saved_forecasts),
+latest AS (SELECT run_id FROM runs QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY created_at DESC, run_id DESC) = 1),
+series AS (SELECT DISTINCT series_id FROM daily_series),
+stored AS (SELECT series_id, ds, is_future, yhat, yhat_lower, yhat_upper, 'stored' AS source
+           FROM saved_forecasts WHERE run_id IN (SELECT run_id FROM latest) AND series_id IN (SELECT series_id FROM series)),
+computed AS (SELECT series_id, ds, is_future, yhat, yhat_lower, yhat_upper, 'computed' AS source
+             FROM ({LINEAR_TREND_FORECAST_SQL}) WHERE series_id NOT IN (SELECT series_id FROM stored))
+SELECT * FROM stored UNION ALL SELECT * FROM computed
+"""

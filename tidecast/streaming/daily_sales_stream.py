@@ -12,11 +12,14 @@ same keys with the same values, so nothing is lost or counted twice.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidecast.functions.cleaning import normalize_label, parse_day_first, sum_or_zero
+from tidecast.functions.sql_text import CLEAN_LINES_SQL
 from tidecast.session import work_dir
 from tidecast.sources.tables import table_path
 from tidecast.sources.versioned import VersionedTable
@@ -52,9 +55,20 @@ def merge_into(table: VersionedTable):
     return apply
 
 
-def start_region_daily_stream(spark: SparkSession, source_path: str, table_dir: str, checkpoint_dir: str, schema, max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Start the stream over Parquet files at ``source_path``, processing what is available, then stopping."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_path)
+def start_region_daily_stream(
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, schema, file_glob: str = "*.parquet", max_files_per_trigger: int = 1
+) -> StreamingQuery:
+    """Start the stream over the Parquet files in ``source_dir`` matching ``file_glob``.
+
+    Files are taken in arrival order, ``max_files_per_trigger`` per micro-batch;
+    the query processes what is available and then stops.
+    """
+    stream = (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("pathGlobFilter", file_glob)
+        .parquet(source_dir)
+    )
     return (
         region_daily_updates(stream)
         .writeStream.outputMode("update")
@@ -71,6 +85,13 @@ def streaming_daily_sales_job(spark: SparkSession, base_dir: str, out_dir: str |
     out = out_dir or work_dir(spark, f"stream_daily/{tag}")
     source = table_path(base_dir, "order_lines")
     schema = spark.read.parquet(source).schema
-    query = start_region_daily_stream(spark, source, f"{out}/table", f"{out}/checkpoint", schema)
+    query = start_region_daily_stream(spark, base_dir, f"{out}/table", f"{out}/checkpoint", schema, os.path.basename(source))
     query.awaitTermination()
     return VersionedTable(spark, f"{out}/table").read().select("region", "ds", "y", "n_lines")
+
+
+# Reference SQL (DuckDB, tables as views): once every line has arrived the stream equals the batch rollup.
+STREAMING_DAILY_SALES_SQL = f"""
+SELECT region, order_date AS ds, coalesce(sum(sales), 0) AS y, count(*) AS n_lines
+FROM ({CLEAN_LINES_SQL}) WHERE region IS NOT NULL GROUP BY 1, 2
+"""
