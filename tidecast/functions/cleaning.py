@@ -7,25 +7,16 @@ from pyspark.sql import functions as F
 
 # Day-first date text: one or two digits for day and month, a four-digit year,
 # optionally followed by a space and a time of day that is ignored.
-DAY_FIRST_SLASH = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: \d{1,2}:\d{2}(?::\d{2})?)?$"
-DAY_FIRST_SLASH_NO_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+DAY_FIRST_SLASH = r"^\d{1,2}/\d{1,2}/\d{4}( \d{1,2}:\d{2}(:\d{2})?)?$"
+DAY_FIRST_SLASH_NO_TIME = r"^\d{1,2}/\d{1,2}/\d{4}$"
 # Day-first with dashes: d-M-yyyy.
-DAY_FIRST_DASH = r"^(\d{1,2})-(\d{1,2})-(\d{4})$"
+DAY_FIRST_DASH = r"^\d{1,2}-\d{1,2}-\d{4}$"
 # ISO text is always year-month-day, never day first.
-ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 # A plain decimal number: optional minus sign, digits, optional dot and digits.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-
-
-def _ymd(text: Column, pattern: str, y: int, m: int, d: int) -> Column:
-    """A real calendar day from the groups of ``pattern``, else null."""
-    iso = F.concat_ws(
-        "-",
-        F.regexp_extract(text, pattern, y),
-        F.lpad(F.regexp_extract(text, pattern, m), 2, "0"),
-        F.lpad(F.regexp_extract(text, pattern, d), 2, "0"),
-    )
-    return F.when(text.rlike(pattern), F.try_to_date(iso, "yyyy-MM-dd"))
+# The characters Java's \s matches: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
 
 
 def parse_day_first(col: Column | str, with_time: bool = True, with_dash: bool = True) -> Column:
@@ -34,21 +25,23 @@ def parse_day_first(col: Column | str, with_time: bool = True, with_dash: bool =
     Accepts ``d/M/yyyy`` (optionally followed by a time of day, when
     ``with_time``), ``d-M-yyyy`` (when ``with_dash``) and ``yyyy-MM-dd``.
     Text is trimmed first. Any other text, an impossible calendar day, blank
-    text and null give null.
+    text and null give null. Each format costs one anchored ``rlike`` guard and
+    one strict ``try_to_date``; the guard keeps the lenient one-or-two-digit
+    day and month fields from accepting anything but the exact shape.
     """
     text = trim_ws(F.col(col) if isinstance(col, str) else col)
     slash = DAY_FIRST_SLASH if with_time else DAY_FIRST_SLASH_NO_TIME
-    parts = [_ymd(text, slash, 3, 2, 1)]
+    day_part = F.substring_index(text, " ", 1) if with_time else text
+    out = F.when(text.rlike(slash), F.try_to_date(day_part, "d/M/yyyy"))
     if with_dash:
-        parts.append(_ymd(text, DAY_FIRST_DASH, 3, 2, 1))
-    parts.append(_ymd(text, ISO_DATE, 1, 2, 3))
-    return F.coalesce(*parts)
+        out = out.when(text.rlike(DAY_FIRST_DASH), F.try_to_date(text, "d-M-yyyy"))
+    return out.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def trim_ws(col: Column | str) -> Column:
     """Strip leading and trailing white space."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def is_blank(col: Column | str) -> Column:

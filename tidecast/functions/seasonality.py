@@ -28,13 +28,24 @@ def fourier_terms(d: Column, period: float, order: int) -> list[Column]:
     return terms
 
 
-def seasonal_effect(d: Column, beta: Column, period: float) -> Column:
-    """Σ β·F(d) for coefficients ``beta`` ordered sin, cos per harmonic; 0 for an empty array."""
-    two_pi_d = d * F.lit(2.0 * math.pi / period)
+def element(arr: Column, i: int) -> Column:
+    """Zero-based element ``i`` of ``arr``, or 0 when the array is shorter or null."""
+    return F.coalesce(F.get(arr, i), F.lit(0.0))
 
-    def term(b: Column, i: Column) -> Column:
-        j = F.floor(i / 2) + 1
-        angle = two_pi_d * j
-        return b * F.when(i % 2 == 0, F.sin(angle)).otherwise(F.cos(angle))
 
-    return F.aggregate(F.transform(F.coalesce(beta, F.array().cast("array<double>")), term), F.lit(0.0), lambda acc, x: acc + x)
+def checked_length(arr: Column, max_len: int, what: str) -> Column:
+    """Fail the job when ``arr`` is longer than the terms written out for it."""
+    return F.when(F.size(arr) > max_len, F.raise_error(F.lit(f"{what} has more than {max_len} coefficients")))
+
+
+def seasonal_effect(d: Column, beta: Column, period: float, order: int) -> Column:
+    """Σ β·F(d) for coefficients ``beta`` ordered sin, cos per harmonic, up to ``order`` harmonics.
+
+    The sum is written out term by term (missing coefficients count as 0), so it
+    compiles into plain generated code instead of an interpreted array lambda.
+    """
+    total = F.lit(0.0)
+    for j in range(1, order + 1):
+        angle = d * F.lit(2.0 * math.pi * j / period)
+        total = total + element(beta, 2 * j - 2) * F.sin(angle) + element(beta, 2 * j - 1) * F.cos(angle)
+    return F.coalesce(checked_length(beta, 2 * order, "a seasonal term").cast("double"), total)

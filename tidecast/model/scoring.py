@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.functions.seasonality import WEEK_PERIOD, YEAR_PERIOD, epoch_days, seasonal_effect
-from tidecast.model.config import interval_z
+from tidecast.model.config import ModelConfig, interval_z
 from tidecast.operators.joins import join_on_keys
 
 SCORABLE = ("ok", "constant")
@@ -25,50 +25,77 @@ def model_time(ds: Column) -> Column:
     return F.when(span > 0, F.datediff(ds, F.col("start_ds")) / span).otherwise(F.lit(0.0)).cast("double")
 
 
-def trend_expr(t: Column) -> Column:
-    """m + k·t + Σ δ_j·max(t − s_j, 0), on the scaled values."""
-    bends = F.aggregate(
-        F.zip_with(F.col("changepoints"), F.col("deltas"), lambda s, dl: dl * F.greatest(t - s, F.lit(0.0))),
-        F.lit(0.0),
-        lambda acc, x: acc + x,
+def _running_sum(arr: Column) -> Column:
+    """Running totals of an array: [a1, a1 + a2, ...]."""
+    return F.aggregate(
+        arr,
+        F.array().cast("array<double>"),
+        lambda acc, x: F.concat(acc, F.array(F.coalesce(F.get(acc, F.size(acc) - 1), F.lit(0.0)) + x)),
     )
-    return F.col("m") + F.col("k") * t + F.coalesce(bends, F.lit(0.0))
+
+
+def trend_expr(t: Column) -> Column:
+    """m + k·t + Σ δ_j·max(t − s_j, 0), on the scaled values.
+
+    With changepoints sorted, the sum over the J changepoints before t is
+    t·Σδ − Σδ·s, read from per-model running totals (``__cum_d``, ``__cum_ds``),
+    so each row needs one count and two lookups however many changepoints there are.
+    """
+    passed = F.size(F.filter(F.col("changepoints"), lambda s: s < t))
+    bends = F.when(passed > 0, t * F.get(F.col("__cum_d"), passed - 1) - F.get(F.col("__cum_ds"), passed - 1)).otherwise(F.lit(0.0))
+    return F.col("m") + F.col("k") * t + bends
 
 
 def trend_variance(t: Column) -> Column:
-    """σ² + (2/3)·S·λ²·max(t − 1, 0)³ with S changepoints and λ = mean |δ|.
+    """σ² + (2/3)·S·λ²·max(t − 1, 0)³ with S changepoints and λ = mean |δ| (columns ``__S``, ``__lam``).
 
     The variance of future slope changes as frequent as past ones with Laplace
     sizes of scale λ, plus observation noise: a repeatable normal approximation
     of the simulated band.
     """
-    S = F.size("deltas")
-    lam = F.when(S > 0, F.aggregate(F.col("deltas"), F.lit(0.0), lambda acc, x: acc + F.abs(x)) / S).otherwise(F.lit(0.0))
     ahead = F.greatest(t - F.lit(1.0), F.lit(0.0))
-    return F.col("sigma") * F.col("sigma") + F.lit(2.0 / 3.0) * S * lam * lam * ahead * ahead * ahead
+    return F.col("sigma") * F.col("sigma") + F.lit(2.0 / 3.0) * F.col("__S") * F.col("__lam") * F.col("__lam") * ahead * ahead * ahead
+
+
+def with_model_constants(models: DataFrame) -> DataFrame:
+    """Add per-model constants once per model row, before the join to the dates.
+
+    ``__S`` changepoints, ``__lam`` = mean |δ|, and running totals of δ and δ·s
+    for the trend.
+    """
+    S = F.size("deltas")
+    total = F.aggregate(F.col("deltas"), F.lit(0.0), lambda acc, x: acc + F.abs(x))
+    return (
+        models.withColumn("__S", S)
+        .withColumn("__lam", F.when(S > 0, total / S).otherwise(F.lit(0.0)))
+        .withColumn("__cum_d", _running_sum(F.col("deltas")))
+        .withColumn("__cum_ds", _running_sum(F.zip_with("deltas", "changepoints", lambda dl, cp: dl * cp)))
+    )
 
 
-def score(models: DataFrame, frame: DataFrame, keys: Sequence[str] = ("series_id",), width: float = 0.8) -> DataFrame:
+def score(models: DataFrame, frame: DataFrame, keys: Sequence[str] = ("series_id",), width: float = 0.8, cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """Predictions with components and an 80% (``width``) band for every frame date of every scorable model.
 
     Output: ``keys..., ds, is_future, trend, weekly, yearly, yhat, yhat_lower, yhat_upper``
     on the original scale. Series whose model has no coefficients give no rows.
+    The work is staged in three projections (time columns, component sums, band)
+    so each generated expression stays small.
     """
-    usable = models.where(F.col("status").isin(*SCORABLE))
+    usable = with_model_constants(models.where(F.col("status").isin(*SCORABLE)))
     joined = join_on_keys(frame, usable, keys)
-    t = model_time(F.col("ds"))
-    d = epoch_days("ds")
-    scale = F.col("y_scale")
+    model_cols = ["y_scale", "k", "m", "sigma", "changepoints", "weekly_beta", "yearly_beta", "__S", "__lam", "__cum_d", "__cum_ds"]
+    timed = joined.select(*keys, "ds", "is_future", *model_cols, model_time(F.col("ds")).alias("__t"), epoch_days("ds").alias("__d"))
+    t, d, scale = F.col("__t"), F.col("__d"), F.col("y_scale")
     z = F.lit(interval_z(width))
-    scored = joined.select(
+    parts = timed.select(
         *keys, "ds", "is_future",
         (scale * trend_expr(t)).alias("trend"),
-        (scale * seasonal_effect(d, F.col("weekly_beta"), WEEK_PERIOD)).alias("weekly"),
-        (scale * seasonal_effect(d, F.col("yearly_beta"), YEAR_PERIOD)).alias("yearly"),
+        (scale * seasonal_effect(d, F.col("weekly_beta"), WEEK_PERIOD, cfg.weekly_order)).alias("weekly"),
+        (scale * seasonal_effect(d, F.col("yearly_beta"), YEAR_PERIOD, cfg.yearly_order)).alias("yearly"),
         (z * scale * F.sqrt(trend_variance(t))).alias("__half"),
     )
     yhat = F.col("trend") + F.col("weekly") + F.col("yearly")
-    return scored.select(
+    return parts.select(
         *keys, "ds", "is_future", "trend", "weekly", "yearly",
         yhat.alias("yhat"),
         (yhat - F.col("__half")).alias("yhat_lower"),
@@ -100,7 +127,7 @@ def weekly_profile(models: DataFrame, keys: Sequence[str] = ("series_id",), star
         *keys, "y_scale", "weekly_beta",
         F.explode(F.sequence(F.lit(start).cast("date"), F.date_add(F.lit(start).cast("date"), 6))).alias("ds"),
     )
-    effect = F.col("y_scale") * seasonal_effect(epoch_days("ds"), F.col("weekly_beta"), WEEK_PERIOD)
+    effect = F.col("y_scale") * seasonal_effect(epoch_days("ds"), F.col("weekly_beta"), WEEK_PERIOD, ModelConfig().weekly_order)
     return days.select(*keys, "ds", F.date_format("ds", "EEEE").alias("weekday"), effect.alias("weekly"))
 
 
@@ -110,7 +137,7 @@ def yearly_profile(models: DataFrame, keys: Sequence[str] = ("series_id",), star
         *keys, "y_scale", "yearly_beta",
         F.posexplode(F.sequence(F.lit(start).cast("date"), F.date_add(F.lit(start).cast("date"), n_days - 1))).alias("__i", "ds"),
     )
-    effect = F.col("y_scale") * seasonal_effect(epoch_days("ds"), F.col("yearly_beta"), YEAR_PERIOD)
+    effect = F.col("y_scale") * seasonal_effect(epoch_days("ds"), F.col("yearly_beta"), YEAR_PERIOD, ModelConfig().yearly_order)
     return days.select(*keys, "ds", (F.col("__i") + 1).cast("int").alias("day_of_year"), effect.alias("yearly"))
 
 

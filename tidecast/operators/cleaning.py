@@ -72,6 +72,18 @@ def one_row_per_line(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["line_id"])
 
 
+def with_outcome(lines: DataFrame) -> DataFrame:
+    """One row per ``line_id`` with every cleaned column, ``outcome`` (``clean`` or ``quarantine``) and ``reason``.
+
+    Writing this once, partitioned by ``outcome``, produces the clean table and
+    the quarantine in a single pass over the lines.
+    """
+    typed = one_row_per_line(typed_lines(lines))
+    dated = F.col("order_date").isNotNull()
+    reason = F.when(dated, F.lit(None).cast("string")).when(is_blank("order_date_text"), F.lit("missing_date")).otherwise(F.lit("bad_date"))
+    return typed.withColumn("reason", reason).withColumn("outcome", F.when(dated, F.lit("clean")).otherwise(F.lit("quarantine")))
+
+
 def clean_and_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split order lines into the clean table and the quarantine of undated lines.
 

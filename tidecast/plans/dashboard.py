@@ -31,7 +31,7 @@ def dashboard_forecast(history: DataFrame, out_dir: str, h: int = 30, scale: flo
     models.write.mode("overwrite").parquet(f"{out_dir}/models")
     models = spark.read.parquet(f"{out_dir}/models")
     frame = future_frame(history, h, ("series_id",))
-    fc = score(models, frame, ("series_id",), cfg.interval_width).select("series_id", *FORECAST_COLUMNS)
+    fc = score(models, frame, ("series_id",), cfg.interval_width, cfg).select("series_id", *FORECAST_COLUMNS)
     fc.write.mode("overwrite").parquet(f"{out_dir}/forecast")
     fc = spark.read.parquet(f"{out_dir}/forecast")
     export_reports(forecast_report(fc, ("series_id",), h), f"{out_dir}/reports", ("series_id",))

@@ -29,7 +29,7 @@ def forecast_series(history: DataFrame, keys: Sequence[str] = ("series_id",), h:
     """
     models = fit_models(history, keys, cfg)
     frame = future_frame(history, h, keys)
-    return score(models, frame, keys, cfg.interval_width).select(*keys, *FORECAST_COLUMNS)
+    return score(models, frame, keys, cfg.interval_width, cfg).select(*keys, *FORECAST_COLUMNS)
 
 
 def forecast_daily_series(spark: SparkSession, base_dir: str, h: int = 30) -> DataFrame:
@@ -69,7 +69,7 @@ def holdout_backtest(history: DataFrame, keys: Sequence[str] = ("series_id",), h
     test = tagged.where(F.col("__test")).select(*keys, "ds", "y")
     models = fit_models(train, keys, cfg)
     frame = test.select(*keys, "ds").distinct().withColumn("is_future", F.lit(True))
-    scored = score(models, frame, keys, cfg.interval_width)
+    scored = score(models, frame, keys, cfg.interval_width, cfg)
     pairs = test.join(scored, [*keys, "ds"], "inner")
     err = F.col("y") - F.col("yhat")
     inside = ((F.col("yhat_lower") <= F.col("y")) & (F.col("y") <= F.col("yhat_upper"))).cast("double")

@@ -8,6 +8,7 @@ same batch, or rerunning after a stop, leaves the tables unchanged.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,8 +90,9 @@ def incremental_daily_sales(lines: DataFrame, store_dir: str, cutoff: dt.datetim
 
 
 def _store_dir(spark: SparkSession, name: str, base_dir: str) -> str:
+    """A new store folder for one run; pass an existing folder to keep applying batches to it."""
     tag = "".join(ch if ch.isalnum() else "_" for ch in base_dir.strip("/"))
-    return work_dir(spark, f"{name}/{tag}")
+    return work_dir(spark, f"{name}/{tag}/{uuid.uuid4().hex}")
 
 
 def order_lines_upsert_job(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -88,7 +88,7 @@ def request_forecast_rows(requests: DataFrame, lines: DataFrame, cfg: ModelConfi
     models = fit_models(history, KEYS, cfg, mode_columns=("yearly", "weekly"))
     horizons = history.select("request_id", "h").distinct()
     frame = future_frame_varying(history, horizons, KEYS)
-    return score(models, frame, KEYS, cfg.interval_width)
+    return score(models, frame, KEYS, cfg.interval_width, cfg)
 
 
 def request_forecasts(requests: DataFrame, lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidecast.functions.sql_text import CLEAN_LINES_SQL, day_first_sql, nan_null_sql, trim_sql
 from tidecast.operators import cleaning, rollups
@@ -26,16 +27,23 @@ def to_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.to_series(order_lines(spark, base_dir))
 
 
-def clean_order_lines_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the clean order-line table and the quarantine of undated lines; return the clean table.
+def write_clean_order_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the clean order-line table and the quarantine of undated lines in one pass.
 
-    Both tables are written with ``overwrite``, so a rerun replaces them.
+    The cleaned lines are written once, partitioned by outcome, with
+    ``overwrite`` so a rerun replaces them. Returns (clean, quarantine) as read back.
     """
+    cleaning.with_outcome(lines).write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    stored = lines.sparkSession.read.parquet(out_dir)
+    clean = stored.where(F.col("outcome") == "clean").select(*cleaning.CLEAN_COLUMNS)
+    quarantine = stored.where(F.col("outcome") == "quarantine").select("line_id", "order_date_text", "reason", "loaded_at")
+    return clean, quarantine
+
+
+def clean_order_lines_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The clean order-line table, after writing it and the quarantine."""
     out = out_dir or work_dir(spark, "clean_order_lines")
-    clean, quarantine = cleaning.clean_and_quarantine(order_lines(spark, base_dir))
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/clean")
+    return write_clean_order_lines(order_lines(spark, base_dir), out)[0]
 
 
 def daily_sales_job(spark: SparkSession, base_dir: str) -> DataFrame:

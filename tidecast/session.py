@@ -18,11 +18,27 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Fall back from whole-stage code generation when a generated method grows
+    # past the size the JVM still compiles to native code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
+def _export_package_path() -> None:
+    """Let Python workers of a local session import this package, whatever the working folder."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
 def local_session(app_name: str = "tidecast", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """Build a local session for tests and single-machine runs."""
+    """Build a local session for tests and single-machine runs.
+
+    On a cluster, ship the package to executors instead (``--py-files`` or an
+    installed wheel) and use the cluster's own session.
+    """
+    _export_package_path()
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)

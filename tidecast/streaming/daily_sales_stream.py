@@ -13,6 +13,7 @@ same keys with the same values, so nothing is lost or counted twice.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,9 +81,13 @@ def start_region_daily_stream(
 
 
 def streaming_daily_sales_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the stream over the order-line table until all of it has arrived; return the daily table."""
+    """Run the stream over the order-line table until all of it has arrived; return the daily table.
+
+    Without ``out_dir`` the run starts from scratch in a new folder; with one it
+    resumes from the progress saved there.
+    """
     tag = "".join(ch if ch.isalnum() else "_" for ch in base_dir.strip("/"))
-    out = out_dir or work_dir(spark, f"stream_daily/{tag}")
+    out = out_dir or work_dir(spark, f"stream_daily/{tag}/{uuid.uuid4().hex}")
     source = table_path(base_dir, "order_lines")
     schema = spark.read.parquet(source).schema
     query = start_region_daily_stream(spark, base_dir, f"{out}/table", f"{out}/checkpoint", schema, os.path.basename(source))
