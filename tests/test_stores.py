@@ -14,6 +14,7 @@ from tidecast.plans.dashboard import dashboard_forecast
 from tidecast.plans.store_jobs import forecast_store
 from tidecast.sources.export import export_reports, read_reports
 from tidecast.sources.tables import read_table
+from tidecast.sources.partitioned import MonthPartitionedTable
 from tidecast.sources.versioned import VersionedTable
 from tidecast.streaming.daily_sales_stream import start_region_daily_stream
 from tidecast.operators.series import load_series
@@ -84,7 +85,7 @@ def test_stream_survives_a_restart(spark, odd_dir, scratch):
         os.link(f, os.path.join(staged, f"f{i}.parquet"))
     start_region_daily_stream(spark, staged, table, ckpt, schema).awaitTermination()
     start_region_daily_stream(spark, staged, table, ckpt, schema).awaitTermination()
-    got = VersionedTable(spark, table).read().select("region", "ds", "y", "n_lines")
+    got = MonthPartitionedTable(spark, table, "ds_month").read().select("region", "ds", "y", "n_lines")
     full = incremental.region_daily(incremental.clean_and_quarantine(lines)[0]).select("region", "ds", "y", "n_lines")
     assert compare(got.columns, got.collect(), full.columns, full.collect()) is None
 
@@ -118,3 +119,32 @@ def test_dashboard_writes_consistent_outputs(spark, small_dir, scratch):
         assert row.projected_total == pytest.approx(1000 * rows.yhat.iloc[-14:].sum())
     reports = glob.glob(os.path.join(out, "reports", "series_id=*", "*.csv"))
     assert len(reports) == (kpi.status == "ok").sum()
+
+
+def _month_files(path):
+    out = {}
+    for folder in glob.glob(os.path.join(path, "*=*")):
+        out[os.path.basename(folder)] = sorted(os.listdir(folder))
+    return out
+
+
+def test_batch_rewrites_only_touched_months(spark, scratch):
+    # Made-up lines: two old months, then a late batch touching only January 2024.
+    schema = "line_id long, order_id string, order_date string, ship_date string, customer_id long, channel string, region string, category string, sub_category string, product_id long, product_name string, quantity int, sales double, source_file string, loaded_at timestamp_ntz"
+    before = dt.datetime(2024, 3, 1)
+    after = dt.datetime(2024, 8, 1)
+    rows = [
+        (1, "o1", "05/01/2024", None, 1, "online", "West", "Toys", "s", 7, "p", 1, 10.0, "f", before),
+        (2, "o2", "06/02/2024", None, 1, "online", "West", "Toys", "s", 7, "p", 1, 20.0, "f", before),
+        (3, "o3", "07/01/2024", None, 1, "online", "East", "Toys", "s", 7, "p", 1, 5.0, "f", after),
+    ]
+    lines = spark.createDataFrame(rows, schema)
+    store = os.path.join(scratch, "months")
+    incremental.order_lines_upsert(lines.where(F.col("line_id") < 3), store)
+    table = os.path.join(store, "clean_lines")
+    files_before = _month_files(table)
+    out = incremental.order_lines_upsert(lines, store)
+    files_after = _month_files(table)
+    assert files_after["order_month=2024-02"] == files_before["order_month=2024-02"]
+    assert files_after["order_month=2024-01"] != files_before["order_month=2024-01"]
+    assert sorted(r.line_id for r in out.collect()) == [1, 2, 3]

@@ -18,10 +18,11 @@ from tidecast.functions.sql_text import CLEAN_LINES_SQL
 from tidecast.operators.cleaning import CLEAN_COLUMNS, clean_and_quarantine
 from tidecast.session import work_dir
 from tidecast.sources.tables import read_table
-from tidecast.sources.versioned import VersionedTable
+from tidecast.sources.partitioned import MonthPartitionedTable, month_of
 
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 1)
-DAILY_KEYS = ("region", "ds")
+LINE_MONTH = "order_month"
+DAY_MONTH = "ds_month"
 
 
 def loaded_before(lines: DataFrame, cutoff: dt.datetime) -> DataFrame:
@@ -32,12 +33,6 @@ def loaded_since(lines: DataFrame, cutoff: dt.datetime) -> DataFrame:
     return lines.where(F.col("loaded_at") >= F.lit(cutoff).cast("timestamp_ntz"))
 
 
-def upsert_lines(target: DataFrame, batch_clean: DataFrame) -> DataFrame:
-    """Stored clean lines with every batch line id inserted or replaced."""
-    kept = target.join(batch_clean.select("line_id"), ["line_id"], "left_anti")
-    return kept.unionByName(batch_clean.select(*CLEAN_COLUMNS))
-
-
 def region_daily(clean: DataFrame) -> DataFrame:
     """Daily sales per normalised region from clean lines (one row per line id)."""
     return clean.where(F.col("region").isNotNull()).groupBy("region", F.col("order_date").alias("ds")).agg(
@@ -45,48 +40,72 @@ def region_daily(clean: DataFrame) -> DataFrame:
     )
 
 
-def apply_line_batch(lines_store: VersionedTable, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Upsert one batch of raw lines into the clean line store.
+def line_store(spark: SparkSession, store_dir: str) -> MonthPartitionedTable:
+    """Clean order lines partitioned by order month."""
+    return MonthPartitionedTable(spark, f"{store_dir}/clean_lines", LINE_MONTH)
+
+
+def daily_store(spark: SparkSession, store_dir: str) -> MonthPartitionedTable:
+    """Daily region sales partitioned by month."""
+    return MonthPartitionedTable(spark, f"{store_dir}/daily", DAY_MONTH)
+
+
+def _with_line_month(clean: DataFrame) -> DataFrame:
+    return clean.select(*CLEAN_COLUMNS).withColumn(LINE_MONTH, month_of("order_date"))
 
-    Returns the new clean table, the batch's clean lines and the rows they replaced.
+
+def apply_line_batch(table: MonthPartitionedTable, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Upsert one batch of raw lines into the clean line table by line id.
+
+    Only the order months holding the batch's lines, or the rows they replace,
+    are rewritten. Returns the new table, the batch's clean lines and the stored
+    rows they replaced (materialised before the table changes).
     """
-    batch_clean, _ = clean_and_quarantine(batch)
-    current = lines_store.read()
-    if current is None:
-        current = batch_clean.limit(0).select(*CLEAN_COLUMNS)
-    replaced = current.join(batch_clean.select("line_id"), ["line_id"], "left_semi")
-    merged = lines_store.commit(upsert_lines(current, batch_clean))
+    batch_clean = _with_line_month(clean_and_quarantine(batch)[0])
+    current = table.read()
+    ids = batch_clean.select("line_id")
+    replaced = current.join(ids, ["line_id"], "left_semi") if current is not None else batch_clean.limit(0)
+    replaced = table.stage(replaced.select("line_id", "region", "order_date", LINE_MONTH), "replaced")
+    merged = table.merge(batch_clean, ["line_id"], replaced)
     return merged, batch_clean, replaced
 
 
 def order_lines_upsert(lines: DataFrame, store_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Build the clean table from lines loaded before ``cutoff`` (first run only), then upsert the rest."""
-    spark = lines.sparkSession
-    store = VersionedTable(spark, f"{store_dir}/clean_lines")
-    if store.read() is None:
-        store.commit(clean_and_quarantine(loaded_before(lines, cutoff))[0])
-    merged, _, _ = apply_line_batch(store, loaded_since(lines, cutoff))
+    table = line_store(lines.sparkSession, store_dir)
+    if table.read() is None:
+        table.overwrite(_with_line_month(clean_and_quarantine(loaded_before(lines, cutoff))[0]))
+    merged, _, _ = apply_line_batch(table, loaded_since(lines, cutoff))
     return merged.select(*CLEAN_COLUMNS)
 
 
 def incremental_daily_sales(lines: DataFrame, store_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Keep a daily region sales table current, restating only the days the new batch touches."""
+    """Keep a daily region sales table current, restating only the days the new batch touches.
+
+    The touched days are those of the batch's lines and of the rows they
+    replace; their totals are recomputed from the clean lines of those days
+    (reading only their months) and merged into the daily table by
+    ``(region, ds)``, rewriting only the touched months.
+    """
     spark = lines.sparkSession
-    line_store = VersionedTable(spark, f"{store_dir}/clean_lines")
-    daily_store = VersionedTable(spark, f"{store_dir}/daily")
-    if line_store.read() is None or daily_store.read() is None:
-        base = line_store.commit(clean_and_quarantine(loaded_before(lines, cutoff))[0])
-        daily_store.commit(region_daily(base))
-    merged, batch_clean, replaced = apply_line_batch(line_store, loaded_since(lines, cutoff))
+    lines_table, daily = line_store(spark, store_dir), daily_store(spark, store_dir)
+    if lines_table.read() is None or daily.read() is None:
+        base = lines_table.overwrite(_with_line_month(clean_and_quarantine(loaded_before(lines, cutoff))[0]))
+        daily.overwrite(region_daily(base).withColumn(DAY_MONTH, month_of("ds")))
+    merged, batch_clean, replaced = apply_line_batch(lines_table, loaded_since(lines, cutoff))
     touched = (
-        batch_clean.select("region", F.col("order_date").alias("ds"))
-        .unionByName(replaced.select("region", F.col("order_date").alias("ds")))
+        batch_clean.select("region", "order_date").unionByName(replaced.select("region", "order_date"))
         .where(F.col("region").isNotNull())
         .distinct()
+        .withColumn(LINE_MONTH, month_of("order_date"))
     )
-    restated = region_daily(merged.join(touched.withColumnRenamed("ds", "order_date"), ["region", "order_date"], "left_semi"))
-    untouched = daily_store.read().join(touched, list(DAILY_KEYS), "left_anti")
-    return daily_store.commit(untouched.unionByName(restated)).select("region", "ds", "y", "n_lines")
+    touched = daily.stage(touched, "touched")
+    months = touched.select(LINE_MONTH).distinct()
+    lines_of_days = merged.join(F.broadcast(months), [LINE_MONTH], "left_semi").join(touched, ["region", "order_date", LINE_MONTH], "left_semi")
+    restated = region_daily(lines_of_days).withColumn(DAY_MONTH, month_of("ds"))
+    removals = touched.select("region", F.col("order_date").alias("ds"), F.col(LINE_MONTH).alias(DAY_MONTH))
+    out = daily.merge(restated, ["region", "ds"], removals)
+    return out.select("region", "ds", "y", "n_lines")
 
 
 def _store_dir(spark: SparkSession, name: str, base_dir: str) -> str:

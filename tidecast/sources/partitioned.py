@@ -1,0 +1,74 @@
+"""A Parquet table partitioned by month where a batch rewrites only the months it touches.
+
+A merge stages the complete new content of every touched month, then swaps
+those month folders in with a dynamic partition overwrite; untouched months are
+never read or written. Old rows of touched months are read through a broadcast
+semi-join on the month column, so Spark prunes the other partitions. Rerunning
+a merge after a stop recomputes from the table as it stands and ends in the
+same content, because merges replace rows by key instead of adding to them.
+
+A month whose rows all move to other months keeps its old folder (a dynamic
+overwrite only replaces months that still have rows).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def month_of(col: str):
+    """``yyyy-MM`` of a date column, the partition value."""
+    return F.date_format(F.col(col), "yyyy-MM")
+
+
+class MonthPartitionedTable:
+    """Parquet table at ``path`` partitioned by ``month_col``."""
+
+    def __init__(self, spark: SparkSession, path: str, month_col: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.month_col = month_col
+
+    def read(self) -> DataFrame | None:
+        """The table, or None when it has not been written yet."""
+        try:
+            return self.spark.read.parquet(self.path)
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+
+    def overwrite(self, df: DataFrame) -> DataFrame:
+        """Write the whole table."""
+        df.write.mode("overwrite").partitionBy(self.month_col).parquet(self.path)
+        return self.spark.read.parquet(self.path)
+
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Materialise ``df`` in the table's staging folder (a sibling, so a full overwrite cannot remove it)."""
+        target = f"{self.path}.staging/{name}"
+        df.write.mode("overwrite").parquet(target)
+        return self.spark.read.parquet(target)
+
+    def merge(self, updates: DataFrame, keys: Sequence[str], removals: DataFrame | None = None) -> DataFrame:
+        """Replace rows by ``keys``: drop ``removals`` and rows keyed like ``updates``, then add ``updates``.
+
+        ``updates`` and ``removals`` carry ``keys`` and the month column. Only the
+        months they name are rewritten.
+        """
+        keys = list(keys)
+        gone = updates.select(*keys, self.month_col)
+        if removals is not None:
+            gone = gone.unionByName(removals.select(*keys, self.month_col))
+        gone = self.stage(gone.distinct(), "keys")
+        months = gone.select(self.month_col).distinct()
+        current = self.read()
+        if current is None:
+            return self.overwrite(updates)
+        old = current.join(F.broadcast(months), [self.month_col], "left_semi")
+        kept = old.join(gone.drop(self.month_col), keys, "left_anti")
+        fresh = self.stage(kept.unionByName(updates.select(*current.columns)), "months")
+        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.month_col).parquet(self.path)
+        return self.spark.read.parquet(self.path)

@@ -6,7 +6,7 @@ load time: dedup state expires once the stream has moved past it, yet a line
 whose order date is a year old is never dropped, because lateness is judged on
 arrival, not on the order date. Each micro-batch emits the changed
 ``(region, ds)`` aggregates (update mode) and a ``foreachBatch`` sink replaces
-those keys in a versioned table. Replaying a batch after a restart rewrites the
+those keys in a month-partitioned table. Replaying a batch after a restart rewrites the
 same keys with the same values, so nothing is lost or counted twice.
 """
 
@@ -23,9 +23,10 @@ from tidecast.functions.cleaning import normalize_label, parse_day_first, sum_or
 from tidecast.functions.sql_text import CLEAN_LINES_SQL
 from tidecast.session import work_dir
 from tidecast.sources.tables import table_path
-from tidecast.sources.versioned import VersionedTable
+from tidecast.sources.partitioned import MonthPartitionedTable, month_of
 
 KEYS = ["region", "ds"]
+MONTH = "ds_month"
 
 
 def region_daily_updates(stream: DataFrame, dedup_delay: str = "1 day") -> DataFrame:
@@ -42,16 +43,16 @@ def region_daily_updates(stream: DataFrame, dedup_delay: str = "1 day") -> DataF
     return usable.groupBy(*KEYS).agg(sum_or_zero("sales").alias("y"), F.count(F.lit(1)).alias("n_lines"))
 
 
-def merge_into(table: VersionedTable):
-    """A ``foreachBatch`` function replacing the batch's keys in ``table``."""
+def merge_into(table: MonthPartitionedTable):
+    """A ``foreachBatch`` function replacing the batch's ``(region, ds)`` rows in ``table``.
+
+    The micro-batch is materialised once in the table's staging folder, then
+    merged; only the months it touches are rewritten.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = table.read()
-        if current is None:
-            table.commit(batch.select(*KEYS, "y", "n_lines"))
-            return
-        kept = current.join(batch.select(*KEYS), KEYS, "left_anti")
-        table.commit(kept.unionByName(batch.select(*KEYS, "y", "n_lines")))
+        rows = table.stage(batch.select(*KEYS, "y", "n_lines").withColumn(MONTH, month_of("ds")), "batch")
+        table.merge(rows, KEYS)
 
     return apply
 
@@ -73,7 +74,7 @@ def start_region_daily_stream(
     return (
         region_daily_updates(stream)
         .writeStream.outputMode("update")
-        .foreachBatch(merge_into(VersionedTable(spark, table_dir)))
+        .foreachBatch(merge_into(MonthPartitionedTable(spark, table_dir, MONTH)))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -92,7 +93,7 @@ def streaming_daily_sales_job(spark: SparkSession, base_dir: str, out_dir: str |
     schema = spark.read.parquet(source).schema
     query = start_region_daily_stream(spark, base_dir, f"{out}/table", f"{out}/checkpoint", schema, os.path.basename(source))
     query.awaitTermination()
-    return VersionedTable(spark, f"{out}/table").read().select("region", "ds", "y", "n_lines")
+    return MonthPartitionedTable(spark, f"{out}/table", MONTH).read().select("region", "ds", "y", "n_lines")
 
 
 # Reference SQL (DuckDB, tables as views): once every line has arrived the stream equals the batch rollup.
