@@ -73,22 +73,29 @@ def with_model_constants(models: DataFrame) -> DataFrame:
     )
 
 
-def score(models: DataFrame, frame: DataFrame, keys: Sequence[str] = ("series_id",), width: float = 0.8, cfg: ModelConfig = ModelConfig()) -> DataFrame:
+def score(
+    models: DataFrame,
+    frame: DataFrame,
+    keys: Sequence[str] = ("series_id",),
+    width: float = 0.8,
+    cfg: ModelConfig = ModelConfig(),
+    carry: Sequence[str] = (),
+) -> DataFrame:
     """Predictions with components and an 80% (``width``) band for every frame date of every scorable model.
 
     Output: ``keys..., ds, is_future, trend, weekly, yearly, yhat, yhat_lower, yhat_upper``
-    on the original scale. Series whose model has no coefficients give no rows.
-    The work is staged in three projections (time columns, component sums, band)
+    on the original scale, after any ``carry`` columns of the frame. Series whose
+    model has no coefficients give no rows. The work is staged in three projections (time columns, component sums, band)
     so each generated expression stays small.
     """
     usable = with_model_constants(models.where(F.col("status").isin(*SCORABLE)))
     joined = join_on_keys(frame, usable, keys)
     model_cols = ["y_scale", "k", "m", "sigma", "changepoints", "weekly_beta", "yearly_beta", "__S", "__lam", "__cum_d", "__cum_ds"]
-    timed = joined.select(*keys, "ds", "is_future", *model_cols, model_time(F.col("ds")).alias("__t"), epoch_days("ds").alias("__d"))
+    timed = joined.select(*keys, *carry, "ds", "is_future", *model_cols, model_time(F.col("ds")).alias("__t"), epoch_days("ds").alias("__d"))
     t, d, scale = F.col("__t"), F.col("__d"), F.col("y_scale")
     z = F.lit(interval_z(width))
     parts = timed.select(
-        *keys, "ds", "is_future",
+        *keys, *carry, "ds", "is_future",
         (scale * trend_expr(t)).alias("trend"),
         (scale * seasonal_effect(d, F.col("weekly_beta"), WEEK_PERIOD, cfg.weekly_order)).alias("weekly"),
         (scale * seasonal_effect(d, F.col("yearly_beta"), YEAR_PERIOD, cfg.yearly_order)).alias("yearly"),
@@ -96,7 +103,7 @@ def score(models: DataFrame, frame: DataFrame, keys: Sequence[str] = ("series_id
     )
     yhat = F.col("trend") + F.col("weekly") + F.col("yearly")
     return parts.select(
-        *keys, "ds", "is_future", "trend", "weekly", "yearly",
+        *keys, *carry, "ds", "is_future", "trend", "weekly", "yearly",
         yhat.alias("yhat"),
         (yhat - F.col("__half")).alias("yhat_lower"),
         (yhat + F.col("__half")).alias("yhat_upper"),

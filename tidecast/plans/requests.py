@@ -9,12 +9,11 @@ fitted in parallel as its own series, with its own horizon and seasonality.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidecast.functions.cleaning import normalize_label, sum_or_zero
 from tidecast.model.config import MODES, ModelConfig
-from tidecast.model.features import future_frame_varying
 from tidecast.model.fit import fit_models
 from tidecast.model.scoring import score
 from tidecast.operators.cleaning import dated_lines
@@ -23,6 +22,7 @@ from tidecast.sources.tables import read_table
 
 DEFAULT_HORIZON = 30
 KEYS = ("request_id",)
+MODEL_KEYS = ("model_id",)
 
 
 def validate_requests(requests: DataFrame, default_horizon: int = DEFAULT_HORIZON) -> DataFrame:
@@ -60,41 +60,74 @@ def slice_histories(lines: DataFrame) -> DataFrame:
     )
 
 
-def request_histories(requests: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each accepted request's daily history: ``request_id, ds, y`` plus its settings."""
+SLICE_COLUMNS = ["all_regions", "all_categories", "region", "category"]
+
+
+def accepted_requests(requests: DataFrame) -> DataFrame:
+    """Accepted requests with their slice (normalised labels), settings and slice and model ids.
+
+    Requests asking for the same slice share its history; requests that also
+    share the seasonality settings share one fitted model.
+    """
     accepted = validate_requests(requests).where(F.col("status") == "accepted").select(
-        "request_id", "horizon", "yearly", "weekly", "kpi_scale",
+        "request_id", F.col("horizon").alias("h"), "yearly", "weekly", "kpi_scale",
         F.col("region").isNull().alias("all_regions"),
         F.col("category").isNull().alias("all_categories"),
         normalize_label("region").alias("region"),
         normalize_label("category").alias("category"),
     )
-    slices = slice_histories(lines)
-    cond = [
-        accepted["all_regions"] == slices["all_regions"],
-        accepted["all_categories"] == slices["all_categories"],
-        accepted["region"].eqNullSafe(slices["region"]),
-        accepted["category"].eqNullSafe(slices["category"]),
-    ]
-    return accepted.join(slices, cond, "inner").select(
-        accepted["request_id"], accepted["horizon"].alias("h"), accepted["yearly"], accepted["weekly"], accepted["kpi_scale"],
-        slices["ds"], slices["y"],
+    return accepted.withColumn("slice_id", F.to_json(F.struct(*SLICE_COLUMNS))).withColumn(
+        "model_id", F.to_json(F.struct(*SLICE_COLUMNS, "yearly", "weekly"))
     )
 
 
-def request_forecast_rows(requests: DataFrame, lines: DataFrame, cfg: ModelConfig = ModelConfig()) -> DataFrame:
-    """History and horizon rows of every accepted request's forecast (slices with under two dates give none)."""
-    history = request_histories(requests, lines)
-    models = fit_models(history, KEYS, cfg, mode_columns=("yearly", "weekly"))
-    horizons = history.select("request_id", "h").distinct()
-    frame = future_frame_varying(history, horizons, KEYS)
-    return score(models, frame, KEYS, cfg.interval_width, cfg)
+def request_histories(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each accepted request's daily history: ``request_id, h, yearly, weekly, kpi_scale, ds, y``."""
+    accepted = accepted_requests(requests)
+    slices = slice_histories(lines).withColumn("slice_id", F.to_json(F.struct(*SLICE_COLUMNS)))
+    return accepted.select("request_id", "h", "yearly", "weekly", "kpi_scale", "slice_id").join(
+        slices.select("slice_id", "ds", "y"), ["slice_id"], "inner"
+    ).drop("slice_id")
+
+
+def request_forecast_rows(requests: DataFrame, lines: DataFrame, cfg: ModelConfig = ModelConfig(), history_rows: bool | str = False) -> DataFrame:
+    """Forecast rows of every accepted request: its ``h`` future days, plus history rows.
+
+    ``history_rows`` is False for none, ``"tail"`` for the last ``h`` history
+    dates (enough for growth against the prior window) or True for all of them.
+    One model is fitted per distinct (slice, seasonality settings), so the
+    number of fits is bounded by the label combinations, not by the number of
+    requests. Slices with under two dates give no rows.
+    """
+    accepted = accepted_requests(requests)
+    slices = slice_histories(lines).withColumn("slice_id", F.to_json(F.struct(*SLICE_COLUMNS))).select("slice_id", "ds", "y")
+    wanted = accepted.select("model_id", "slice_id", "yearly", "weekly").distinct()
+    model_history = slices.join(wanted, ["slice_id"], "inner").select("model_id", "ds", "y", "yearly", "weekly")
+    models = fit_models(model_history, MODEL_KEYS, cfg, mode_columns=("yearly", "weekly"))
+
+    used = slices.join(accepted.select("slice_id").distinct(), ["slice_id"], "left_semi")
+    last = used.groupBy("slice_id").agg(F.max("ds").alias("__last"))
+    asks = accepted.select("request_id", "model_id", "slice_id", "h")
+    future = asks.join(last, ["slice_id"], "inner").select(
+        "request_id", "model_id", F.explode(F.sequence(F.lit(1), F.col("h"))).alias("__i"), "__last"
+    ).select("request_id", "model_id", F.date_add("__last", F.col("__i")).alias("ds"), F.lit(True).alias("is_future"))
+    frame = future
+    if history_rows:
+        dates = used.select("slice_id", "ds")
+        if history_rows == "tail":
+            latest_first = Window.partitionBy("slice_id").orderBy(F.col("ds").desc())
+            dates = dates.withColumn("__rn", F.row_number().over(latest_first))
+            past = asks.join(dates, ["slice_id"], "inner").where(F.col("__rn") <= F.col("h"))
+        else:
+            past = asks.join(dates, ["slice_id"], "inner")
+        frame = frame.unionByName(past.select("request_id", "model_id", "ds", F.lit(False).alias("is_future")))
+    return score(models, frame, MODEL_KEYS, cfg.interval_width, cfg, carry=("request_id",)).drop(*MODEL_KEYS)
 
 
 def request_forecasts(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """The report rows (future days) of every accepted request."""
     fc = request_forecast_rows(requests, lines)
-    return fc.where(F.col("is_future")).select(
+    return fc.select(
         "request_id",
         F.col("ds").alias("date"),
         F.col("yhat").alias("predicted_sales"),
@@ -105,7 +138,7 @@ def request_forecasts(requests: DataFrame, lines: DataFrame) -> DataFrame:
 
 def request_kpis(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """KPI cards per accepted request, money figures times the request's own scale."""
-    fc = request_forecast_rows(requests, lines)
+    fc = request_forecast_rows(requests, lines, history_rows="tail")
     scales = validate_requests(requests).select("request_id", "kpi_scale")
     rows = fc.join(scales, ["request_id"], "inner")
     out = kpi_table(rows, KEYS, (), None, F.col("kpi_scale"))
