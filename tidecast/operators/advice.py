@@ -81,11 +81,10 @@ def saved_forecast_advice(fc: DataFrame, history: DataFrame, n: int = 7, ternary
     """Advice per saved forecast run against the run's own series history up to its cut-off."""
     from tidecast.operators.kpis import forecast_tail_mean
 
-    cuts = fc.where(~F.col("is_future")).groupBy("run_id", "series_id").agg(F.max("ds").alias("cut"))
-    runs = fc.select("run_id", "series_id").distinct()
+    cuts = fc.groupBy("run_id", "series_id").agg(F.max(F.when(~F.col("is_future"), F.col("ds"))).alias("cut"))
     recent = recent_mean_before(history, cuts, n)
     predicted = forecast_tail_mean(fc, n)
-    means = runs.join(recent.drop("series_id"), ["run_id"], "left").join(predicted.drop("series_id"), ["run_id"], "left")
+    means = recent.join(predicted.drop("series_id"), ["run_id"], "left")
     out = with_advice(means, ternary)
     return out.select("run_id", "series_id", "recent_mean", "predicted_mean", "outlook", "action")
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ONE_KEY = "__one_key"
+_ATTACHED = "__attached"
 
 
 def join_on_keys(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -15,11 +15,17 @@ def join_on_keys(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str
 
     With keys, this is an equi-join; adaptive execution broadcasts ``small`` when
     it turns out small at runtime and otherwise shuffles both sides on the keys.
-    With no keys, ``small`` must hold exactly one row (a global aggregate), so it
-    is broadcast on a constant key: the size bound is one row.
+    With no keys, ``small`` is a global result of at most one row: it is
+    attached to every row as a scalar subquery (computed once, no join), and
+    the job fails if it ever holds more than one row. An empty ``small`` gives
+    no rows for an inner join and nulls for a left join.
     """
     if keys:
         return big.join(small, list(keys), how)
-    left = big.withColumn(_ONE_KEY, F.lit(0))
-    right = small.withColumn(_ONE_KEY, F.lit(0))
-    return left.join(F.broadcast(right), [_ONE_KEY], how).drop(_ONE_KEY)
+    if how not in ("inner", "left"):
+        raise ValueError("without keys only inner and left joins are supported")
+    value = small.select(F.struct(*small.columns)).scalar()
+    out = big.withColumn(_ATTACHED, value)
+    if how == "inner":
+        out = out.where(F.col(_ATTACHED).isNotNull())
+    return out.select(*[F.col(c) for c in big.columns], *[F.col(f"{_ATTACHED}.{c}").alias(c) for c in small.columns])
