@@ -22,8 +22,14 @@ def load_series(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, date_col: str
 
 
 def sort_series(history: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Every row, in ascending key then date order (a range-partitioned global sort)."""
-    return history.orderBy(*keys, "ds")
+    """Every row, in ascending key then date order (a range-partitioned global sort).
+
+    Rows that tie on keys and date are further ordered by value and by the input
+    split they came from, so even a huge group of identical copies is spread
+    over several range partitions instead of landing in one task.
+    """
+    tagged = history.withColumn("__split", F.spark_partition_id())
+    return tagged.orderBy(*keys, "ds", F.col("y").asc_nulls_first(), "__split").drop("__split")
 
 
 def preview(history: DataFrame, n: int = 5, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:

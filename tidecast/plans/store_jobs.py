@@ -14,7 +14,7 @@ from tidecast.plans.series_jobs import daily_series
 from tidecast.session import work_dir
 from tidecast.sources.export import export_reports, read_reports
 from tidecast.sources.tables import read_table
-from tidecast.sources.versioned import VersionedTable
+from tidecast.sources.versioned import CommittedParts
 
 FORECAST_ROW = ["series_id", "ds", "is_future", "yhat", "yhat_lower", "yhat_upper"]
 
@@ -27,34 +27,39 @@ def latest_saved_runs(saved: DataFrame) -> DataFrame:
     return saved.join(latest, ["run_id"], "left_semi").select(*FORECAST_ROW)
 
 
-def forecast_store(history: DataFrame, saved: DataFrame, store: VersionedTable, refresh: bool = False, h: int = 30) -> DataFrame:
+def newest_per_series(store: DataFrame) -> DataFrame:
+    """Rows of each series' newest part in an append-only forecast store."""
+    newest = store.groupBy("series_id").agg(F.max("part").alias("part"))
+    return store.join(newest, ["series_id", "part"], "left_semi").select(*FORECAST_ROW)
+
+
+def forecast_store(history: DataFrame, saved: DataFrame, store: CommittedParts, refresh: bool = False, h: int = 30) -> DataFrame:
     """Each series' stored forecast; compute (linear trend) and save only where none is stored or on refresh.
 
-    Forecasts computed here supersede saved runs of the same series. Returns
-    ``series_id, ds, is_future, yhat, yhat_lower, yhat_upper, source``.
+    Computed forecasts are appended to the store as a new part and supersede
+    older parts and saved runs of the same series; nothing stored is rewritten.
+    Returns ``series_id, ds, is_future, yhat, yhat_lower, yhat_upper, source``.
     """
     series = history.select("series_id").distinct()
     if refresh:
-        computed = linear_trend_forecast(history, h).select(*FORECAST_ROW)
-        written = store.commit(computed)
-        return written.withColumn("source", F.lit("computed"))
+        store.append(linear_trend_forecast(history, h).select(*FORECAST_ROW))
+        return newest_per_series(store.read()).join(series, ["series_id"], "left_semi").withColumn("source", F.lit("computed"))
     own = store.read()
-    stored_own = own if own is not None else saved.limit(0).select(*FORECAST_ROW)
-    from_saved = latest_saved_runs(saved).join(stored_own.select("series_id").distinct(), ["series_id"], "left_anti")
-    stored = stored_own.unionByName(from_saved).join(series, ["series_id"], "left_semi")
+    own_rows = newest_per_series(own) if own is not None else saved.limit(0).select(*FORECAST_ROW)
+    own_series = own_rows.select("series_id").distinct()
+    from_saved = latest_saved_runs(saved).join(own_series, ["series_id"], "left_anti")
+    stored = own_rows.unionByName(from_saved).join(series, ["series_id"], "left_semi")
     missing = series.join(stored.select("series_id").distinct(), ["series_id"], "left_anti")
     computed = linear_trend_forecast(history.join(missing, ["series_id"], "left_semi"), h).select(*FORECAST_ROW)
-    new_version = store.commit(stored_own.unionByName(computed))
-    fresh = new_version.join(stored_own.select("series_id").distinct(), ["series_id"], "left_anti")
-    return stored.withColumn("source", F.lit("stored")).unionByName(
-        fresh.join(missing, ["series_id"], "left_semi").withColumn("source", F.lit("computed"))
-    )
+    part = store.append(computed)
+    fresh = store.read().where(F.col("part") == part).select(*FORECAST_ROW)
+    return stored.withColumn("source", F.lit("stored")).unionByName(fresh.withColumn("source", F.lit("computed")))
 
 
 def forecast_store_job(spark: SparkSession, base_dir: str, refresh: bool = False, store_dir: str | None = None) -> DataFrame:
     """Serve forecasts from the store at ``store_dir``; without one, a new store is opened (a first call)."""
     tag = "".join(ch if ch.isalnum() else "_" for ch in base_dir.strip("/"))
-    store = VersionedTable(spark, store_dir or work_dir(spark, f"forecast_store/{tag}/{uuid.uuid4().hex}"))
+    store = CommittedParts(spark, store_dir or work_dir(spark, f"forecast_store/{tag}/{uuid.uuid4().hex}"))
     return forecast_store(daily_series(spark, base_dir), read_table(spark, base_dir, "saved_forecasts"), store, refresh)
 
 

@@ -40,8 +40,50 @@ class VersionedTable:
 
     def commit(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version, record it, and return it as read back."""
-        version = self.current_version() + 1
+        return self.commit_as(df, self.current_version() + 1)
+
+    def commit_as(self, df: DataFrame, version: int) -> DataFrame:
+        """Write ``df`` as version ``version`` (replacing an unrecorded half-written one) and record it."""
         target = self._version_path(version)
         df.write.mode("overwrite").parquet(target)
         self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{self.path}/_commits")
         return self.spark.read.parquet(target)
+
+
+class CommittedParts:
+    """An append-only table: each append writes a numbered part folder, then records it.
+
+    Readers see only recorded parts, so a part half-written by a stopped run is
+    ignored and simply rewritten by the next append of the same number. Appends
+    never rewrite earlier parts.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._log = VersionedTable(spark, path)
+
+    def parts(self) -> list[int]:
+        """Numbers of the recorded parts (a short list read from the commit log)."""
+        version = self._log.current_version()
+        if not version:
+            return []
+        log = self.spark.read.parquet(f"{self.path}/_commits")
+        return sorted(int(r[0]) for r in log.select("version").distinct().collect())
+
+    def read(self) -> DataFrame | None:
+        """All recorded parts with a ``part`` column, or None before the first append."""
+        parts = self.parts()
+        if not parts:
+            return None
+        frames = [self.spark.read.parquet(self._log._version_path(n)).withColumn("part", F.lit(n)) for n in parts]
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
+        return out
+
+    def append(self, df: DataFrame) -> int:
+        """Write ``df`` as the next part and record it; returns the part number."""
+        number = self._log.current_version() + 1
+        self._log.commit_as(df, number)
+        return number
