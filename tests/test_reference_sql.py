@@ -21,6 +21,7 @@ CASES = {
     "segment_daily_sales": (sales.segment_daily_sales_job, sales.SEGMENT_DAILY_SALES_SQL),
     "product_daily_sales": (sales.product_daily_sales_job, sales.PRODUCT_DAILY_SALES_SQL),
     "event_daily_series": (sales.event_daily_series_job, sales.EVENT_DAILY_SERIES_SQL),
+    "weekday_sales_profile": (sales.weekday_sales_profile_job, sales.WEEKDAY_SALES_PROFILE_SQL),
     "order_lines_upsert": (lambda s, d: incremental.order_lines_upsert_job(s, d, _tmp("upsert")), incremental.ORDER_LINES_UPSERT_SQL),
     "incremental_daily_sales": (lambda s, d: incremental.incremental_daily_sales_job(s, d, _tmp("incr")), incremental.INCREMENTAL_DAILY_SALES_SQL),
     "streaming_daily_sales": (lambda s, d: stream.streaming_daily_sales_job(s, d, _tmp("stream")), stream.STREAMING_DAILY_SALES_SQL),

@@ -137,3 +137,14 @@ def report_display_names(report: DataFrame) -> DataFrame:
         "lower_estimate": "Lower Estimate",
         "upper_estimate": "Upper Estimate",
     })
+
+
+def report_for_display(report: DataFrame) -> DataFrame:
+    """The report with ISO date text and two-decimal numbers, for showing (never for export)."""
+    named = report_display_names(report)
+    keys = [c for c in named.columns if c not in REPORT_HEADER]
+    return named.select(
+        *keys,
+        F.date_format("Date", "yyyy-MM-dd").alias("Date"),
+        *[F.format_string("%.2f", F.col(f"`{c}`")).alias(c) for c in REPORT_HEADER[1:]],
+    )

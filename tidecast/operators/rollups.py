@@ -122,3 +122,20 @@ def event_daily_series(events: DataFrame) -> DataFrame:
         .groupBy("event_type", F.col("ts").cast("date").alias("ds"))
         .agg(sum_or_zero(nan_to_null("value")).alias("y"), F.count(F.lit(1)).alias("n_events"))
     )
+
+
+def weekday_profile(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Observed sales per weekday: days with sales, mean and total of the daily values, per series.
+
+    ``history`` holds one row per ``(keys..., ds)``; days without a row are not
+    counted as zero. ``weekday_no`` runs from 1 (Monday) to 7 (Sunday).
+    """
+    return history.groupBy(
+        *keys,
+        F.date_format("ds", "EEEE").alias("weekday"),
+        ((F.dayofweek("ds") + 5) % 7 + 1).alias("weekday_no"),
+    ).agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.avg("y").alias("mean_daily_sales"),
+        F.sum("y").alias("total_sales"),
+    )

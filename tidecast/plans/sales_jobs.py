@@ -90,6 +90,14 @@ def product_daily_sales_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.product_daily_sales(order_lines(spark, base_dir))
 
 
+def weekday_sales_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per normalised region and weekday: days with sales, mean and total daily sales from clean lines."""
+    daily = rollups.segment_daily_sales(order_lines(spark, base_dir), ("region",))
+    return rollups.weekday_profile(daily, ("region",)).select(
+        "region", "weekday", "weekday_no", "n_days", "mean_daily_sales", "total_sales"
+    )
+
+
 def event_daily_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.event_daily_series(read_table(spark, base_dir, "events"))
 
@@ -154,3 +162,11 @@ REGION_DAILY_SALES_SQL = f"""
 SELECT region, order_date AS ds, coalesce(sum(sales), 0) AS y, count(*) AS n_lines
 FROM ({CLEAN_LINES_SQL}) WHERE region IS NOT NULL GROUP BY 1, 2
 """
+
+WEEKDAY_SALES_PROFILE_SQL = f"""
+WITH d AS (SELECT region, order_date AS ds, coalesce(sum(sales), 0) AS y
+           FROM ({CLEAN_LINES_SQL}) WHERE region IS NOT NULL GROUP BY 1, 2)
+SELECT region, dayname(ds) AS weekday, CAST(isodow(ds) AS INTEGER) AS weekday_no, count(*) AS n_days,
+       avg(y) AS mean_daily_sales, sum(y) AS total_sales
+FROM d GROUP BY 1, 2, 3
+"""
