@@ -23,9 +23,9 @@ from tidecast.operators.series import load_series
 def test_report_files_round_trip(spark, small_dir, scratch):
     saved = read_table(spark, small_dir, "saved_forecasts")
     report = forecast_report(saved)
-    path = os.path.join(scratch, "reports")
-    export_reports(report, path)
-    export_reports(report, path)
+    out = os.path.join(scratch, "out")
+    export_reports(report, out)
+    path = export_reports(report, out)
     files = glob.glob(os.path.join(path, "run_id=*", "*.csv"))
     runs = {r.run_id for r in report.select("run_id").distinct().collect()}
     assert len(files) == len(runs)
@@ -37,7 +37,7 @@ def test_report_files_round_trip(spark, small_dir, scratch):
         assert lines[0] == "Date,Predicted Sales,Lower Estimate,Upper Estimate"
         assert len(lines) == h[run] + 1
         assert lines[1:] == sorted(lines[1:])
-    back = read_reports(spark, path).select(
+    back = read_reports(spark, out).select(
         F.col("run_id").cast("long"), F.col("Date"), F.col("Predicted Sales"), F.col("Lower Estimate"), F.col("Upper Estimate")
     )
     assert compare(back.columns, back.collect(), back.columns, report.collect(), rel=0, abs_tol=0) is None
@@ -117,7 +117,7 @@ def test_dashboard_writes_consistent_outputs(spark, small_dir, scratch):
     for sid, row in kpi[kpi.status == "ok"].iterrows():
         rows = fc[fc.series_id == sid].sort_values("ds")
         assert row.projected_total == pytest.approx(1000 * rows.yhat.iloc[-14:].sum())
-    reports = glob.glob(os.path.join(out, "reports", "series_id=*", "*.csv"))
+    reports = glob.glob(os.path.join(out, "forecast_reports", "series_id=*", "*.csv"))
     assert len(reports) == (kpi.status == "ok").sum()
 
 
@@ -141,7 +141,7 @@ def test_batch_rewrites_only_touched_months(spark, scratch):
     lines = spark.createDataFrame(rows, schema)
     store = os.path.join(scratch, "months")
     incremental.order_lines_upsert(lines.where(F.col("line_id") < 3), store)
-    table = os.path.join(store, "clean_lines")
+    table = os.path.join(store, "clean_lines", "months")
     files_before = _month_files(table)
     out = incremental.order_lines_upsert(lines, store)
     files_after = _month_files(table)

@@ -34,7 +34,7 @@ def dashboard_forecast(history: DataFrame, out_dir: str, h: int = 30, scale: flo
     fc = score(models, frame, ("series_id",), cfg.interval_width, cfg).select("series_id", *FORECAST_COLUMNS)
     fc.write.mode("overwrite").parquet(f"{out_dir}/forecast")
     fc = spark.read.parquet(f"{out_dir}/forecast")
-    export_reports(forecast_report(fc, ("series_id",), h), f"{out_dir}/reports", ("series_id",))
+    export_reports(forecast_report(fc, ("series_id",), h), out_dir, ("series_id",))
     figures = kpi_table(fc, ("series_id",), (), h, scale)
     status = models.select("series_id", F.when(F.col("status") == "too_short", F.lit("too_short")).otherwise(F.lit("ok")).alias("status"))
     kpi = status.join(figures.drop("h"), ["series_id"], "left").select(

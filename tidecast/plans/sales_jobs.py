@@ -30,11 +30,13 @@ def to_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_clean_order_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write the clean order-line table and the quarantine of undated lines in one pass.
 
-    The cleaned lines are written once, partitioned by outcome, with
-    ``overwrite`` so a rerun replaces them. Returns (clean, quarantine) as read back.
+    The cleaned lines are written once to ``out_dir/order_lines``, partitioned
+    by outcome, with ``overwrite`` so a rerun replaces them. Returns (clean,
+    quarantine) as read back.
     """
-    cleaning.with_outcome(lines).write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
-    stored = lines.sparkSession.read.parquet(out_dir)
+    target = f"{out_dir}/order_lines"
+    cleaning.with_outcome(lines).write.mode("overwrite").partitionBy("outcome").parquet(target)
+    stored = lines.sparkSession.read.parquet(target)
     clean = stored.where(F.col("outcome") == "clean").select(*cleaning.CLEAN_COLUMNS)
     quarantine = stored.where(F.col("outcome") == "quarantine").select("line_id", "order_date_text", "reason", "loaded_at")
     return clean, quarantine

@@ -68,7 +68,7 @@ def export_forecast_csv_job(spark: SparkSession, base_dir: str, out_dir: str | N
     tag = "".join(ch if ch.isalnum() else "_" for ch in base_dir.strip("/"))
     path = out_dir or work_dir(spark, f"reports/{tag}")
     export_reports(forecast_report(read_table(spark, base_dir, "saved_forecasts")), path, ("run_id",))
-    back = read_reports(spark, path, ("run_id",))
+    back = read_reports(spark, path)
     return back.select(
         F.col("run_id").cast("bigint").alias("run_id"),
         F.col("Date").alias("date"),

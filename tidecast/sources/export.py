@@ -18,15 +18,19 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def export_reports(report: DataFrame, path: str, keys: Sequence[str] = ("run_id",)) -> None:
-    """Write each forecast's report rows as one CSV file under ``path/<key>=<value>/``.
+REPORTS_FOLDER = "forecast_reports"
+
+
+def export_reports(report: DataFrame, out_dir: str, keys: Sequence[str] = ("run_id",)) -> str:
+    """Write each forecast's report rows as one CSV file under ``out_dir/forecast_reports/<key>=<value>/``.
 
     The data is shuffled on the keys so every forecast's rows meet in one task
     (a report is bounded by its horizon), sorted by date within the file, and
     written with Spark's CSV writer: header ``Date,Predicted Sales,Lower
     Estimate,Upper Estimate``, ISO dates, full-precision numbers, UTF-8.
-    ``overwrite`` replaces the files of a previous run.
+    ``overwrite`` replaces the files of a previous run. Returns the folder written.
     """
+    path = f"{out_dir}/{REPORTS_FOLDER}"
     out = report.select(
         *keys,
         F.col("date").alias("Date"),
@@ -44,12 +48,13 @@ def export_reports(report: DataFrame, path: str, keys: Sequence[str] = ("run_id"
         .option("encoding", "UTF-8")
         .csv(path)
     )
+    return path
 
 
-def read_reports(spark: SparkSession, path: str, keys: Sequence[str] = ("run_id",)) -> DataFrame:
+def read_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read exported report files back, with the key recovered from the folder name."""
-    df = spark.read.schema(REPORT_SCHEMA).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
-    return df
+    path = f"{out_dir}/{REPORTS_FOLDER}"
+    return spark.read.schema(REPORT_SCHEMA).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
 
 
 __all__ = ["export_reports", "read_reports", "REPORT_HEADER"]

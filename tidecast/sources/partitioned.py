@@ -25,11 +25,16 @@ def month_of(col: str):
 
 
 class MonthPartitionedTable:
-    """Parquet table at ``path`` partitioned by ``month_col``."""
+    """Parquet table kept under folder ``root``, partitioned by ``month_col``.
 
-    def __init__(self, spark: SparkSession, path: str, month_col: str):
+    The table lives in ``root/months`` and staged data in ``root/staging``;
+    only those two folders, which this class names, are ever overwritten.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, month_col: str):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.root = root.rstrip("/")
+        self.path = f"{self.root}/months"
         self.month_col = month_col
 
     def read(self) -> DataFrame | None:
@@ -47,8 +52,8 @@ class MonthPartitionedTable:
         return self.spark.read.parquet(self.path)
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
-        """Materialise ``df`` in the table's staging folder (a sibling, so a full overwrite cannot remove it)."""
-        target = f"{self.path}.staging/{name}"
+        """Materialise ``df`` in the staging folder (beside the table, so a full overwrite cannot remove it)."""
+        target = f"{self.root}/staging/{name}"
         df.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)
 
