@@ -1,4 +1,4 @@
-"""SQL text fragments (DuckDB dialect) used by the reference SQL that states what some jobs return.
+"""SQL text fragments (DuckDB dialect) used by the SQL statements that state what some jobs return.
 
 They mirror the column expressions in :mod:`tidecast.functions.cleaning` so a
 job can be checked against an independent SQL statement of its rules.

@@ -113,16 +113,24 @@ def fourier_features(history: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> D
 
 
 def future_frame(history: DataFrame, h: int = 30, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Each series' distinct stored dates (``is_future`` false) plus the ``h`` days after its last one."""
+    """Each series' distinct stored dates (``is_future`` false) plus the ``h`` days after its last one.
+
+    Built per series (the distinct dates of a series are bounded by the
+    calendar and collected with map-side de-duplication), so the frame comes
+    out partitioned by the series keys, like the model table it is joined to:
+    scoring then needs no further shuffle of the frame.
+    """
     if h < 1:
         raise ValueError("horizon h must be at least 1")
-    dates = history.select(*keys, F.col("ds").cast("date").alias("ds")).where(F.col("ds").isNotNull()).distinct()
-    past = dates.withColumn("is_future", F.lit(False))
-    last = dates.groupBy(*keys).agg(F.max("ds").alias("__last"))
-    future = last.select(*keys, F.explode(F.sequence(F.lit(1), F.lit(h))).alias("__i"), "__last").select(
-        *keys, F.date_add("__last", F.col("__i")).alias("ds"), F.lit(True).alias("is_future")
+    per_series = (
+        history.select(*keys, F.col("ds").cast("date").alias("ds"))
+        .where(F.col("ds").isNotNull())
+        .groupBy(*keys)
+        .agg(F.collect_set("ds").alias("__dates"), F.max("ds").alias("__last"))
     )
-    return past.unionByName(future)
+    past = F.transform("__dates", lambda d: F.struct(d.alias("ds"), F.lit(False).alias("is_future")))
+    ahead = F.transform(F.sequence(F.lit(1), F.lit(h)), lambda i: F.struct(F.date_add(F.col("__last"), i).alias("ds"), F.lit(True).alias("is_future")))
+    return per_series.select(*keys, F.explode(F.concat(past, ahead)).alias("__row")).select(*keys, "__row.ds", "__row.is_future")
 
 
 def future_frame_varying(history: DataFrame, horizons: DataFrame, keys: Sequence[str]) -> DataFrame:

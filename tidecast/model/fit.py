@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 
 from tidecast.functions.cleaning import nan_to_null
 from tidecast.model.config import ModelConfig
-from tidecast.model.features import usable_rows
 from tidecast.model.solver import changepoint_rows, fit_map
 
 MODEL_FIELDS = [
@@ -100,39 +99,86 @@ def model_schema(history: DataFrame, keys: Sequence[str]) -> T.StructType:
     return T.StructType([*key_fields, *MODEL_FIELDS])
 
 
-def fit_models(history: DataFrame, keys: Sequence[str] = ("series_id",), cfg: ModelConfig = ModelConfig(), mode_columns: tuple[str, str] | None = None) -> DataFrame:
-    """Fit one model per series and return the model table, one row per series.
+def series_table(history: DataFrame, keys: Sequence[str] = ("series_id",), extra: Sequence[str] = ()) -> DataFrame:
+    """One row per series: its usable observations, its stored dates and its last date.
 
-    ``history`` holds ``(keys..., ds, y)``. Optional ``mode_columns`` name two
-    columns carrying each series' yearly and weekly setting (``on``, ``off`` or
-    ``auto``), overriding ``cfg``. Statuses: ``ok``, ``constant`` (a flat
-    model) and ``too_short`` (under two usable dates; no coefficients).
+    ``__obs_days``/``__obs_y`` hold the distinct non-null ``(day, y)`` pairs in
+    order (days since 1970-01-01), ``__dates`` the distinct stored dates
+    whatever ``y`` holds, ``__last`` the latest stored date, and ``extra``
+    columns keep each series' settings. Copies collapse map-side before the
+    single shuffle on the keys, and a series is bounded by the calendar, so
+    one row per series is safe. Both the fit and the scoring frame are derived
+    from this one aggregate.
     """
     keys = list(keys)
-    extra = list(mode_columns) if mode_columns else []
-    if extra:
-        rows = (
-            history.select(*keys, F.col("ds").cast("date").alias("ds"), nan_to_null("y").alias("y"), *extra)
-            .where(F.col("y").isNotNull())
-            .distinct()
-        )
-    else:
-        rows = usable_rows(history, keys)
-    group_keys = keys or [_ONE_KEY]
+    rows = history.select(*keys, F.col("ds").cast("date").alias("ds"), nan_to_null("y").alias("y"), *extra)
     if not keys:
         rows = rows.withColumn(_ONE_KEY, F.lit(0))
-    schema = model_schema(rows, group_keys)
+    group_keys = keys or [_ONE_KEY]
+    usable = F.col("y").isNotNull() & F.col("ds").isNotNull()
+    table = rows.groupBy(*group_keys).agg(
+        F.array_sort(F.collect_set(F.when(usable, F.struct(F.unix_date("ds").alias("day"), F.col("y"))))).alias("__obs"),
+        F.collect_set("ds").alias("__dates"),
+        F.max("ds").alias("__last"),
+        *[F.first(c, ignorenulls=True).alias(c) for c in extra],
+    )
+    return table.select(
+        *group_keys,
+        F.col("__obs.day").alias("__obs_days"),
+        F.col("__obs.y").alias("__obs_y"),
+        "__dates", "__last", *extra,
+    )
+
+
+def fit_series_table(table: DataFrame, keys: Sequence[str] = ("series_id",), cfg: ModelConfig = ModelConfig(), mode_columns: tuple[str, str] | None = None) -> DataFrame:
+    """Fit the model of every row of a :func:`series_table`; one model row per series.
+
+    The table is already partitioned by the series keys, so grouping it again
+    needs no shuffle: each Python task fits the series it holds.
+    """
+    keys = list(keys)
+    group_keys = keys or [_ONE_KEY]
+    extra = list(mode_columns) if mode_columns else []
+    schema = model_schema(table, group_keys)
     names = [f.name for f in schema.fields]
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        days = _days(pdf["ds"])
-        y = pdf["y"].astype(float).to_numpy()
-        yearly = str(pdf[extra[0]].iloc[0]) if extra else None
-        weekly = str(pdf[extra[1]].iloc[0]) if extra else None
+        first = pdf.iloc[0]
+        days = np.asarray(first["__obs_days"], dtype=np.int64)
+        y = np.asarray(first["__obs_y"], dtype=float)
+        yearly = str(first[extra[0]]) if extra else None
+        weekly = str(first[extra[1]]) if extra else None
         row = fit_series(days, y, cfg, yearly, weekly)
         for k in group_keys:
-            row[k] = pdf[k].iloc[0]
+            row[k] = first[k]
         return pd.DataFrame([{name: row[name] for name in names}])
 
-    models = rows.groupBy(*group_keys).applyInPandas(fit_group, schema)
+    inputs = table.select(*group_keys, "__obs_days", "__obs_y", *extra)
+    models = inputs.groupBy(*group_keys).applyInPandas(fit_group, schema)
     return models.drop(_ONE_KEY) if not keys else models
+
+
+def fit_models(history: DataFrame, keys: Sequence[str] = ("series_id",), cfg: ModelConfig = ModelConfig(), mode_columns: tuple[str, str] | None = None) -> DataFrame:
+    """Fit one model per series and return the model table, one row per series.
+
+    ``history`` holds ``(keys..., ds, y)``. Optional ``mode_columns`` name two
+    columns carrying each series' yearly and weekly setting (``on``, ``off`` or
+    ``auto``), overriding ``cfg``. Statuses: ``ok``, ``constant`` (a flat
+    model) and ``too_short`` (under two usable dates; no coefficients).
+    """
+    extra = list(mode_columns) if mode_columns else []
+    return fit_series_table(series_table(history, keys, extra), keys, cfg, mode_columns)
+
+
+def frame_from_table(table: DataFrame, h: int, keys: Sequence[str] = ("series_id",)) -> DataFrame:
+    """The scoring frame of a :func:`series_table`: stored dates plus ``h`` days after the last, per series."""
+    if h < 1:
+        raise ValueError("horizon h must be at least 1")
+    keys = list(keys)
+    past = F.transform("__dates", lambda d: F.struct(d.alias("ds"), F.lit(False).alias("is_future")))
+    ahead = F.transform(
+        F.sequence(F.lit(1), F.lit(h)),
+        lambda i: F.struct(F.date_add(F.col("__last"), i).alias("ds"), F.lit(True).alias("is_future")),
+    )
+    rows = table.where(F.col("__last").isNotNull()).select(*keys, F.explode(F.concat(past, ahead)).alias("__row"))
+    return rows.select(*keys, "__row.ds", "__row.is_future")

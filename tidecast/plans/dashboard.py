@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.model.config import ModelConfig
-from tidecast.model.features import future_frame
-from tidecast.model.fit import fit_models
+from tidecast.model.fit import fit_series_table, frame_from_table, series_table
 from tidecast.model.scoring import score
 from tidecast.operators.kpis import forecast_report, kpi_table
 from tidecast.operators.series import load_series
@@ -27,10 +26,10 @@ def dashboard_forecast(history: DataFrame, out_dir: str, h: int = 30, scale: flo
     two usable dates get ``status`` = ``too_short`` and null figures.
     """
     spark = history.sparkSession
-    models = fit_models(history, ("series_id",), cfg)
-    models.write.mode("overwrite").parquet(f"{out_dir}/models")
+    table = series_table(history, ("series_id",))
+    fit_series_table(table, ("series_id",), cfg).write.mode("overwrite").parquet(f"{out_dir}/models")
     models = spark.read.parquet(f"{out_dir}/models")
-    frame = future_frame(history, h, ("series_id",))
+    frame = frame_from_table(table, h, ("series_id",))
     fc = score(models, frame, ("series_id",), cfg.interval_width, cfg).select("series_id", *FORECAST_COLUMNS)
     fc.write.mode("overwrite").parquet(f"{out_dir}/forecast")
     fc = spark.read.parquet(f"{out_dir}/forecast")

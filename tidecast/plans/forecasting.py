@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.model.config import ModelConfig
-from tidecast.model.features import future_frame
-from tidecast.model.fit import fit_models
+from tidecast.model.fit import fit_models, fit_series_table, frame_from_table, series_table
 from tidecast.model.scoring import score
 from tidecast.operators.rollups import daily_sales, product_daily_sales, segment_daily_sales
 from tidecast.operators.series import load_series
@@ -27,8 +26,9 @@ def forecast_series(history: DataFrame, keys: Sequence[str] = ("series_id",), h:
     yhat_upper``. Series with under two usable dates give no rows; a series'
     rows do not depend on the other series.
     """
-    models = fit_models(history, keys, cfg)
-    frame = future_frame(history, h, keys)
+    table = series_table(history, keys)
+    models = fit_series_table(table, keys, cfg)
+    frame = frame_from_table(table, h, keys)
     return score(models, frame, keys, cfg.interval_width, cfg).select(*keys, *FORECAST_COLUMNS)
 
 

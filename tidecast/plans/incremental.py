@@ -122,7 +122,7 @@ def incremental_daily_sales_job(spark: SparkSession, base_dir: str, store_dir: s
     return incremental_daily_sales(read_table(spark, base_dir, "order_lines"), store_dir or _store_dir(spark, "incremental", base_dir))
 
 
-# Reference SQL (DuckDB, tables as views): by their laws both jobs equal a full recompute.
+# SQL (DuckDB, tables as views): by their laws both jobs equal a full recompute.
 ORDER_LINES_UPSERT_SQL = CLEAN_LINES_SQL
 
 INCREMENTAL_DAILY_SALES_SQL = f"""

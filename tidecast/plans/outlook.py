@@ -62,7 +62,7 @@ def linear_trend_forecast_job(spark: SparkSession, base_dir: str, h: int = 30) -
     return linear_trend_forecast(daily_series(spark, base_dir), h)
 
 
-# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+# SQL (DuckDB, tables as views) stating what the jobs above return.
 LINEAR_TREND_FORECAST_SQL = f"""
 WITH u AS (SELECT DISTINCT series_id, ds, y FROM (SELECT series_id, ds, {nan_null_sql('y')} AS y FROM daily_series) WHERE y IS NOT NULL),
 w AS (SELECT *, max(ds) OVER (PARTITION BY series_id) AS l, {epoch_days_sql('ds')} AS x FROM u),

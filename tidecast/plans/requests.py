@@ -157,7 +157,7 @@ def request_kpis_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return request_kpis(read_table(spark, base_dir, "forecast_requests"), read_table(spark, base_dir, "order_lines"))
 
 
-# Reference SQL (DuckDB, tables as views) stating what validation returns.
+# SQL (DuckDB, tables as views) stating what validation returns.
 REQUEST_VALIDATION_SQL = """
 SELECT request_id, CAST(coalesce(horizon_days, 30) AS INT) AS horizon,
        CASE WHEN coalesce(horizon_days, 30) < 1 THEN 'rejected'

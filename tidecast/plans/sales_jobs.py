@@ -104,7 +104,7 @@ def event_daily_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollups.event_daily_series(read_table(spark, base_dir, "events"))
 
 
-# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+# SQL (DuckDB, tables as views) stating what the jobs above return.
 
 PARSE_ORDER_DATES_SQL = f"""
 SELECT line_id, order_date AS order_date_text, {day_first_sql('order_date')} AS order_date,

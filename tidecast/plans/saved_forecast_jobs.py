@@ -70,7 +70,7 @@ def forecast_accuracy_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return compare.forecast_accuracy(saved_forecasts(spark, base_dir), daily_series(spark, base_dir))
 
 
-# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+# SQL (DuckDB, tables as views) stating what the jobs above return.
 _RUN_KPIS_SQL = """
 WITH p AS (
   SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY ds DESC) AS rn,

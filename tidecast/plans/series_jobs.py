@@ -63,7 +63,7 @@ def future_frame_job(spark: SparkSession, base_dir: str, h: int = 30) -> DataFra
     return features.future_frame(daily_series(spark, base_dir), h)
 
 
-# Reference SQL (DuckDB, tables as views) stating what the jobs above return.
+# SQL (DuckDB, tables as views) stating what the jobs above return.
 SERIES_SQL = f"SELECT series_id, ds, {nan_null_sql('y')} AS y FROM daily_series"
 
 LOAD_SERIES_SQL = SERIES_SQL

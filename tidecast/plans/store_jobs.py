@@ -78,7 +78,7 @@ def export_forecast_csv_job(spark: SparkSession, base_dir: str, out_dir: str | N
     )
 
 
-# Reference SQL (DuckDB, tables as views) for a first call on an empty store.
+# SQL (DuckDB, tables as views) for a first call on an empty store.
 FORECAST_STORE_SQL = f"""
 WITH runs AS (SELECT DISTINCT run_id, series_id, created_at FROM saved_forecasts),
 latest AS (SELECT run_id FROM runs QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY created_at DESC, run_id DESC) = 1),

@@ -3,7 +3,7 @@
 Redelivered copies of a line carry the same ``line_id`` and load time, so they
 are removed with ``dropDuplicatesWithinWatermark`` on a watermark over the
 load time: dedup state expires once the stream has moved past it, yet a line
-whose order date is a year old is never dropped, because lateness is judged on
+whose order date is a year old is never dropped, because lateness is measured on
 arrival, not on the order date. Each micro-batch emits the changed
 ``(region, ds)`` aggregates (update mode) and a ``foreachBatch`` sink replaces
 those keys in a month-partitioned table. Replaying a batch after a restart rewrites the
@@ -96,7 +96,7 @@ def streaming_daily_sales_job(spark: SparkSession, base_dir: str, out_dir: str |
     return MonthPartitionedTable(spark, f"{out}/table", MONTH).read().select("region", "ds", "y", "n_lines")
 
 
-# Reference SQL (DuckDB, tables as views): once every line has arrived the stream equals the batch rollup.
+# SQL (DuckDB, tables as views): once every line has arrived the stream equals the batch rollup.
 STREAMING_DAILY_SALES_SQL = f"""
 SELECT region, order_date AS ds, coalesce(sum(sales), 0) AS y, count(*) AS n_lines
 FROM ({CLEAN_LINES_SQL}) WHERE region IS NOT NULL GROUP BY 1, 2
