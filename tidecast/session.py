@@ -21,6 +21,9 @@ RECOMMENDED_CONF = {
     # Fall back from whole-stage code generation when a generated method grows
     # past the size the JVM still compiles to native code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streaming state (the line ids seen within the watermark) kept in RocksDB
+    # rather than on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
