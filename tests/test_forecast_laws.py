@@ -102,3 +102,13 @@ def test_scoring_skips_models_without_coefficients(spark):
     assert models.first()["status"] == "too_short"
     assert score(models, future_frame(hist, 5), ("series_id",)).count() == 0
     assert models.where(F.col("start_ds").isNull()).count() == 1
+
+
+def test_row_order_and_partitioning_do_not_matter(spark, forecast):
+    shuffled = _history(spark, SERIES).orderBy(F.rand(3)).repartition(5)
+    again = forecast_series(shuffled, ("series_id",), 30, FORCED).toPandas()
+    key = ["series_id", "ds"]
+    a = forecast.sort_values(key).reset_index(drop=True)
+    b = again.sort_values(key).reset_index(drop=True)
+    assert np.allclose(a.yhat, b.yhat, rtol=1e-12, atol=1e-9)
+    assert np.allclose(a.yhat_upper, b.yhat_upper, rtol=1e-12, atol=1e-9)
