@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from tidecast.operators.kpis import forecast_report, report_for_display
 from tidecast.operators.rollups import daily_sales

@@ -5,8 +5,6 @@ import math
 
 import numpy as np
 import pandas as pd
-import pytest
-from pyspark.sql import functions as F
 
 from tidecast.model.config import ModelConfig
 from tidecast.model.features import future_frame

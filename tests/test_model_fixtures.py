@@ -1,7 +1,6 @@
 """Model behaviour on generated series: planted signals, automatic seasonality thresholds, gaps."""
 
 import datetime as dt
-import math
 
 import numpy as np
 import pytest

@@ -131,14 +131,3 @@ def future_frame(history: DataFrame, h: int = 30, keys: Sequence[str] = SERIES_K
     past = F.transform("__dates", lambda d: F.struct(d.alias("ds"), F.lit(False).alias("is_future")))
     ahead = F.transform(F.sequence(F.lit(1), F.lit(h)), lambda i: F.struct(F.date_add(F.col("__last"), i).alias("ds"), F.lit(True).alias("is_future")))
     return per_series.select(*keys, F.explode(F.concat(past, ahead)).alias("__row")).select(*keys, "__row.ds", "__row.is_future")
-
-
-def future_frame_varying(history: DataFrame, horizons: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like :func:`future_frame` with a per-series horizon column ``h`` taken from ``horizons``."""
-    dates = history.select(*keys, F.col("ds").cast("date").alias("ds")).where(F.col("ds").isNotNull()).distinct()
-    past = dates.withColumn("is_future", F.lit(False))
-    last = dates.groupBy(*keys).agg(F.max("ds").alias("__last")).join(horizons.select(*keys, "h"), list(keys))
-    future = last.where(F.col("h") >= 1).select(*keys, F.explode(F.sequence(F.lit(1), F.col("h"))).alias("__i"), "__last").select(
-        *keys, F.date_add("__last", F.col("__i")).alias("ds"), F.lit(True).alias("is_future")
-    )
-    return past.unionByName(future)

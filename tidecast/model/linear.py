@@ -104,5 +104,3 @@ def linear_outlook(history: DataFrame, keys: Sequence[str], h: int = 30, months:
         predicted_mean.alias("predicted_mean"),
     )
 
-
-__all__ = ["fit_lines", "linear_trend_forecast", "linear_outlook", "join_on_keys"]

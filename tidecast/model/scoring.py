@@ -147,5 +147,3 @@ def yearly_profile(models: DataFrame, keys: Sequence[str] = ("series_id",), star
     effect = F.col("y_scale") * seasonal_effect(epoch_days("ds"), F.col("yearly_beta"), YEAR_PERIOD, ModelConfig().yearly_order)
     return days.select(*keys, "ds", (F.col("__i") + 1).cast("int").alias("day_of_year"), effect.alias("yearly"))
 
-
-__all__ = ["score", "predict", "predict_intervals", "decompose", "weekly_profile", "yearly_profile", "model_time", "trend_expr", "trend_variance"]

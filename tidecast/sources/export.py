@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidecast.operators.kpis import REPORT_HEADER
-
 REPORT_SCHEMA = T.StructType([
     T.StructField("Date", T.DateType()),
     T.StructField("Predicted Sales", T.DoubleType()),
@@ -56,5 +54,3 @@ def read_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     path = f"{out_dir}/{REPORTS_FOLDER}"
     return spark.read.schema(REPORT_SCHEMA).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
 
-
-__all__ = ["export_reports", "read_reports", "REPORT_HEADER"]
