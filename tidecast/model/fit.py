@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tidecast.functions.cleaning import nan_to_null
 from tidecast.model.config import ModelConfig
 from tidecast.model.solver import changepoint_rows, fit_map
+from tidecast.session import make_importable
 
 MODEL_FIELDS = [
     T.StructField("status", T.StringType()),
@@ -139,6 +140,7 @@ def fit_series_table(table: DataFrame, keys: Sequence[str] = ("series_id",), cfg
     keys = list(keys)
     group_keys = keys or [_ONE_KEY]
     extra = list(mode_columns) if mode_columns else []
+    make_importable(table.sparkSession)
     schema = model_schema(table, group_keys)
     names = [f.name for f in schema.fields]
 

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from tidecast.model.scoring import SCORABLE, model_time, score
 from tidecast.operators.joins import join_on_keys
+from tidecast.session import make_importable
 
 
 def simulate_band(t: np.ndarray, yhat: np.ndarray, y_scale: float, sigma: float, n_cp: int, lam: float, n_paths: int, width: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -44,6 +45,7 @@ def simulate_band(t: np.ndarray, yhat: np.ndarray, y_scale: float, sigma: float,
 def simulated_intervals(models: DataFrame, frame: DataFrame, keys: Sequence[str] = ("series_id",), n_paths: int = 1000, width: float = 0.8, seed: int = 0) -> DataFrame:
     """``keys..., ds, is_future, yhat, yhat_lower, yhat_upper`` with simulated bands."""
     keys = list(keys)
+    make_importable(models.sparkSession)
     usable = models.where(F.col("status").isin(*SCORABLE))
     point = score(usable, frame, keys).select(*keys, "ds", "is_future", "yhat")
     params = usable.select(

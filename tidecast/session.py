@@ -27,9 +27,28 @@ RECOMMENDED_CONF = {
 }
 
 
+def package_root() -> str:
+    """The folder holding the ``tidecast`` package."""
+    return os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
+def make_importable(spark: SparkSession) -> None:
+    """Let Python workers of this application import the package from where the driver found it.
+
+    PySpark hands ``SparkContext.environment`` to every Python worker and adds
+    its ``PYTHONPATH`` to the worker's search path; this adds the package root
+    there (once). It suits local runs and clusters that mount the same folder;
+    elsewhere ship the package with ``--py-files`` or install it.
+    """
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if package_root() not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([package_root(), *paths])
+
+
 def _export_package_path() -> None:
     """Let Python workers of a local session import this package, whatever the working folder."""
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    root = package_root()
     paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
     if root not in paths:
         os.environ["PYTHONPATH"] = os.pathsep.join([root, *paths])
