@@ -25,12 +25,17 @@ LINE_MONTH = "order_month"
 DAY_MONTH = "ds_month"
 
 
+def _cutoff(cutoff: dt.datetime):
+    """The cut-off as a timestamp without time zone, built from its text so no zone applies."""
+    return F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def loaded_before(lines: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    return lines.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    return lines.where(F.col("loaded_at") < _cutoff(cutoff))
 
 
 def loaded_since(lines: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    return lines.where(F.col("loaded_at") >= F.lit(cutoff).cast("timestamp_ntz"))
+    return lines.where(F.col("loaded_at") >= _cutoff(cutoff))
 
 
 def region_daily(clean: DataFrame) -> DataFrame:
