@@ -12,30 +12,40 @@ from tidecast.plans.series_jobs import daily_series
 from tidecast.sources.tables import read_table
 
 
-def region_sales_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``(region, ds, sales)`` for every ``lineitem`` row, sales computed exactly in decimal.
+def order_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact decimal sales per order: ``l_extendedprice × (1 − l_discount)`` summed over its lines.
 
-    ``lineitem`` is the large side; ``orders`` joins on its key and the small
-    dimension tables (customer → nation → region) are joined to orders first.
+    Price and discount are taken to two places. Summing per order first (with
+    map-side partial sums) shrinks the large side of the join with ``orders``
+    to one row per order; decimal sums are exact, so totals are unchanged.
     """
     lineitem = read_table(spark, base_dir, "lineitem").select("l_orderkey", "l_extendedprice", "l_discount")
+    sales = F.col("l_extendedprice").cast("decimal(12,2)") * (F.lit(1) - F.col("l_discount").cast("decimal(4,2)"))
+    return lineitem.groupBy("l_orderkey").agg(F.sum(sales).alias("sales"))
+
+
+def order_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(o_orderkey, ds, region)``: each order's date and its customer's region name.
+
+    The small dimension tables (customer → nation → region) are joined to the
+    orders before anything meets the line-level data.
+    """
     orders = read_table(spark, base_dir, "orders").select("o_orderkey", "o_custkey", "o_orderdate")
     customer = read_table(spark, base_dir, "customer").select("c_custkey", "c_nationkey")
     nation = read_table(spark, base_dir, "nation").select("n_nationkey", "n_regionkey")
     region = read_table(spark, base_dir, "region").select("r_regionkey", "r_name")
     geo = nation.join(region, nation.n_regionkey == region.r_regionkey).select("n_nationkey", "r_name")
     cust = customer.join(geo, customer.c_nationkey == geo.n_nationkey).select("c_custkey", "r_name")
-    order_region = orders.join(cust, orders.o_custkey == cust.c_custkey).select("o_orderkey", "o_orderdate", "r_name")
-    sales = F.col("l_extendedprice").cast("decimal(12,2)") * (F.lit(1) - F.col("l_discount").cast("decimal(4,2)"))
-    return lineitem.join(order_region, lineitem.l_orderkey == order_region.o_orderkey).select(
-        F.col("r_name").alias("region"), F.col("o_orderdate").cast("date").alias("ds"), sales.alias("sales")
+    return orders.join(cust, orders.o_custkey == cust.c_custkey).select(
+        "o_orderkey", F.col("o_orderdate").cast("date").alias("ds"), F.col("r_name").alias("region")
     )
 
 
 def region_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact decimal daily sums per region, as doubles."""
-    lines = region_sales_lines(spark, base_dir)
-    return lines.groupBy("region", "ds").agg(F.sum("sales").cast("double").alias("y"))
+    """Exact decimal daily sums per region, as doubles; every ``lineitem`` row counts."""
+    per_order = order_sales(spark, base_dir)
+    placed = per_order.join(order_regions(spark, base_dir), per_order.l_orderkey == F.col("o_orderkey"))
+    return placed.groupBy("region", "ds").agg(F.sum("sales").cast("double").alias("y"))
 
 
 def region_outlook_slice_job(spark: SparkSession, base_dir: str, h: int = 30, scale: float = 1000.0) -> DataFrame:
