@@ -11,7 +11,7 @@ from tidecast.model.scoring import score
 from tidecast.operators.kpis import forecast_report, kpi_table
 from tidecast.operators.series import load_series
 from tidecast.plans.forecasting import FORCED, FORECAST_COLUMNS
-from tidecast.session import work_dir
+from tidecast.session import run_dir
 from tidecast.sources.export import export_reports
 from tidecast.sources.tables import read_table
 
@@ -46,4 +46,4 @@ def dashboard_forecast(history: DataFrame, out_dir: str, h: int = 30, scale: flo
 
 def dashboard_forecast_job(spark: SparkSession, base_dir: str, h: int = 30, scale: float = 1000.0, out_dir: str | None = None) -> DataFrame:
     history = load_series(read_table(spark, base_dir, "daily_series"))
-    return dashboard_forecast(history, out_dir or work_dir(spark, "dashboard"), h, scale)
+    return dashboard_forecast(history, out_dir or run_dir(spark, "dashboard"), h, scale)

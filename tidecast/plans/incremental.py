@@ -8,7 +8,6 @@ same batch, or rerunning after a stop, leaves the tables unchanged.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from tidecast.functions.cleaning import sum_or_zero
 from tidecast.functions.sql_text import CLEAN_LINES_SQL
 from tidecast.operators.cleaning import CLEAN_COLUMNS, clean_and_quarantine
-from tidecast.session import work_dir
+from tidecast.session import run_dir
 from tidecast.sources.tables import read_table
 from tidecast.sources.partitioned import MonthPartitionedTable, month_of
 
@@ -116,7 +115,7 @@ def incremental_daily_sales(lines: DataFrame, store_dir: str, cutoff: dt.datetim
 def _store_dir(spark: SparkSession, name: str, base_dir: str) -> str:
     """A new store folder for one run; pass an existing folder to keep applying batches to it."""
     tag = "".join(ch if ch.isalnum() else "_" for ch in base_dir.strip("/"))
-    return work_dir(spark, f"{name}/{tag}/{uuid.uuid4().hex}")
+    return run_dir(spark, f"{name}/{tag}")
 
 
 def order_lines_upsert_job(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidecast.functions.sql_text import CLEAN_LINES_SQL, day_first_sql, nan_null_sql, trim_sql
 from tidecast.operators import cleaning, rollups
 from tidecast.sources.tables import read_table
-from tidecast.session import work_dir
+from tidecast.session import run_dir
 
 
 def order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def write_clean_order_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame,
 
 def clean_order_lines_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The clean order-line table, after writing it and the quarantine."""
-    out = out_dir or work_dir(spark, "clean_order_lines")
+    out = out_dir or run_dir(spark, "clean_order_lines")
     return write_clean_order_lines(order_lines(spark, base_dir), out)[0]
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from tidecast.model.linear import linear_trend_forecast
 from tidecast.plans.outlook import LINEAR_TREND_FORECAST_SQL
 from tidecast.operators.kpis import forecast_report
 from tidecast.plans.series_jobs import daily_series
-from tidecast.session import work_dir
+from tidecast.session import run_dir
 from tidecast.sources.export import export_reports, read_reports
 from tidecast.sources.tables import read_table
 from tidecast.sources.versioned import CommittedParts
@@ -59,14 +58,14 @@ def forecast_store(history: DataFrame, saved: DataFrame, store: CommittedParts,
 def forecast_store_job(spark: SparkSession, base_dir: str, refresh: bool = False, store_dir: str | None = None) -> DataFrame:
     """Serve forecasts from the store at ``store_dir``; without one, a new store is opened (a first call)."""
     tag = "".join(ch if ch.isalnum() else "_" for ch in base_dir.strip("/"))
-    store = CommittedParts(spark, store_dir or work_dir(spark, f"forecast_store/{tag}/{uuid.uuid4().hex}"))
+    store = CommittedParts(spark, store_dir or run_dir(spark, f"forecast_store/{tag}"))
     return forecast_store(daily_series(spark, base_dir), read_table(spark, base_dir, "saved_forecasts"), store, refresh)
 
 
 def export_forecast_csv_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one report CSV per saved run and return the files' rows read back."""
     tag = "".join(ch if ch.isalnum() else "_" for ch in base_dir.strip("/"))
-    path = out_dir or work_dir(spark, f"reports/{tag}")
+    path = out_dir or run_dir(spark, f"reports/{tag}")
     export_reports(forecast_report(read_table(spark, base_dir, "saved_forecasts")), path, ("run_id",))
     back = read_reports(spark, path)
     return back.select(

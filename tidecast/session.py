@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -91,3 +92,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A folder for tables a job writes, under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, name)
+
+
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a job, so results of separate runs never share files."""
+    return work_dir(spark, f"{name}/{uuid.uuid4().hex}")

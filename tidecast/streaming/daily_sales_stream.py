@@ -13,7 +13,6 @@ same keys with the same values, so nothing is lost or counted twice.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidecast.functions.cleaning import normalize_label, parse_day_first, sum_or_zero
 from tidecast.functions.sql_text import CLEAN_LINES_SQL
-from tidecast.session import work_dir
+from tidecast.session import run_dir
 from tidecast.sources.tables import table_path
 from tidecast.sources.partitioned import MonthPartitionedTable, month_of
 
@@ -88,7 +87,7 @@ def streaming_daily_sales_job(spark: SparkSession, base_dir: str, out_dir: str |
     resumes from the progress saved there.
     """
     tag = "".join(ch if ch.isalnum() else "_" for ch in base_dir.strip("/"))
-    out = out_dir or work_dir(spark, f"stream_daily/{tag}/{uuid.uuid4().hex}")
+    out = out_dir or run_dir(spark, f"stream_daily/{tag}")
     source = table_path(base_dir, "order_lines")
     schema = spark.read.parquet(source).schema
     query = start_region_daily_stream(spark, base_dir, f"{out}/table", f"{out}/checkpoint", schema, os.path.basename(source))
