@@ -64,14 +64,16 @@ class MonthPartitionedTable:
         months they name are rewritten.
         """
         keys = list(keys)
+        current = self.read()
+        if current is None:
+            return self.overwrite(updates)
         gone = updates.select(*keys, self.month_col)
         if removals is not None:
             gone = gone.unionByName(removals.select(*keys, self.month_col))
         gone = self.stage(gone.distinct(), "keys")
+        if gone.isEmpty():
+            return current
         months = gone.select(self.month_col).distinct()
-        current = self.read()
-        if current is None:
-            return self.overwrite(updates)
         old = current.join(F.broadcast(months), [self.month_col], "left_semi")
         kept = old.join(gone.drop(self.month_col), keys, "left_anti")
         fresh = self.stage(kept.unionByName(updates.select(*current.columns)), "months")
