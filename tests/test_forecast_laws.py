@@ -112,3 +112,19 @@ def test_row_order_and_partitioning_do_not_matter(spark, forecast):
     b = again.sort_values(key).reset_index(drop=True)
     assert np.allclose(a.yhat, b.yhat, rtol=1e-12, atol=1e-9)
     assert np.allclose(a.yhat_upper, b.yhat_upper, rtol=1e-12, atol=1e-9)
+
+
+def test_both_trend_forms_agree(spark):
+    hist = _history(spark, {1: SERIES[1], 5: SERIES[5]})
+    models = fit_models(hist, ("series_id",), ModelConfig())
+    frame = future_frame(hist, 30)
+    key = ["series_id", "ds"]
+    before = spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+    try:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
+        fast = score(models, frame).toPandas().sort_values(key).reset_index(drop=True)
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", "65535")
+        short = score(models, frame).toPandas().sort_values(key).reset_index(drop=True)
+    finally:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", before)
+    assert np.allclose(fast.trend, short.trend, rtol=1e-12, atol=1e-9)

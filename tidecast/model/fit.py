@@ -1,10 +1,11 @@
-"""Fitting one model per series in parallel with ``applyInPandas``.
-
-The history is shuffled once on the series keys; each task fits its series
-with the NumPy solver and emits one model row. A rolled-up daily series is
-bounded by the calendar (about 366 rows a year), so one group always fits in
-memory no matter how many order lines fed it; the number of series is what
-grows, and it spreads across tasks.
+"""Fitting one model per series in parallel.
+
+The history is aggregated once per series (one shuffle of map-side collapsed
+partials); each task then streams its series rows through the NumPy solver
+with ``mapInPandas`` and emits one model row per series. A rolled-up daily
+series is bounded by the calendar (about 366 rows a year), so one series row
+always fits in memory no matter how many order lines fed it; the number of
+series is what grows, and it spreads across tasks.
 """
 
 from __future__ import annotations
@@ -134,8 +135,10 @@ def series_table(history: DataFrame, keys: Sequence[str] = ("series_id",), extra
 def fit_series_table(table: DataFrame, keys: Sequence[str] = ("series_id",), cfg: ModelConfig = ModelConfig(), mode_columns: tuple[str, str] | None = None) -> DataFrame:
     """Fit the model of every row of a :func:`series_table`; one model row per series.
 
-    The table is already partitioned by the series keys, so grouping it again
-    needs no shuffle: each Python task fits the series it holds.
+    The table holds exactly one row per series, so no grouping is needed:
+    ``mapInPandas`` streams Arrow batches of series rows (bounded by Spark's
+    per-batch record and byte limits) through the NumPy solver, without the
+    fixed per-group cost of a grouped Python operator.
     """
     keys = list(keys)
     group_keys = keys or [_ONE_KEY]
@@ -144,19 +147,21 @@ def fit_series_table(table: DataFrame, keys: Sequence[str] = ("series_id",), cfg
     schema = model_schema(table, group_keys)
     names = [f.name for f in schema.fields]
 
-    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        days = np.asarray(first["__obs_days"], dtype=np.int64)
-        y = np.asarray(first["__obs_y"], dtype=float)
-        yearly = str(first[extra[0]]) if extra else None
-        weekly = str(first[extra[1]]) if extra else None
-        row = fit_series(days, y, cfg, yearly, weekly)
-        for k in group_keys:
-            row[k] = first[k]
-        return pd.DataFrame([{name: row[name] for name in names}])
+    def fit_batches(batches):
+        for pdf in batches:
+            out = []
+            settings = [pdf[c].tolist() for c in extra]
+            for i, (days, y) in enumerate(zip(pdf["__obs_days"], pdf["__obs_y"])):
+                yearly = str(settings[0][i]) if extra else None
+                weekly = str(settings[1][i]) if extra else None
+                row = fit_series(np.asarray(days, dtype=np.int64), np.asarray(y, dtype=float), cfg, yearly, weekly)
+                for k in group_keys:
+                    row[k] = pdf[k].iat[i]
+                out.append(row)
+            yield pd.DataFrame(out, columns=names)
 
     inputs = table.select(*group_keys, "__obs_days", "__obs_y", *extra)
-    models = inputs.groupBy(*group_keys).applyInPandas(fit_group, schema)
+    models = inputs.mapInPandas(fit_batches, schema)
     return models.drop(_ONE_KEY) if not keys else models
 
 

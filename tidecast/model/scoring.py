@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.functions.seasonality import WEEK_PERIOD, YEAR_PERIOD, epoch_days, seasonal_effect
+from tidecast.functions.seasonality import WEEK_PERIOD, YEAR_PERIOD, checked_length, epoch_days, seasonal_effect
 from tidecast.model.config import ModelConfig, interval_z
 from tidecast.operators.joins import join_on_keys
 
@@ -34,18 +34,33 @@ def _running_sum(arr: Column) -> Column:
     )
 
 
-def trend_expr(t: Column) -> Column:
+def trend_expr(t: Column, unrolled: int = 0) -> Column:
     """m + k·t + Σ δ_j·max(t − s_j, 0), on the scaled values.
 
-    With changepoints sorted, the sum over the J changepoints before t is
-    t·Σδ − Σδ·s, read from per-model running totals (``__cum_d``, ``__cum_ds``),
-    so each row needs one count and two lookups however many changepoints there are.
+    Two exact forms. By default the changepoints before t are counted and the
+    sum is read as t·Σδ − Σδ·s from per-model running totals (``__cum_d``,
+    ``__cum_ds``): a short expression. With ``unrolled`` > 0 the sum is written
+    out for that many changepoints: about four times faster, but its generated
+    code needs ``spark.sql.codegen.hugeMethodLimit`` at the JVM's compile limit
+    (8000) to avoid running uncompiled.
     """
+    if unrolled:
+        bends = F.lit(0.0)
+        for j in range(unrolled):
+            hinge = F.get(F.col("deltas"), j) * F.greatest(t - F.get(F.col("changepoints"), j), F.lit(0.0))
+            bends = bends + F.coalesce(hinge, F.lit(0.0))
+        guard = checked_length(F.col("deltas"), unrolled, "a trend").cast("double")
+        return F.coalesce(guard, F.col("m") + F.col("k") * t + bends)
     passed = F.size(F.filter(F.col("changepoints"), lambda s: s < t))
     bends = F.when(passed > 0, t * F.get(F.col("__cum_d"), passed - 1) - F.get(F.col("__cum_ds"), passed - 1)).otherwise(F.lit(0.0))
     return F.col("m") + F.col("k") * t + bends
 
 
+def compiles_large_methods(spark) -> bool:
+    """Whether the session falls back from whole-stage code too large for the JIT (see ``RECOMMENDED_CONF``)."""
+    return int(spark.conf.get("spark.sql.codegen.hugeMethodLimit", "65535")) <= 8000
+
+
 def trend_variance(t: Column) -> Column:
     """σ² + (2/3)·S·λ²·max(t − 1, 0)³ with S changepoints and λ = mean |δ| (columns ``__S``, ``__lam``).
 
@@ -90,13 +105,13 @@ def score(
     """
     usable = with_model_constants(models.where(F.col("status").isin(*SCORABLE)))
     joined = join_on_keys(frame, usable, keys)
-    model_cols = ["y_scale", "k", "m", "sigma", "changepoints", "weekly_beta", "yearly_beta", "__S", "__lam", "__cum_d", "__cum_ds"]
+    model_cols = ["y_scale", "k", "m", "sigma", "changepoints", "deltas", "weekly_beta", "yearly_beta", "__S", "__lam", "__cum_d", "__cum_ds"]
     timed = joined.select(*keys, *carry, "ds", "is_future", *model_cols, model_time(F.col("ds")).alias("__t"), epoch_days("ds").alias("__d"))
     t, d, scale = F.col("__t"), F.col("__d"), F.col("y_scale")
     z = F.lit(interval_z(width))
     parts = timed.select(
         *keys, *carry, "ds", "is_future",
-        (scale * trend_expr(t)).alias("trend"),
+        (scale * trend_expr(t, cfg.n_changepoints if compiles_large_methods(models.sparkSession) else 0)).alias("trend"),
         (scale * seasonal_effect(d, F.col("weekly_beta"), WEEK_PERIOD, cfg.weekly_order)).alias("weekly"),
         (scale * seasonal_effect(d, F.col("yearly_beta"), YEAR_PERIOD, cfg.yearly_order)).alias("yearly"),
         (z * scale * F.sqrt(trend_variance(t))).alias("__half"),
