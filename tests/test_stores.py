@@ -148,3 +148,57 @@ def test_batch_rewrites_only_touched_months(spark, scratch):
     assert files_after["order_month=2024-02"] == files_before["order_month=2024-02"]
     assert files_after["order_month=2024-01"] != files_before["order_month=2024-01"]
     assert sorted(r.line_id for r in out.collect()) == [1, 2, 3]
+
+
+LINES = "line_id long, order_id string, order_date string, ship_date string, customer_id long, channel string, region string, category string, sub_category string, product_id long, product_name string, quantity int, sales double, source_file string, loaded_at timestamp_ntz"
+
+
+def _line(line_id, order_date, sales, loaded_at, region="West"):
+    """A made-up order line."""
+    return (line_id, "o", order_date, None, 1, "online", region, "Toys", "s", 7, "p", 1, sales, "f", loaded_at)
+
+
+def test_a_line_that_leaves_its_month_leaves_nothing_behind(spark, scratch):
+    before, after = dt.datetime(2024, 3, 1), dt.datetime(2024, 8, 1)
+    old = spark.createDataFrame([_line(1, "05/01/2024", 10.0, before), _line(2, "06/02/2024", 20.0, before)], LINES)
+    moved = spark.createDataFrame([_line(1, "05/03/2024", 11.0, after)], LINES)
+    unusable = spark.createDataFrame([_line(3, "n/a", 1.0, after)], LINES)
+    store = os.path.join(scratch, "moved")
+    incremental.order_lines_upsert(old, store)
+    out = incremental.order_lines_upsert(moved.union(unusable), store).collect()
+    assert sorted((r.line_id, str(r.order_date)) for r in out) == [(1, "2024-03-05"), (2, "2024-02-06")]
+    assert [r.line_id for r in spark.read.parquet(os.path.join(store, "quarantine")).collect()] == [3]
+    daily = os.path.join(scratch, "moved_daily")
+    incremental.incremental_daily_sales(old, daily)
+    days = incremental.incremental_daily_sales(moved, daily).collect()
+    assert sorted((str(r.ds), r.y) for r in days) == [("2024-02-06", 20.0), ("2024-03-05", 11.0)]
+
+
+def test_an_unfinished_swap_is_completed(spark, scratch):
+    table = MonthPartitionedTable(spark, os.path.join(scratch, "swap"), "m")
+    table.overwrite(spark.createDataFrame([(1, "a", "2024-01"), (2, "b", "2024-02")], "k int, v string, m string"))
+    table.merge(spark.createDataFrame([(1, "c", "2024-01")], "k int, v string, m string"), ["k"])
+    # As a stopped run leaves it: the month's folder is gone and the swap is still marked as open.
+    os.rename(os.path.join(table.path, "m=2024-01"), os.path.join(scratch, "gone"))
+    table._enter("swapping")
+    assert sorted((r.k, r.v) for r in table.read().collect()) == [(1, "c"), (2, "b")]
+    table._enter("building")
+    assert table.read() is None
+
+
+def test_exporting_one_run_keeps_the_others(spark, scratch):
+    rows = [(1, dt.date(2024, 1, 1), 1.0, 0.0, 2.0), (2, dt.date(2024, 1, 1), 3.0, 2.0, 4.0)]
+    report = spark.createDataFrame(rows, "run_id long, date date, predicted_sales double, lower_estimate double, upper_estimate double")
+    export_reports(report.where("run_id = 1"), scratch)
+    export_reports(report.where("run_id = 2"), scratch)
+    assert sorted(r.run_id for r in read_reports(spark, scratch).collect()) == [1, 2]
+
+
+def test_stream_over_a_folder_of_files_loses_no_line(spark, small_dir, scratch):
+    from tidecast.streaming.daily_sales_stream import streaming_daily_sales_job
+
+    lines = read_table(spark, small_dir, "order_lines")
+    lines.repartition(5).write.parquet(os.path.join(scratch, "order_lines.parquet"))
+    got = streaming_daily_sales_job(spark, scratch)
+    full = incremental.region_daily(incremental.clean_and_quarantine(lines)[0]).select("region", "ds", "y", "n_lines")
+    assert compare(got.columns, got.collect(), full.columns, full.collect()) is None

@@ -146,5 +146,5 @@ def report_for_display(report: DataFrame) -> DataFrame:
     return named.select(
         *keys,
         F.date_format("Date", "yyyy-MM-dd").alias("Date"),
-        *[F.format_string("%.2f", F.col(f"`{c}`")).alias(c) for c in REPORT_HEADER[1:]],
+        *[F.when(F.col(f"`{c}`").isNotNull(), F.format_string("%.2f", F.col(f"`{c}`"))).alias(c) for c in REPORT_HEADER[1:]],
     )

@@ -58,60 +58,72 @@ def _with_line_month(clean: DataFrame) -> DataFrame:
     return clean.select(*CLEAN_COLUMNS).withColumn(LINE_MONTH, month_of("order_date"))
 
 
-def apply_line_batch(table: MonthPartitionedTable, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Upsert one batch of raw lines into the clean line table by line id.
-
-    Only the order months holding the batch's lines, or the rows they replace,
-    are rewritten. Returns the new table, the batch's clean lines and the stored
-    rows they replaced (materialised before the table changes).
-    """
-    batch_clean = _with_line_month(clean_and_quarantine(batch)[0])
+def replaced_rows(table: MonthPartitionedTable, batch: DataFrame) -> DataFrame:
+    """The stored rows whose ``line_id`` a batch of clean lines brings again, materialised before the table changes."""
     current = table.read()
-    ids = batch_clean.select("line_id")
-    replaced = current.join(ids, ["line_id"], "left_semi") if current is not None else batch_clean.limit(0)
-    replaced = table.stage(replaced.select("line_id", "region", "order_date", LINE_MONTH), "replaced")
-    merged = table.merge(batch_clean, ["line_id"], replaced)
-    return merged, batch_clean, replaced
+    replaced = batch.limit(0) if current is None else current.join(batch.select("line_id"), ["line_id"], "left_semi")
+    return table.stage(replaced.select("line_id", "region", "order_date", LINE_MONTH), "replaced")
 
 
 def order_lines_upsert(lines: DataFrame, store_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Build the clean table from lines loaded before ``cutoff`` (first run only), then upsert the rest."""
+    """Build the clean table from lines loaded before ``cutoff`` (first run only), then upsert the rest.
+
+    Only the order months that hold the batch's lines, or the rows they replace, are
+    rewritten. Lines without a usable order date go to ``quarantine`` beside the table, one
+    folder for each batch.
+    """
     table = line_store(lines.sparkSession, store_dir)
+    quarantine = f"{store_dir}/quarantine/cutoff={cutoff:%Y%m%dT%H%M%S}"
     if table.read() is None:
-        table.overwrite(_with_line_month(clean_and_quarantine(loaded_before(lines, cutoff))[0]))
-    merged, _, _ = apply_line_batch(table, loaded_since(lines, cutoff))
-    return merged.select(*CLEAN_COLUMNS)
+        clean, unusable = clean_and_quarantine(loaded_before(lines, cutoff))
+        table.overwrite(_with_line_month(clean))
+        unusable.write.mode("overwrite").parquet(f"{quarantine}/part=before")
+    clean, unusable = clean_and_quarantine(loaded_since(lines, cutoff))
+    unusable.write.mode("overwrite").parquet(f"{quarantine}/part=since")
+    batch = _with_line_month(clean)
+    return table.merge(batch, ["line_id"], replaced_rows(table, batch)).select(*CLEAN_COLUMNS)
 
 
-def incremental_daily_sales(lines: DataFrame, store_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Keep a daily region sales table current, restating only the days the new batch touches.
+def daily_lines(clean: DataFrame) -> DataFrame:
+    """The columns of clean lines that daily sales need, with their month."""
+    return clean.select("line_id", "region", "order_date", "sales").withColumn(LINE_MONTH, month_of("order_date"))
 
-    The touched days are those of the batch's lines and of the rows they
-    replace; their totals are recomputed from the clean lines of those days
-    (reading only their months) and merged into the daily table by
-    ``(region, ds)``, rewriting only the touched months.
+
+def restate_days(lines_table: MonthPartitionedTable, daily: MonthPartitionedTable, batch: DataFrame) -> DataFrame:
+    """Upsert a batch of ``daily_lines`` and recompute the daily rows it touches.
+
+    The touched days are those of the batch's lines and of the rows they replace; their totals
+    are recomputed from the stored lines of those days. The days are written down before
+    the lines change, and days that an earlier run wrote down but did not finish are
+    restated as well.
     """
-    spark = lines.sparkSession
-    lines_table, daily = line_store(spark, store_dir), daily_store(spark, store_dir)
-    if lines_table.read() is None or daily.read() is None:
-        base = lines_table.overwrite(_with_line_month(clean_and_quarantine(loaded_before(lines, cutoff))[0]))
-        daily.overwrite(region_daily(base).withColumn(DAY_MONTH, month_of("ds")))
-    merged, batch_clean, replaced = apply_line_batch(lines_table, loaded_since(lines, cutoff))
-    touched = (
-        batch_clean.select("region", "order_date").unionByName(replaced.select("region", "order_date"))
-        .where(F.col("region").isNotNull())
-        .distinct()
-        .withColumn(LINE_MONTH, month_of("order_date"))
-    )
-    touched = daily.stage(touched, "touched")
+    replaced = replaced_rows(lines_table, batch)
+    touched = batch.select("region", "order_date").unionByName(replaced.select("region", "order_date")).where(F.col("region").isNotNull())
+    unfinished = daily.staged("touched")
+    if unfinished is not None:
+        touched = daily.stage(touched.unionByName(unfinished.select("region", "order_date")).distinct(), "all_touched")
+    touched = daily.stage(touched.distinct().withColumn(LINE_MONTH, month_of("order_date")), "touched")
+    merged = lines_table.merge(batch, ["line_id"], replaced)
     months = touched.select(LINE_MONTH).distinct()
     lines_of_days = merged.join(F.broadcast(months), [LINE_MONTH], "left_semi").join(touched, ["region", "order_date", LINE_MONTH], "left_semi")
     restated = region_daily(lines_of_days).withColumn(DAY_MONTH, month_of("ds"))
     removals = touched.select("region", F.col("order_date").alias("ds"), F.col(LINE_MONTH).alias(DAY_MONTH))
     out = daily.merge(restated, ["region", "ds"], removals)
+    daily.stage(touched.limit(0), "touched_none")
+    daily.stage(daily.staged("touched_none"), "touched")
     return out.select("region", "ds", "y", "n_lines")
 
 
+def incremental_daily_sales(lines: DataFrame, store_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Keep a daily region sales table current, restating only the days the new batch touches."""
+    spark = lines.sparkSession
+    lines_table, daily = line_store(spark, store_dir), daily_store(spark, store_dir)
+    if lines_table.read() is None or daily.read() is None:
+        base = lines_table.overwrite(daily_lines(clean_and_quarantine(loaded_before(lines, cutoff))[0]))
+        daily.overwrite(region_daily(base).withColumn(DAY_MONTH, month_of("ds")))
+    return restate_days(lines_table, daily, daily_lines(clean_and_quarantine(loaded_since(lines, cutoff))[0]))
+
+
 def _store_dir(spark: SparkSession, name: str, base_dir: str) -> str:
     """A new store folder for one run; pass an existing folder to keep applying batches to it."""
     tag = "".join(ch if ch.isalnum() else "_" for ch in base_dir.strip("/"))

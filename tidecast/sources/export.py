@@ -26,7 +26,7 @@ def export_reports(report: DataFrame, out_dir: str, keys: Sequence[str] = ("run_
     (a report is bounded by its horizon), sorted by date within the file, and
     written with Spark's CSV writer: header ``Date,Predicted Sales,Lower
     Estimate,Upper Estimate``, ISO dates, full-precision numbers, UTF-8.
-    ``overwrite`` replaces the files of a previous run. Returns the folder written.
+    Exporting a forecast again replaces its own file only. Returns the folder written.
     """
     path = f"{out_dir}/{REPORTS_FOLDER}"
     out = report.select(
@@ -40,6 +40,7 @@ def export_reports(report: DataFrame, out_dir: str, keys: Sequence[str] = ("run_
         out.repartition(*keys)
         .sortWithinPartitions(*keys, "Date")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")

@@ -3,12 +3,13 @@
 A merge stages the complete new content of every touched month, then swaps
 those month folders in with a dynamic partition overwrite; untouched months are
 never read or written. Old rows of touched months are read through a broadcast
-semi-join on the month column, so Spark prunes the other partitions. Rerunning
-a merge after a stop recomputes from the table as it stands and ends in the
-same content, because merges replace rows by key instead of adding to them.
+semi-join on the month column, so Spark prunes the other partitions. The new
+content of a merge is kept until its months are in place, and a run that finds
+an unfinished swap completes it first, so a stop loses nothing. Reapplying a batch
+changes nothing, because merges replace rows by key instead of adding to them.
 
-A month whose rows all move to other months keeps its old folder (a dynamic
-overwrite only replaces months that still have rows).
+Every rewritten month also holds one marked row without data, so a month whose rows
+all moved elsewhere is replaced too. Reading leaves those rows out.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Marks the row without data that every rewritten month holds.
+MARK = "without_data"
+
+
 def month_of(col: str):
     """``yyyy-MM`` of a date column, the partition value."""
     return F.date_format(F.col(col), "yyyy-MM")
@@ -38,9 +43,19 @@ class MonthPartitionedTable:
         self.month_col = month_col
 
     def read(self) -> DataFrame | None:
-        """The table, or None when it has not been written yet."""
+        """The table, or None when it has not been written yet, or never completely."""
+        state = self._load(f"{self.root}/staging/state")
+        step = state.first()[0] if state is not None and not state.isEmpty() else "done"
+        if step == "building":
+            return None
+        if step == "swapping":
+            self._swap()
+        table = self._load(self.path)
+        return None if table is None else table.where(~F.col(MARK)).drop(MARK)
+
+    def _load(self, path: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.path)
+            return self.spark.read.parquet(path)
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err) or "does not exist" in str(err):
                 return None
@@ -48,8 +63,19 @@ class MonthPartitionedTable:
 
     def overwrite(self, df: DataFrame) -> DataFrame:
         """Write the whole table."""
-        df.write.mode("overwrite").partitionBy(self.month_col).parquet(self.path)
-        return self.spark.read.parquet(self.path)
+        self._enter("building")
+        df.withColumn(MARK, F.lit(False)).write.mode("overwrite").partitionBy(self.month_col).parquet(self.path)
+        self._enter("done")
+        return self.read()
+
+    def _enter(self, step: str) -> None:
+        self.stage(self.spark.range(1).select(F.lit(step).alias("step")), "state")
+
+    def _swap(self) -> None:
+        """Put the staged months in place. Repeating it gives the same table."""
+        staged = self.spark.read.parquet(f"{self.root}/staging/months")
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.month_col).parquet(self.path)
+        self._enter("done")
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Materialise ``df`` in the staging folder (beside the table, so a full overwrite cannot remove it)."""
@@ -57,6 +83,10 @@ class MonthPartitionedTable:
         df.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)
 
+    def staged(self, name: str) -> DataFrame | None:
+        """What was last staged under ``name``, or None."""
+        return self._load(f"{self.root}/staging/{name}")
+
     def merge(self, updates: DataFrame, keys: Sequence[str], removals: DataFrame | None = None) -> DataFrame:
         """Replace rows by ``keys``: drop ``removals`` and rows keyed like ``updates``, then add ``updates``.
 
@@ -76,6 +106,8 @@ class MonthPartitionedTable:
         months = gone.select(self.month_col).distinct()
         old = current.join(F.broadcast(months), [self.month_col], "left_semi")
         kept = old.join(gone.drop(self.month_col), keys, "left_anti")
-        fresh = self.stage(kept.unionByName(updates.select(*current.columns)), "months")
-        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.month_col).parquet(self.path)
-        return self.spark.read.parquet(self.path)
+        fresh = kept.unionByName(updates.select(*current.columns)).withColumn(MARK, F.lit(False))
+        self.stage(fresh.unionByName(months.withColumn(MARK, F.lit(True)), allowMissingColumns=True), "months")
+        self._enter("swapping")
+        self._swap()
+        return self.read()

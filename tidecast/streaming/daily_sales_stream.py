@@ -1,13 +1,8 @@
 """Daily sales per region kept current from a stream of order lines.
 
-Redelivered copies of a line carry the same ``line_id`` and load time, so they
-are removed with ``dropDuplicatesWithinWatermark`` on a watermark over the
-load time: dedup state expires once the stream has moved past it, yet a line
-whose order date is a year old is never dropped, because lateness is measured on
-arrival, not on the order date. Each micro-batch emits the changed
-``(region, ds)`` aggregates (update mode) and a ``foreachBatch`` sink replaces
-those keys in a month-partitioned table. Replaying a batch after a restart rewrites the
-same keys with the same values, so nothing is lost or counted twice.
+Every micro-batch is upserted by ``line_id`` into a table of lines, and the days it touches
+are recomputed from there. So a redelivered line replaces itself, a line counts however
+late it comes, and replaying a batch after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -15,49 +10,28 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidecast.functions.cleaning import normalize_label, parse_day_first, sum_or_zero
 from tidecast.functions.sql_text import CLEAN_LINES_SQL
+from tidecast.operators.cleaning import clean_and_quarantine
+from tidecast.plans.incremental import DAY_MONTH, LINE_MONTH, daily_lines, restate_days
 from tidecast.session import run_dir
+from tidecast.sources.partitioned import MonthPartitionedTable
 from tidecast.sources.tables import table_path
-from tidecast.sources.partitioned import MonthPartitionedTable, month_of
 
-KEYS = ["region", "ds"]
-MONTH = "ds_month"
 
-
-def region_daily_updates(stream: DataFrame, dedup_delay: str = "1 day") -> DataFrame:
-    """Streaming aggregate ``(region, ds, y, n_lines)`` over deduplicated, dated, labelled lines."""
-    lines = stream.select(
-        F.col("line_id").cast("bigint").alias("line_id"),
-        F.col("loaded_at").cast("timestamp").alias("loaded_at"),
-        parse_day_first("order_date").alias("ds"),
-        normalize_label("region").alias("region"),
-        F.nanvl(F.col("sales").cast("double"), F.lit(None).cast("double")).alias("sales"),
-    )
-    unique = lines.withWatermark("loaded_at", dedup_delay).dropDuplicatesWithinWatermark(["line_id"])
-    usable = unique.where(F.col("ds").isNotNull() & F.col("region").isNotNull())
-    return usable.groupBy(*KEYS).agg(sum_or_zero("sales").alias("y"), F.count(F.lit(1)).alias("n_lines"))
-
-
-def merge_into(table: MonthPartitionedTable):
-    """A ``foreachBatch`` function replacing the batch's ``(region, ds)`` rows in ``table``.
-
-    The micro-batch is materialised once in the table's staging folder, then
-    merged; only the months it touches are rewritten.
-    """
+def merge_into(lines: MonthPartitionedTable, daily: MonthPartitionedTable):
+    """A ``foreachBatch`` function that upserts the batch's lines and restates their days."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = table.stage(batch.select(*KEYS, "y", "n_lines").withColumn(MONTH, month_of("ds")), "batch")
-        table.merge(rows, KEYS)
+        clean = lines.stage(daily_lines(clean_and_quarantine(batch)[0]), "batch")
+        restate_days(lines, daily, clean)
 
     return apply
 
 
 def start_region_daily_stream(
-    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, schema, file_glob: str = "*.parquet", max_files_per_trigger: int = 1
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, schema, file_glob: str = "*.parquet", max_files_per_trigger: int = 1000
 ) -> StreamingQuery:
     """Start the stream over the Parquet files in ``source_dir`` matching ``file_glob``.
 
@@ -70,10 +44,9 @@ def start_region_daily_stream(
         .option("pathGlobFilter", file_glob)
         .parquet(source_dir)
     )
+    lines, daily = MonthPartitionedTable(spark, f"{table_dir}/lines", LINE_MONTH), MonthPartitionedTable(spark, table_dir, DAY_MONTH)
     return (
-        region_daily_updates(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(merge_into(MonthPartitionedTable(spark, table_dir, MONTH)))
+        stream.writeStream.foreachBatch(merge_into(lines, daily))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -83,16 +56,18 @@ def start_region_daily_stream(
 def streaming_daily_sales_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the stream over the order-line table until all of it has arrived; return the daily table.
 
-    Without ``out_dir`` the run starts from scratch in a new folder; with one it
-    resumes from the progress saved there.
+    The table may be one Parquet file or a folder of part files. Without ``out_dir`` the run
+    starts from scratch in a new folder; with one it resumes from the progress saved there.
     """
     tag = "".join(ch if ch.isalnum() else "_" for ch in base_dir.strip("/"))
     out = out_dir or run_dir(spark, f"stream_daily/{tag}")
     source = table_path(base_dir, "order_lines")
-    schema = spark.read.parquet(source).schema
-    query = start_region_daily_stream(spark, base_dir, f"{out}/table", f"{out}/checkpoint", schema, os.path.basename(source))
-    query.awaitTermination()
-    return MonthPartitionedTable(spark, f"{out}/table", MONTH).read().select("region", "ds", "y", "n_lines")
+    table = spark.read.parquet(source)
+    name = os.path.basename(source)
+    one_file = not table.where(f"_metadata.file_name = '{name}'").isEmpty()
+    where, pattern = (base_dir, name) if one_file else (source, "*.parquet")
+    start_region_daily_stream(spark, where, f"{out}/table", f"{out}/checkpoint", table.schema, pattern).awaitTermination()
+    return MonthPartitionedTable(spark, f"{out}/table", DAY_MONTH).read().select("region", "ds", "y", "n_lines")
 
 
 # SQL (DuckDB, tables as views): once every line has arrived the stream equals the batch rollup.
