@@ -30,10 +30,12 @@ def final_messages(events: DataFrame) -> DataFrame:
     delivered twice counts once; null texts are empty; the role is the last one given.
     Events are spread by message, so only final messages of a long conversation ever meet.
     """
-    restart = F.max(F.when(F.col("kind").isin("edit", "regenerate"), F.col("seq"))).over(Window.partitionBy("conv_id", "message"))
-    kept = events.withColumn("restart", restart).where(F.col("restart").isNull() | (F.col("seq") >= F.col("restart")))
+    message = Window.partitionBy("conv_id", "message")
+    restart = F.max(F.when(F.col("kind").isin("edit", "regenerate"), F.col("seq"))).over(message)
+    role = F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).over(message)
+    kept = events.select("conv_id", "message", "seq", "text", role.alias("role"), restart.alias("restart")).where(F.col("restart").isNull() | (F.col("seq") >= F.col("restart")))
     parts = F.array_sort(F.collect_set(F.struct("seq", F.coalesce("text", F.lit("")).alias("text"))))
-    return kept.groupBy("conv_id", "message").agg(F.coalesce(F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))), F.lit("")).alias("role"), F.concat_ws("", parts["text"]).alias("text"))
+    return kept.groupBy("conv_id", "message").agg(F.coalesce(F.max("role"), F.lit("")).alias("role"), F.concat_ws("", parts["text"]).alias("text"))
 
 
 def formatted_chats(messages: DataFrame, learned: str = "assistant") -> DataFrame:
