@@ -127,6 +127,16 @@ class PieceSampler:
                 mass[small[:, None] + back + 1] *= 1e150
         return table
 
+    def shared_chances(self, text: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``chances`` computed once for equal segments, and how far each segment lies from its rows."""
+        sizes = ends - starts
+        powers = np.concatenate([[np.uint64(1)], np.cumprod(np.full(sizes.max(), BASE))])
+        _, first, which = np.unique(hashes[ends] - hashes[starts] * powers[sizes], return_index=True, return_inverse=True)
+        closes = np.cumsum(sizes[first])
+        opens = closes - sizes[first]
+        different = text[np.repeat(starts[first] - opens, sizes[first]) + np.arange(closes[-1])]
+        return self.chances(different, self.prefix_hashes(different), closes), opens[which] - starts
+
     def sample(self, texts: Sequence[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and where each text's ids end.
 
@@ -142,16 +152,15 @@ class PieceSampler:
         space, line = text == 32, text == 10
         cut = (space[1:] & ~space[:-1]) | line[1:] | line[:-1]
         ends = np.union1d(np.flatnonzero(cut) + 1, text_ends[text_ends > 0])
-        hashes = self.prefix_hashes(text)
-        table = self.chances(text, hashes, ends)
+        hashes, stop = self.prefix_hashes(text), np.concatenate([[0], ends[:-1]])
+        table, shift = self.shared_chances(text, hashes, stop, ends)
         row = np.searchsorted(text_ends, ends - 1, side="right")
         text_start, seed = np.concatenate([[0], text_ends])[row], seeds[row]
-        stop = np.concatenate([[0], ends[:-1]])
         at, live, drawn, steps = ends.copy(), np.arange(len(ends)), [], np.zeros(len(ends), np.int64)
         while len(live):
             end = at[live]
             u = (mixed(seed[live] + (end - text_start[live]).astype(np.uint64) * BASE) >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
-            size = np.argmax(table[end] > u[:, None], axis=1) + 1
+            size = np.argmax(table[end + shift[live]] > u[:, None], axis=1) + 1
             found = self.ids[self.find(hashes[end] - hashes[end - size] * self.powers[size])]
             drawn.append((live, np.where(found < 0, ~text[end - 1].astype(np.int64), found)))
             at[live] = end - size
@@ -202,18 +211,23 @@ def runs(sizes: list[int], most: int) -> Iterator[slice]:
 
 
 def sampled_pieces(text: Column, key: Column, model: bytes, seed: int = 0, sharpness: float = 1.0) -> Column:
-    """A sampled segmentation of each text as piece ids; the same for equal text, key and seed."""
+    """A sampled segmentation of each text as (pieces, lossless); the same for equal text, key and seed.
+
+    ``lossless`` says that decoding the piece ids gave the text back.
+    """
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series, seeds: pd.Series) -> pd.Series:
-        own, out = sampler(model, sharpness), []
-        texts, seeds = texts.fillna("").tolist(), mixed(seeds.to_numpy(np.int64).view(np.uint64))
-        for run in runs([len(t) for t in texts], BATCH_CHARS):
-            ids, ends = own.sample(texts[run], seeds[run])
-            out += np.split(ids, ends[:-1])
-        return pd.Series(out, dtype=object)
+    @F.pandas_udf("struct<pieces:array<int>,lossless:boolean>")
+    def encode(texts: pd.Series, seeds: pd.Series) -> pd.DataFrame:
+        own, pieces, lossless = sampler(model, sharpness), [], []
+        rows, mixed_seeds = texts.tolist(), mixed(seeds.to_numpy(np.int64).view(np.uint64))
+        for run in runs([len(t) for t in rows], BATCH_CHARS):
+            ids, ends = own.sample(rows[run], mixed_seeds[run])
+            split = np.split(ids, ends[:-1])
+            lossless += [own.decode(p.tolist()) == t for p, t in zip(split, rows[run])]
+            pieces += split
+        return pd.DataFrame({"pieces": pd.Series(pieces, dtype=object), "lossless": pd.Series(lossless, dtype=bool)})
 
-    return encode(text, F.xxhash64(F.lit(seed), key.cast("string")))
+    return encode(F.coalesce(text, F.lit("")), F.xxhash64(F.lit(seed), key.cast("string")))
 
 
 def decoded(pieces: Column, model: bytes) -> Column:
@@ -230,11 +244,9 @@ def decoded(pieces: Column, model: bytes) -> Column:
 def encode_documents(docs: DataFrame, model: bytes, seed: int = 0, sharpness: float = 1.0) -> DataFrame:
     """Encode every document with one sampled segmentation: (doc_id, pieces, n_pieces, lossless).
 
-    ``lossless`` says that decoding gave the text back. Null texts count as empty and have no
-    pieces. Rows with the same id and text get the same pieces; a null id is a key like any
-    other. An empty table gives an empty result.
+    Null texts count as empty and have no pieces. Rows with the same id and text get the same
+    pieces; a null id is a key like any other. An empty table gives an empty result.
     """
     make_importable(docs.sparkSession)
-    text = F.coalesce("text", F.lit(""))
-    encoded = docs.select("doc_id", text.alias("text"), sampled_pieces(text, F.col("doc_id"), model, seed, sharpness).alias("pieces"))
-    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), (decoded(F.col("pieces"), model) == F.col("text")).alias("lossless"))
+    encoded = docs.select("doc_id", sampled_pieces(F.col("text"), F.col("doc_id"), model, seed, sharpness).alias("encoded"))
+    return encoded.select("doc_id", "encoded.pieces", F.size("encoded.pieces").alias("n_pieces"), "encoded.lossless")
