@@ -104,9 +104,10 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = LEARNED_ROWS, rank: in
         return pd.DataFrame({"at": [a.astype(np.int32) for a, _ in made], "x": [x.astype(np.float32) for _, x in made]})
 
     held = sample.select(sparse("text", "n_chars").alias("f"), "label").select("f.at", "f.x", "label").toPandas()
+    at, x, y = [np.asarray(a, np.int64) for a in held["at"]], [np.asarray(x, float) for x in held["x"]], held["label"].to_numpy(float)
     # A fixed order, whatever order the tasks ended in.
-    held = held.iloc[np.argsort([zlib.crc32(a.tobytes()) for a in held["at"]], kind="stable")] if len(held) else held
-    return fitted([np.asarray(a) for a in held["at"]], [np.asarray(x, float) for x in held["x"]], held["label"].to_numpy(float), rank, epochs)
+    order = sorted(range(len(y)), key=lambda i: (zlib.crc32(at[i].tobytes()), zlib.crc32(x[i].tobytes()), y[i]))
+    return fitted([at[i] for i in order], [x[i] for i in order], y[order], rank, epochs)
 
 
 def fitted(at: list[np.ndarray], x: list[np.ndarray], labels: np.ndarray, rank: int, epochs: int, rate: float = 0.02, decay: float = 1e-5, batch: int = 64) -> FactorisationMachine:
