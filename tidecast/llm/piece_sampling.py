@@ -112,7 +112,7 @@ class PieceSampler:
         mass = np.ones(n_chars + 1 + width)  # from ``width`` on; a segment's start always counts as 1
         closes = np.zeros(n_chars + 1, bool)
         closes[ends] = True
-        order = np.argsort(into, kind="stable") + 1
+        order = np.argsort(into.astype(np.uint16) if into.max() < 1 << 16 else into, kind="stable") + 1  # short numbers sort faster
         back = width - np.arange(1, width + 1)
         begin = 0
         for distance, count in enumerate(np.bincount(into)[1:].tolist(), 1):
