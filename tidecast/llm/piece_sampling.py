@@ -7,15 +7,18 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidecast.session import make_importable
 
 SPACE = "▁"
 # Characters of text sampled together.
-BATCH_CHARS = 120_000
+BATCH_CHARS = 500_000
 # The weight of spelling a character as bytes; any piece is likelier.
 BYTES_WEIGHT = 1e-6
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -210,24 +213,21 @@ def runs(sizes: list[int], most: int) -> Iterator[slice]:
     yield slice(begin, len(sizes))
 
 
-def sampled_pieces(text: Column, key: Column, model: bytes, seed: int = 0, sharpness: float = 1.0) -> Column:
-    """A sampled segmentation of each text as (pieces, lossless); the same for equal text, key and seed.
-
-    ``lossless`` says that decoding the piece ids gave the text back.
-    """
-
-    @F.pandas_udf("struct<pieces:array<int>,lossless:boolean>")
-    def encode(texts: pd.Series, seeds: pd.Series) -> pd.DataFrame:
-        own, pieces, lossless = sampler(model, sharpness), [], []
-        rows, mixed_seeds = texts.tolist(), mixed(seeds.to_numpy(np.int64).view(np.uint64))
-        for run in runs([len(t) for t in rows], BATCH_CHARS):
-            ids, ends = own.sample(rows[run], mixed_seeds[run])
-            split = np.split(ids, ends[:-1])
-            lossless += [own.decode(p.tolist()) == t for p, t in zip(split, rows[run])]
-            pieces += split
-        return pd.DataFrame({"pieces": pd.Series(pieces, dtype=object), "lossless": pd.Series(lossless, dtype=bool)})
-
-    return encode(F.coalesce(text, F.lit("")), F.xxhash64(F.lit(seed), key.cast("string")))
+def encoded_batches(batches: Iterator[pa.RecordBatch], model: bytes, sharpness: float) -> Iterator[pa.RecordBatch]:
+    """Encode batches of (doc_id, seed, text), and pass each run of texts on before the next is read."""
+    own = sampler(model, sharpness)
+    for batch in batches:
+        sizes, seeds = pc.utf8_length(batch["text"]).to_pylist(), mixed(batch["seed"].to_numpy().view(np.uint64))
+        for run in runs(sizes, BATCH_CHARS) if sizes else ():
+            part = batch.slice(run.start, run.stop - run.start)
+            texts = part["text"].to_pylist()
+            ids, ends = own.sample(texts, seeds[run])
+            starts = np.concatenate([[0], ends]).astype(np.int32)
+            lossless = [own.decode(ids[a:b].tolist()) == text for a, b, text in zip(starts, ends, texts)]
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], pa.ListArray.from_arrays(starts, pa.array(ids)), pa.array(np.diff(starts)), pa.array(lossless, pa.bool_())],
+                names=["doc_id", "pieces", "n_pieces", "lossless"],
+            )
 
 
 def decoded(pieces: Column, model: bytes) -> Column:
@@ -246,7 +246,9 @@ def encode_documents(docs: DataFrame, model: bytes, seed: int = 0, sharpness: fl
 
     Null texts count as empty and have no pieces. Rows with the same id and text get the same
     pieces; a null id is a key like any other. An empty table gives an empty result.
+    ``lossless`` says that decoding the pieces gave the text back.
     """
     make_importable(docs.sparkSession)
-    encoded = docs.select("doc_id", sampled_pieces(F.col("text"), F.col("doc_id"), model, seed, sharpness).alias("encoded"))
-    return encoded.select("doc_id", "encoded.pieces", F.size("encoded.pieces").alias("n_pieces"), "encoded.lossless")
+    rows = docs.select("doc_id", F.xxhash64(F.lit(seed), F.col("doc_id").cast("string")).alias("seed"), F.coalesce("text", F.lit("")).alias("text"))
+    schema = T.StructType([rows.schema["doc_id"], *T.StructType.fromDDL("pieces array<int>, n_pieces int, lossless boolean")])
+    return rows.mapInArrow(lambda batches: encoded_batches(batches, model, sharpness), schema)
