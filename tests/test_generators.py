@@ -1,4 +1,4 @@
-"""Generated demo series and simulated bands, checked by their statistical promises."""
+"""Generated demo series, checked by their statistical promises."""
 
 import datetime as dt
 import math
@@ -6,11 +6,6 @@ import math
 import numpy as np
 import pandas as pd
 
-from tidecast.model.config import ModelConfig
-from tidecast.model.features import future_frame
-from tidecast.model.fit import fit_models
-from tidecast.model.scoring import predict_intervals
-from tidecast.model.simulate import simulated_intervals
 from tidecast.sources.synthetic import synthetic_sales
 
 
@@ -31,21 +26,3 @@ def test_synthetic_sales_shape_and_noise(spark):
     resid = (pdf.y - clean)[clean >= 75]
     assert abs(resid.mean()) < 1 and abs(resid.std() - 15) < 1
     assert len(synthetic_sales(spans, seed=8).toPandas().merge(pdf, on=["series_id", "ds"]).query("y_x == y_y")) < 10
-
-
-def test_simulated_band_matches_the_normal_band_on_history(spark):
-    rng = np.random.default_rng(2)
-    rows = [(1, dt.date(2022, 1, 1) + dt.timedelta(days=i), 100 + 0.1 * i + rng.normal(0, 5)) for i in range(500)]
-    hist = spark.createDataFrame(rows, "series_id long, ds date, y double")
-    models = fit_models(hist, ("series_id",), ModelConfig(yearly="off"))
-    frame = future_frame(hist, 30)
-    sim = simulated_intervals(models, frame, n_paths=1000).toPandas().sort_values("ds")
-    normal = predict_intervals(models, frame).toPandas().sort_values("ds")
-    m = models.first()
-    scale = m["y_scale"] * m["sigma"]
-    past = ~sim.is_future.to_numpy()
-    assert np.allclose(sim.yhat, normal.yhat)
-    assert np.all(np.abs(sim.yhat_lower.to_numpy()[past] - normal.yhat_lower.to_numpy()[past]) < 0.3 * scale)
-    assert (sim.yhat_lower <= sim.yhat).all() and (sim.yhat <= sim.yhat_upper).all()
-    half = (sim.yhat_upper - sim.yhat_lower).to_numpy() / 2
-    assert half[-1] >= half[past].max() - 0.3 * scale

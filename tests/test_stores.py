@@ -15,7 +15,6 @@ from tidecast.plans.store_jobs import forecast_store
 from tidecast.sources.export import export_reports, read_reports
 from tidecast.sources.tables import read_table
 from tidecast.sources.partitioned import MonthPartitionedTable
-from tidecast.sources.versioned import CommittedParts
 from tidecast.streaming.daily_sales_stream import start_region_daily_stream
 from tidecast.operators.series import load_series
 
@@ -93,9 +92,11 @@ def test_stream_survives_a_restart(spark, odd_dir, scratch):
 def test_forecast_store_second_call_is_stored(spark, small_dir, scratch):
     history = load_series(read_table(spark, small_dir, "daily_series"))
     saved = read_table(spark, small_dir, "saved_forecasts")
-    store = CommittedParts(spark, os.path.join(scratch, "store"))
+    store = os.path.join(scratch, "store")
     first = forecast_store(history, saved, store).toPandas()
+    files = sorted(glob.glob(os.path.join(store, "*")))
     second = forecast_store(history, saved, store).toPandas()
+    assert sorted(glob.glob(os.path.join(store, "*"))) == files, "nothing was missing, so nothing is written"
     assert set(first.source) == {"stored", "computed"}
     assert set(second.source) == {"stored"}
     key = ["series_id", "ds"]

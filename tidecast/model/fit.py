@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,12 +105,11 @@ def series_table(history: DataFrame, keys: Sequence[str] = ("series_id",), extra
     """One row per series: its usable observations, its stored dates and its last date.
 
     ``__obs_days``/``__obs_y`` hold the distinct non-null ``(day, y)`` pairs in
-    order (days since 1970-01-01), ``__dates`` the distinct stored dates
-    whatever ``y`` holds, ``__last`` the latest stored date, and ``extra``
-    columns keep each series' settings. Copies collapse map-side before the
+    order (days since 1970-01-01), ``history_days`` the distinct stored dates
+    in order, whatever ``y`` holds, and ``extra`` columns keep each series' settings. Copies collapse map-side before the
     single shuffle on the keys, and a series is bounded by the calendar, so
-    one row per series is safe. Both the fit and the scoring frame are derived
-    from this one aggregate.
+    one row per series is safe. The fit hands the dates on with each model, so
+    scoring needs no second look at the history.
     """
     keys = list(keys)
     rows = history.select(*keys, F.col("ds").cast("date").alias("ds"), nan_to_null("y").alias("y"), *extra)
@@ -120,20 +119,19 @@ def series_table(history: DataFrame, keys: Sequence[str] = ("series_id",), extra
     usable = F.col("y").isNotNull() & F.col("ds").isNotNull()
     table = rows.groupBy(*group_keys).agg(
         F.array_sort(F.collect_set(F.when(usable, F.struct(F.unix_date("ds").alias("day"), F.col("y"))))).alias("__obs"),
-        F.collect_set("ds").alias("__dates"),
-        F.max("ds").alias("__last"),
+        F.array_sort(F.collect_set(F.unix_date("ds"))).alias("history_days"),
         *[F.first(c, ignorenulls=True).alias(c) for c in extra],
     )
     return table.select(
         *group_keys,
         F.col("__obs.day").alias("__obs_days"),
         F.col("__obs.y").alias("__obs_y"),
-        "__dates", "__last", *extra,
+        "history_days", *extra,
     )
 
 
 def fit_series_table(table: DataFrame, keys: Sequence[str] = ("series_id",), cfg: ModelConfig = ModelConfig(), mode_columns: tuple[str, str] | None = None) -> DataFrame:
-    """Fit the model of every row of a :func:`series_table`; one model row per series.
+    """Fit the model of every row of a :func:`series_table`; one model row per series, with its ``history_days``.
 
     The table holds exactly one row per series, so no grouping is needed:
     ``mapInPandas`` streams Arrow batches of series rows (bounded by Spark's
@@ -144,7 +142,7 @@ def fit_series_table(table: DataFrame, keys: Sequence[str] = ("series_id",), cfg
     group_keys = keys or [_ONE_KEY]
     extra = list(mode_columns) if mode_columns else []
     make_importable(table.sparkSession)
-    schema = model_schema(table, group_keys)
+    schema = T.StructType([*model_schema(table, group_keys), table.schema["history_days"]])
     names = [f.name for f in schema.fields]
 
     def fit_batches(batches):
@@ -157,10 +155,11 @@ def fit_series_table(table: DataFrame, keys: Sequence[str] = ("series_id",), cfg
                 row = fit_series(np.asarray(days, dtype=np.int64), np.asarray(y, dtype=float), cfg, yearly, weekly)
                 for k in group_keys:
                     row[k] = pdf[k].iat[i]
+                row["history_days"] = pdf["history_days"].iat[i]
                 out.append(row)
             yield pd.DataFrame(out, columns=names)
 
-    inputs = table.select(*group_keys, "__obs_days", "__obs_y", *extra)
+    inputs = table.select(*group_keys, "__obs_days", "__obs_y", "history_days", *extra)
     models = inputs.mapInPandas(fit_batches, schema)
     return models.drop(_ONE_KEY) if not keys else models
 
@@ -174,18 +173,23 @@ def fit_models(history: DataFrame, keys: Sequence[str] = ("series_id",), cfg: Mo
     model) and ``too_short`` (under two usable dates; no coefficients).
     """
     extra = list(mode_columns) if mode_columns else []
-    return fit_series_table(series_table(history, keys, extra), keys, cfg, mode_columns)
+    return fit_series_table(series_table(history, keys, extra), keys, cfg, mode_columns).drop("history_days")
 
 
-def frame_from_table(table: DataFrame, h: int, keys: Sequence[str] = ("series_id",)) -> DataFrame:
-    """The scoring frame of a :func:`series_table`: stored dates plus ``h`` days after the last, per series."""
-    if h < 1:
+def with_dates(models: DataFrame, h: Column | int, past: Column | int | None = None) -> DataFrame:
+    """Each model once per date to score: its ``history_days``, or the last ``past`` of them, then ``h`` days ahead.
+
+    Adds ``ds`` and ``is_future`` and drops ``history_days``; rows without a stored date give none.
+    """
+    if isinstance(h, int) and h < 1:
         raise ValueError("horizon h must be at least 1")
-    keys = list(keys)
-    past = F.transform("__dates", lambda d: F.struct(d.alias("ds"), F.lit(False).alias("is_future")))
-    ahead = F.transform(
-        F.sequence(F.lit(1), F.lit(h)),
-        lambda i: F.struct(F.date_add(F.col("__last"), i).alias("ds"), F.lit(True).alias("is_future")),
-    )
-    rows = table.where(F.col("__last").isNotNull()).select(*keys, F.explode(F.concat(past, ahead)).alias("__row"))
-    return rows.select(*keys, "__row.ds", "__row.is_future")
+    h = F.lit(h) if isinstance(h, int) else h
+    stored = F.col("history_days")
+    if past is not None:
+        past = F.lit(past) if isinstance(past, int) else past
+        stored = F.slice(stored, F.greatest(F.size(stored) - past + 1, F.lit(1)), past)
+    last = F.array_max("history_days")
+    row = lambda day, future: F.struct(F.date_from_unix_date(day).alias("ds"), F.lit(future).alias("is_future"))
+    dates = F.concat(F.transform(stored, lambda d: row(d, False)), F.transform(F.sequence(F.lit(1), h), lambda i: row(last + i, True)))
+    others = [c for c in models.columns if c != "history_days"]
+    return models.where(F.size("history_days") > 0).select(*others, F.inline(dates))

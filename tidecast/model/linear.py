@@ -56,13 +56,16 @@ def linear_trend_forecast(history: DataFrame, h: int = 30, keys: Sequence[str] =
     lines = fit_lines(history, keys, months)
     frame = future_frame(history, h, keys)
     joined = join_on_keys(frame, lines, keys)
+    return line_band(joined, width).select(
+        *keys, "ds", "is_future", F.col("yhat").alias("trend"), F.lit(0.0).alias("weekly"), F.lit(0.0).alias("yearly"), "yhat", "yhat_lower", "yhat_upper",
+    )
+
+
+def line_band(rows: DataFrame, width: float = 0.8) -> DataFrame:
+    """Add ``yhat`` and its band to rows that hold a date and their line from :func:`fit_lines`."""
     yhat = F.col("intercept") + F.col("slope") * epoch_days("ds")
     half = F.when(F.col("n") > 2, F.lit(interval_z(width)) * F.sqrt(F.col("rss") / (F.col("n") - 2)))
-    return joined.select(
-        *keys, "ds", "is_future",
-        yhat.alias("trend"), F.lit(0.0).alias("weekly"), F.lit(0.0).alias("yearly"), yhat.alias("yhat"),
-        (yhat - half).alias("yhat_lower"), (yhat + half).alias("yhat_upper"),
-    )
+    return rows.withColumns({"yhat": yhat, "yhat_lower": yhat - half, "yhat_upper": yhat + half})
 
 
 def linear_outlook(history: DataFrame, keys: Sequence[str], h: int = 30, months: int = 24, scale: float = 1000.0, tail: int = 7) -> DataFrame:

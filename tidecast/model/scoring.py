@@ -66,7 +66,7 @@ def trend_variance(t: Column) -> Column:
 
     The variance of future slope changes as frequent as past ones with Laplace
     sizes of scale λ, plus observation noise: a repeatable normal approximation
-    of the simulated band.
+    of the band that simulated paths would give.
     """
     ahead = F.greatest(t - F.lit(1.0), F.lit(0.0))
     return F.col("sigma") * F.col("sigma") + F.lit(2.0 / 3.0) * F.col("__S") * F.col("__lam") * F.col("__lam") * ahead * ahead * ahead
@@ -103,15 +103,23 @@ def score(
     model has no coefficients give no rows. The work is staged in three projections (time columns, component sums, band)
     so each generated expression stays small.
     """
-    usable = with_model_constants(models.where(F.col("status").isin(*SCORABLE)))
-    joined = join_on_keys(frame, usable, keys)
+    return score_rows(join_on_keys(frame, scorable(models), keys), keys, width, cfg, carry)
+
+
+def scorable(models: DataFrame) -> DataFrame:
+    """The models that have coefficients, with the constants that scoring needs."""
+    return with_model_constants(models.where(F.col("status").isin(*SCORABLE)))
+
+
+def score_rows(rows: DataFrame, keys: Sequence[str] = ("series_id",), width: float = 0.8, cfg: ModelConfig = ModelConfig(), carry: Sequence[str] = ()) -> DataFrame:
+    """:func:`score` for rows that already hold their date and their :func:`scorable` model."""
     model_cols = ["y_scale", "k", "m", "sigma", "changepoints", "deltas", "weekly_beta", "yearly_beta", "__S", "__lam", "__cum_d", "__cum_ds"]
-    timed = joined.select(*keys, *carry, "ds", "is_future", *model_cols, model_time(F.col("ds")).alias("__t"), epoch_days("ds").alias("__d"))
+    timed = rows.select(*keys, *carry, "ds", "is_future", *model_cols, model_time(F.col("ds")).alias("__t"), epoch_days("ds").alias("__d"))
     t, d, scale = F.col("__t"), F.col("__d"), F.col("y_scale")
     z = F.lit(interval_z(width))
     parts = timed.select(
         *keys, *carry, "ds", "is_future",
-        (scale * trend_expr(t, cfg.n_changepoints if compiles_large_methods(models.sparkSession) else 0)).alias("trend"),
+        (scale * trend_expr(t, cfg.n_changepoints if compiles_large_methods(rows.sparkSession) else 0)).alias("trend"),
         (scale * seasonal_effect(d, F.col("weekly_beta"), WEEK_PERIOD, cfg.weekly_order)).alias("weekly"),
         (scale * seasonal_effect(d, F.col("yearly_beta"), YEAR_PERIOD, cfg.yearly_order)).alias("yearly"),
         (z * scale * F.sqrt(trend_variance(t))).alias("__half"),

@@ -66,10 +66,11 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 def one_row_per_line(df: DataFrame) -> DataFrame:
     """Keep one row per ``line_id``; rows sharing a line id are copies of each other.
 
-    This shuffles on ``line_id`` (evenly spread: ids are unique up to copies) and
-    drops local copies map-side before the shuffle.
+    Copies are equal in every column, so comparing whole rows finds them by hashing,
+    where keeping the first row per id would sort all lines. Local copies are dropped
+    map-side before the shuffle.
     """
-    return df.dropDuplicates(["line_id"])
+    return df.distinct()
 
 
 def with_outcome(lines: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.model.config import ModelConfig
-from tidecast.model.fit import fit_series_table, frame_from_table, series_table
-from tidecast.model.scoring import score
+from tidecast.model.fit import fit_series_table, series_table, with_dates
+from tidecast.model.scoring import scorable, score_rows
 from tidecast.operators.kpis import forecast_report, kpi_table
 from tidecast.operators.series import load_series
 from tidecast.plans.forecasting import FORCED, FORECAST_COLUMNS
@@ -26,11 +26,9 @@ def dashboard_forecast(history: DataFrame, out_dir: str, h: int = 30, scale: flo
     two usable dates get ``status`` = ``too_short`` and null figures.
     """
     spark = history.sparkSession
-    table = series_table(history, ("series_id",))
-    fit_series_table(table, ("series_id",), cfg).write.mode("overwrite").parquet(f"{out_dir}/models")
+    fit_series_table(series_table(history, ("series_id",)), ("series_id",), cfg).write.mode("overwrite").parquet(f"{out_dir}/models")
     models = spark.read.parquet(f"{out_dir}/models")
-    frame = frame_from_table(table, h, ("series_id",))
-    fc = score(models, frame, ("series_id",), cfg.interval_width, cfg).select("series_id", *FORECAST_COLUMNS)
+    fc = score_rows(with_dates(scorable(models), h), ("series_id",), cfg.interval_width, cfg).select("series_id", *FORECAST_COLUMNS)
     fc.write.mode("overwrite").parquet(f"{out_dir}/forecast")
     fc = spark.read.parquet(f"{out_dir}/forecast")
     export_reports(forecast_report(fc, ("series_id",), h), out_dir, ("series_id",))

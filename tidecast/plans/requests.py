@@ -1,23 +1,25 @@
 """Serving dashboard forecast requests: validation, per-request slices, forecasts and KPI cards.
 
-All requests are served by one job. Clean lines are rolled up once into the
-four slice shapes a request can ask for (region and category, region only,
-category only, everything) with grouping sets; each accepted request then
-picks its slice's daily history with an equi-join, and every request is
-fitted in parallel as its own series, with its own horizon and seasonality.
+All requests are served by one job. Clean lines are summed once per region,
+category and day; grouping sets turn those sums into the four slice shapes a
+request can ask for (region and category, region only, category only,
+everything). Each distinct slice and seasonality setting is fitted once, and
+every accepted request scores its own horizon from the model of its slice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions.cleaning import normalize_label, sum_or_zero
 from tidecast.model.config import MODES, ModelConfig
-from tidecast.model.fit import fit_models
-from tidecast.model.scoring import score
+from tidecast.model.fit import fit_series_table, series_table, with_dates
+from tidecast.model.scoring import scorable, score_rows
 from tidecast.operators.cleaning import dated_lines
 from tidecast.operators.kpis import kpi_table
+from tidecast.session import run_dir
+from tidecast.sources.export import export_histories, export_reports, read_histories, read_reports
 from tidecast.sources.tables import read_table
 
 DEFAULT_HORIZON = 30
@@ -48,8 +50,9 @@ def slice_histories(lines: DataFrame) -> DataFrame:
     """
     clean = dated_lines(lines, ["region", "category", "sales"])
     sets = [["region", "category", "ds"], ["region", "ds"], ["category", "ds"], ["ds"]]
-    rolled = clean.groupingSets(sets, "region", "category", "ds").agg(
-        sum_or_zero("sales").alias("y"),
+    summed = clean.groupBy("region", "category", "ds").agg(sum_or_zero("sales").alias("y"))
+    rolled = summed.groupingSets(sets, "region", "category", "ds").agg(
+        F.sum("y").alias("y"),
         F.grouping("region").alias("__gr"),
         F.grouping("category").alias("__gc"),
     )
@@ -81,47 +84,30 @@ def accepted_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def with_slice_id(slices: DataFrame) -> DataFrame:
+    return slices.select(F.to_json(F.struct(*SLICE_COLUMNS)).alias("slice_id"), "ds", "y")
+
+
 def request_histories(requests: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each accepted request's daily history: ``request_id, h, yearly, weekly, kpi_scale, ds, y``."""
-    accepted = accepted_requests(requests)
-    slices = slice_histories(lines).withColumn("slice_id", F.to_json(F.struct(*SLICE_COLUMNS)))
-    return accepted.select("request_id", "h", "yearly", "weekly", "kpi_scale", "slice_id").join(
-        slices.select("slice_id", "ds", "y"), ["slice_id"], "inner"
-    ).drop("slice_id")
+    """The daily history that each accepted request's forecast is fitted on: ``request_id, ds, y``."""
+    return accepted_requests(requests).select("request_id", "slice_id").join(with_slice_id(slice_histories(lines)), "slice_id").select("request_id", "ds", "y")
 
 
-def request_forecast_rows(requests: DataFrame, lines: DataFrame, cfg: ModelConfig = ModelConfig(), history_rows: bool | str = False) -> DataFrame:
-    """Forecast rows of every accepted request: its ``h`` future days, plus history rows.
+def request_forecast_rows(requests: DataFrame, lines: DataFrame, cfg: ModelConfig = ModelConfig(), history_tail: bool = False) -> DataFrame:
+    """Forecast rows of every accepted request: its ``h`` future days, after its last ``h`` history dates if asked for.
 
-    ``history_rows`` is False for none, ``"tail"`` for the last ``h`` history
-    dates (enough for growth against the prior window) or True for all of them.
     One model is fitted per distinct (slice, seasonality settings), so the
     number of fits is bounded by the label combinations, not by the number of
     requests. Slices with under two dates give no rows.
     """
     accepted = accepted_requests(requests)
-    slices = slice_histories(lines).withColumn("slice_id", F.to_json(F.struct(*SLICE_COLUMNS))).select("slice_id", "ds", "y")
     wanted = accepted.select("model_id", "slice_id", "yearly", "weekly").distinct()
-    model_history = slices.join(wanted, ["slice_id"], "inner").select("model_id", "ds", "y", "yearly", "weekly")
-    models = fit_models(model_history, MODEL_KEYS, cfg, mode_columns=("yearly", "weekly"))
-
-    used = slices.join(accepted.select("slice_id").distinct(), ["slice_id"], "left_semi")
-    last = used.groupBy("slice_id").agg(F.max("ds").alias("__last"))
-    asks = accepted.select("request_id", "model_id", "slice_id", "h")
-    future = asks.join(last, ["slice_id"], "inner").select(
-        "request_id", "model_id", F.explode(F.sequence(F.lit(1), F.col("h"))).alias("__i"), "__last"
-    ).select("request_id", "model_id", F.date_add("__last", F.col("__i")).alias("ds"), F.lit(True).alias("is_future"))
-    frame = future
-    if history_rows:
-        dates = used.select("slice_id", "ds")
-        if history_rows == "tail":
-            latest_first = Window.partitionBy("slice_id").orderBy(F.col("ds").desc())
-            dates = dates.withColumn("__rn", F.row_number().over(latest_first))
-            past = asks.join(dates, ["slice_id"], "inner").where(F.col("__rn") <= F.col("h"))
-        else:
-            past = asks.join(dates, ["slice_id"], "inner")
-        frame = frame.unionByName(past.select("request_id", "model_id", "ds", F.lit(False).alias("is_future")))
-    return score(models, frame, MODEL_KEYS, cfg.interval_width, cfg, carry=("request_id",)).drop(*MODEL_KEYS)
+    history = with_slice_id(slice_histories(lines)).join(wanted, "slice_id").select("model_id", "ds", "y", "yearly", "weekly")
+    modes = ("yearly", "weekly")
+    models = fit_series_table(series_table(history, MODEL_KEYS, modes), MODEL_KEYS, cfg, modes)
+    asked = accepted.select("request_id", "model_id", "h").join(scorable(models), "model_id")
+    rows = with_dates(asked, F.col("h"), F.col("h") if history_tail else 0)
+    return score_rows(rows, KEYS, cfg.interval_width, cfg)
 
 
 def request_forecasts(requests: DataFrame, lines: DataFrame) -> DataFrame:
@@ -138,7 +124,7 @@ def request_forecasts(requests: DataFrame, lines: DataFrame) -> DataFrame:
 
 def request_kpis(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """KPI cards per accepted request, money figures times the request's own scale."""
-    fc = request_forecast_rows(requests, lines, history_rows="tail")
+    fc = request_forecast_rows(requests, lines, history_tail=True)
     scales = validate_requests(requests).select("request_id", "kpi_scale")
     rows = fc.join(scales, ["request_id"], "inner")
     out = kpi_table(rows, KEYS, (), None, F.col("kpi_scale"))
@@ -149,8 +135,22 @@ def request_validation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return validate_requests(read_table(spark, base_dir, "forecast_requests")).select("request_id", "horizon", "status", "reason")
 
 
-def request_forecasts_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return request_forecasts(read_table(spark, base_dir, "forecast_requests"), read_table(spark, base_dir, "order_lines"))
+def request_forecasts_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a report file for every accepted request and return the files' rows."""
+    path = out_dir or run_dir(spark, "request_reports")
+    export_reports(request_forecasts(read_table(spark, base_dir, "forecast_requests"), read_table(spark, base_dir, "order_lines")), path, KEYS)
+    return read_reports(spark, path).select(
+        F.col("request_id").cast("bigint").alias("request_id"), F.col("Date").alias("date"), F.col("Predicted Sales").alias("predicted_sales"),
+        F.col("Lower Estimate").alias("lower_estimate"), F.col("Upper Estimate").alias("upper_estimate"),
+    )
+
+
+def request_history_export_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every accepted request's forecast report and, beside it, the history behind it; return the histories' rows."""
+    path = out_dir or run_dir(spark, "request_audit")
+    request_forecasts_job(spark, base_dir, path)
+    export_histories(request_histories(read_table(spark, base_dir, "forecast_requests"), read_table(spark, base_dir, "order_lines")), path, KEYS)
+    return read_histories(spark, path).select(F.col("request_id").cast("bigint").alias("request_id"), F.col("Date").alias("ds"), F.col("Sales").alias("y"))
 
 
 def request_kpis_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidecast.model.linear import linear_trend_forecast
+from tidecast.model.linear import fit_lines, linear_trend_forecast
 from tidecast.plans.outlook import LINEAR_TREND_FORECAST_SQL
 from tidecast.operators.kpis import forecast_report
 from tidecast.plans.series_jobs import daily_series
 from tidecast.session import run_dir
 from tidecast.sources.export import export_reports, read_reports
 from tidecast.sources.tables import read_table
-from tidecast.sources.versioned import CommittedParts
 
 FORECAST_ROW = ["series_id", "ds", "is_future", "yhat", "yhat_lower", "yhat_upper"]
+STORE_SCHEMA = "series_id bigint, ds date, is_future boolean, yhat double, yhat_lower double, yhat_upper double, created_at timestamp"
 
 
 def latest_saved_runs(saved: DataFrame) -> DataFrame:
@@ -26,40 +28,46 @@ def latest_saved_runs(saved: DataFrame) -> DataFrame:
     return saved.join(latest, ["run_id"], "left_semi").select(*FORECAST_ROW)
 
 
-def newest_per_series(store: DataFrame) -> DataFrame:
-    """Rows of each series' newest part in an append-only forecast store."""
-    newest = store.groupBy("series_id").agg(F.max("part").alias("part"))
-    return store.join(newest, ["series_id", "part"], "left_semi").select(*FORECAST_ROW)
+def read_store(spark: SparkSession, store_dir: str) -> DataFrame | None:
+    """Each series' newest rows in a forecast store, or None where nothing has been stored."""
+    try:
+        store = spark.read.schema(STORE_SCHEMA).parquet(store_dir)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    newest = store.groupBy("series_id").agg(F.max("created_at").alias("created_at"))
+    return store.join(newest, ["series_id", "created_at"], "left_semi")
 
 
-def forecast_store(history: DataFrame, saved: DataFrame, store: CommittedParts, refresh: bool = False, h: int = 30) -> DataFrame:
+def forecast_store(history: DataFrame, saved: DataFrame, store_dir: str, refresh: bool = False, h: int = 30) -> DataFrame:
     """Each series' stored forecast; compute (linear trend) and save only where none is stored or on refresh.
 
-    Computed forecasts are appended to the store as a new part and supersede
-    older parts and saved runs of the same series; nothing stored is rewritten.
-    Returns ``series_id, ds, is_future, yhat, yhat_lower, yhat_upper, source``.
+    Computed forecasts are appended to the Parquet table at ``store_dir`` with their time,
+    and supersede older ones and saved runs of the same series. Nothing is written when
+    no series lacks a forecast. Returns ``series_id, ds, is_future, yhat, yhat_lower,
+    yhat_upper, source``.
     """
-    series = history.select("series_id").distinct()
-    if refresh:
-        store.append(linear_trend_forecast(history, h).select(*FORECAST_ROW))
-        return newest_per_series(store.read()).join(series, ["series_id"], "left_semi").withColumn("source", F.lit("computed"))
-    own = store.read()
-    own_rows = newest_per_series(own) if own is not None else saved.limit(0).select(*FORECAST_ROW)
-    own_series = own_rows.select("series_id").distinct()
-    from_saved = latest_saved_runs(saved).join(own_series, ["series_id"], "left_anti")
-    stored = own_rows.unionByName(from_saved).join(series, ["series_id"], "left_semi")
-    missing = series.join(stored.select("series_id").distinct(), ["series_id"], "left_anti")
-    computed = linear_trend_forecast(history.join(missing, ["series_id"], "left_semi"), h).select(*FORECAST_ROW)
-    part = store.append(computed)
-    fresh = store.read().where(F.col("part") == part).select(*FORECAST_ROW)
-    return stored.withColumn("source", F.lit("stored")).unionByName(fresh.withColumn("source", F.lit("computed")))
+    spark, now = history.sparkSession, F.lit(datetime.now(timezone.utc))
+    own = read_store(spark, store_dir)
+    if not refresh:
+        known = saved.select("series_id") if own is None else saved.select("series_id").union(own.select("series_id"))
+        fittable = fit_lines(history.join(known.distinct(), "series_id", "left_anti")).select("series_id")
+    if refresh or not fittable.isEmpty():
+        wanted = history if refresh else history.join(fittable, "series_id", "left_semi")
+        linear_trend_forecast(wanted, h).select(*FORECAST_ROW, now.alias("created_at")).write.mode("append").parquet(store_dir)
+        own = read_store(spark, store_dir)
+    stored = latest_saved_runs(saved).join(history.select("series_id").distinct(), "series_id", "left_semi").withColumn("source", F.lit("stored"))
+    if own is None:
+        return stored
+    source = F.when(F.col("created_at") == now, "computed").otherwise("stored")
+    served = own.join(history.select("series_id").distinct(), "series_id", "left_semi").select(*FORECAST_ROW, source.alias("source"))
+    return served.where("source = 'computed'") if refresh else served.unionByName(stored.join(own.select("series_id").distinct(), "series_id", "left_anti"))
 
 
 def forecast_store_job(spark: SparkSession, base_dir: str, refresh: bool = False, store_dir: str | None = None) -> DataFrame:
     """Serve forecasts from the store at ``store_dir``; without one, a new store is opened (a first call)."""
-    tag = "".join(ch if ch.isalnum() else "_" for ch in base_dir.strip("/"))
-    store = CommittedParts(spark, store_dir or run_dir(spark, f"forecast_store/{tag}"))
-    return forecast_store(daily_series(spark, base_dir), read_table(spark, base_dir, "saved_forecasts"), store, refresh)
+    return forecast_store(daily_series(spark, base_dir), read_table(spark, base_dir, "saved_forecasts"), store_dir or run_dir(spark, "forecast_store"), refresh)
 
 
 def export_forecast_csv_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,7 +16,35 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
+HISTORY_SCHEMA = T.StructType([T.StructField("Date", T.DateType()), T.StructField("Sales", T.DoubleType())])
+
 REPORTS_FOLDER = "forecast_reports"
+HISTORIES_FOLDER = "histories"
+
+
+def write_files(rows: DataFrame, path: str, keys: Sequence[str]) -> str:
+    """Write the rows of each key as one CSV file, by ``Date``, under ``path/<key>=<value>/``; other keys' files stay."""
+    (
+        rows.repartition(*keys)
+        .sortWithinPartitions(*keys, "Date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*keys)
+        .option("header", True)
+        .option("dateFormat", "yyyy-MM-dd")
+        .option("encoding", "UTF-8")
+        .csv(path)
+    )
+    return path
+
+
+def export_histories(history: DataFrame, out_dir: str, keys: Sequence[str]) -> str:
+    """Write each key's daily history (``ds, y``) as one CSV file, found as its report is."""
+    return write_files(history.select(*keys, F.col("ds").alias("Date"), F.col("y").alias("Sales")), f"{out_dir}/{HISTORIES_FOLDER}", keys)
+
+
+def read_histories(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(HISTORY_SCHEMA).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(f"{out_dir}/{HISTORIES_FOLDER}")
 
 
 def export_reports(report: DataFrame, out_dir: str, keys: Sequence[str] = ("run_id",)) -> str:
@@ -36,18 +64,7 @@ def export_reports(report: DataFrame, out_dir: str, keys: Sequence[str] = ("run_
         F.col("lower_estimate").alias("Lower Estimate"),
         F.col("upper_estimate").alias("Upper Estimate"),
     )
-    (
-        out.repartition(*keys)
-        .sortWithinPartitions(*keys, "Date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-        .option("header", True)
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
-    return path
+    return write_files(out, path, keys)
 
 
 def read_reports(spark: SparkSession, out_dir: str) -> DataFrame:

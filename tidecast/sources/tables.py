@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidecast.session import run_dir
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<base_dir>/<name>.parquet``."""
@@ -15,3 +17,10 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one Parquet table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table that several steps read to the session's shared checkpoint folder, and read it back."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
