@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 
 from tidecast.operators.kpis import forecast_report, report_for_display
 from tidecast.operators.rollups import daily_sales
@@ -42,3 +44,20 @@ def test_report_for_display(spark, small_dir):
     shown = report_for_display(forecast_report(read_table(spark, small_dir, "saved_forecasts"))).first()
     assert len(shown["Date"]) == 10 and shown["Predicted Sales"].count(".") == 1
     assert len(shown["Predicted Sales"].split(".")[1]) == 2
+
+
+def test_folder_of_exports_is_read_by_each_files_header(spark, scratch):
+    # Made-up exports with different column orders.
+    with open(os.path.join(scratch, "a.csv"), "w", encoding="latin-1") as file:
+        file.write("Order Date,Region,Category,Sales\n01/02/2023,Süd,Toys,10.5\n")
+    with open(os.path.join(scratch, "b.csv"), "w", encoding="latin-1") as file:
+        file.write('Row ID,Category,Sales,Order Date,Region\n7,"Toys, ""big""",NA,02/02/2023,NA\n')
+    rows = {tuple(r) for r in read_sales_csv(spark, scratch).collect()}
+    assert rows == {("01/02/2023", "Süd", "Toys", 10.5), ("02/02/2023", "NA", 'Toys, "big"', None)}
+
+
+def test_a_file_without_the_needed_columns_fails(spark, scratch):
+    with open(os.path.join(scratch, "a.csv"), "w") as file:
+        file.write("Order Date,Region,Sales\n01/02/2023,West,10.5\n")
+    with pytest.raises(Exception, match="missing columns"):
+        read_sales_csv(spark, scratch).collect()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidecast.functions.cleaning import plain_decimal
 from tidecast.operators.series import load_series
@@ -12,33 +11,30 @@ from tidecast.operators.series import load_series
 # Python-style encoding names mapped to the names Spark's CSV reader accepts.
 ENCODINGS = {"latin1": "ISO-8859-1", "latin-1": "ISO-8859-1", "iso-8859-1": "ISO-8859-1", "utf8": "UTF-8", "utf-8": "UTF-8"}
 
-SALES_HEADER = {"Order Date": "order_date_text", "Region": "region", "Category": "category", "Sales": "sales"}
+SALES_HEADER = ["Order Date", "Region", "Category", "Sales"]
 
 
-def read_sales_csv(spark: SparkSession, path: str, encoding: str = "latin1", schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV exports with a header into ``order_date_text, region, category, sales``.
+def read_sales_csv(spark: SparkSession, path: str, encoding: str = "latin1", max_columns: int = 40) -> DataFrame:
+    """Read a CSV export, or a folder of them, into ``order_date_text, region, category, sales``.
 
-    Every column is read as text (no inference pass over the data); fields use
-    double quotes with inner quotes doubled; ``sales`` keeps plain decimal
-    numbers and turns ``NA``, ``N/A``, ``12,50`` and the like into null, while
-    ``NA`` stays a label in text columns. Other columns of the files are ignored.
+    Columns are found by each file's own header, so their order may differ between files. Every
+    column is read as text (no inference pass over the data); fields use double quotes with
+    inner quotes doubled; ``sales`` keeps plain decimal numbers and turns ``NA``, ``N/A``,
+    ``12,50`` and the like into null, while ``NA`` stays a label in text columns. Other
+    columns are ignored. Reading a file fails if none of its lines names all four columns
+    within its first ``max_columns`` fields.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("encoding", ENCODINGS.get(encoding.lower(), encoding))
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-    )
-    raw = reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", False).csv(path)
-    missing = [c for c in SALES_HEADER if c not in raw.columns]
-    if missing:
-        raise ValueError(f"missing columns: {missing}")
-    return raw.select(
-        F.col("`Order Date`").cast("string").alias("order_date_text"),
-        F.col("Region").cast("string").alias("region"),
-        F.col("Category").cast("string").alias("category"),
-        plain_decimal(F.trim(F.col("Sales").cast("string"))).alias("sales"),
+    names = [f"field{i}" for i in range(max_columns)]
+    reader = spark.read.option("encoding", ENCODINGS.get(encoding.lower(), encoding)).option("quote", '"').option("escape", '"')
+    raw = reader.schema(", ".join(f"{n} string" for n in names)).csv(path).select(F.col("_metadata.file_path").alias("file"), F.array(*names).alias("fields"))
+    is_header = F.forall(F.array(*map(F.lit, SALES_HEADER)), lambda name: F.coalesce(F.array_contains("fields", name), F.lit(False)))
+    headers = raw.where(is_header).groupBy("file").agg(F.min("fields").alias("header"))
+    rows = raw.where(~is_header).join(headers, "file", "left")
+    header = F.coalesce("header", F.raise_error(F.concat(F.lit("missing columns in "), F.col("file"))).cast("array<string>"))
+    value = lambda name: F.get("fields", F.array_position(header, name).cast("int") - 1)
+    return rows.select(
+        value("Order Date").alias("order_date_text"), value("Region").alias("region"), value("Category").alias("category"),
+        plain_decimal(F.trim(value("Sales"))).alias("sales"),
     )
 
 
