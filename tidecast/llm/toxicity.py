@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import string
+import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -30,6 +32,10 @@ FOLDS = str.maketrans({
 
 LEARNED_ROWS = 20_000
 LONGEST_STEM = 9
+# A word beginning counts as part of a text if one in so many of its words has it. Chance brings
+# common syllables together now and then in any long text, and the added words do the same for short ones.
+STEM_SPACING, ADDED_WORDS = 125, 50
+ADDED_CHARS = 300
 
 
 @dataclass(frozen=True)
@@ -59,7 +65,7 @@ def automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
 
 
 def density(text: str | None, found: ahocorasick.Automaton) -> float:
-    """Summed weights of the lexicon's words in a text over the logarithm of its length.
+    """Summed weights of the lexicon's words in a text per thousand characters.
 
     A word counts once, with its heaviest entry, and not at all inside an exception phrase.
     """
@@ -73,7 +79,7 @@ def density(text: str | None, found: ahocorasick.Automaton) -> float:
         else:
             starts[start] = max(weight, starts.get(start, 0.0))
     total = sum(w for start, w in starts.items() if not any(a <= start < b for a, b in spared))
-    return total / math.log2(16 + len(folded) / 100)
+    return 1000 * total / (len(folded) + ADDED_CHARS)
 
 
 def score(text: Column, lexicon: Lexicon) -> Column:
@@ -91,14 +97,28 @@ def score(text: Column, lexicon: Lexicon) -> Column:
 
 def _stems(texts: Iterable[str]) -> Iterator[list[str]]:
     for text in texts:
-        words = {w for w in fold(text).split() if len(w) > 2 and not w.isdigit()}
-        yield [f" {w} " for w in words] + list({f" {w[:n]}" for w in words for n in range(3, min(len(w), LONGEST_STEM) + 1)})
+        words = Counter(fold(text).split())
+        least = (words.total() + ADDED_WORDS) / STEM_SPACING
+        stems: Counter = Counter()
+        whole = []
+        for word, count in words.items():
+            if len(word) > 2 and not word.isdigit():
+                whole.append(f" {word} ")
+                for n in range(3, min(len(word), LONGEST_STEM) + 1):
+                    stems[word[:n]] += count
+        yield whole + [f" {stem}" for stem, count in stems.items() if count >= least]
+
+
+def _least_shingle(text: str) -> int:
+    """The least hash of a text's three-word shingles, which near copies mostly share."""
+    words = text.lower().split()
+    return min((zlib.crc32(" ".join(s).encode("utf-8", "replace")) for s in zip(words, words[1:], words[2:])), default=zlib.crc32(text.encode("utf-8", "replace")))
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = LEARNED_ROWS, entries: int = 5_000) -> Lexicon:
     """Learn entries, weights and scale from a sample of at most ``rows`` labelled documents.
 
-    Candidates are whole words and word beginnings. One enters the lexicon if its excess in
+    Candidates are whole words, and word beginnings frequent in a text. One enters the lexicon if its excess in
     toxic texts is larger than chance explains among so many candidates, and at least nine in
     ten texts with it are toxic; its weight is the logarithm of that excess. Of nested
     entries the most telling stays. Texts that share their least shingle hash, mostly near
@@ -112,9 +132,11 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = LEARNED_ROWS,
     def stems(texts: pd.Series) -> pd.Series:
         return pd.Series(list(_stems(texts)), dtype=object)
 
-    words = F.split(F.lower("text"), r"\s+")
-    copy_of = F.array_min(F.transform(F.slice(words, 1, 400), lambda w: F.xxhash64(w)))
-    distinct = sample.groupBy(copy_of.alias("copy_of"), "label").agg(F.max("text").alias("text")).select("text", "label").persist()
+    @F.pandas_udf("bigint")
+    def least_shingle(texts: pd.Series) -> pd.Series:
+        return pd.Series([_least_shingle(t) for t in texts], dtype="int64")
+
+    distinct = sample.groupBy(least_shingle("text").alias("copy_of"), "label").agg(F.max("text").alias("text")).select("text", "label").persist()
     bad, good = (distinct.where(F.col("label") == y).count() for y in (1, 0))
     if not bad:
         distinct.unpersist()
