@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.llm.labelled import labelled_texts
+from tidecast.llm.tables import saved
 from tidecast.session import make_importable
 
 # Cyrillic and Greek letters that look like Latin ones, beside the letter they imitate.
@@ -142,6 +143,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = LEARNED_ROWS,
         distinct.unpersist()
         return Lexicon({}, offset=-3.0)
     counts = distinct.select(F.explode(stems("text")).alias("entry"), "label").groupBy("entry").agg(F.sum("label").alias("a"), F.sum(1 - F.col("label")).alias("b"))
+    counts = saved(counts, "lexicon_candidates")
     a, b, base = F.col("a"), F.col("b"), bad / max(1, bad + good)
     surprise = a * F.log(a / ((a + b) * base)) + F.when(b > 0, b * F.log(b / ((a + b) * (1 - base) + 1e-9))).otherwise(0)
     telling = counts.where((a >= 3) & (a >= 9 * b)).select("entry", "a", "b", surprise.alias("surprise"))
