@@ -28,14 +28,21 @@ def latest_saved_runs(saved: DataFrame) -> DataFrame:
     return saved.join(latest, ["run_id"], "left_semi").select(*FORECAST_ROW)
 
 
-def read_store(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    """Each series' newest rows in a forecast store, or None where nothing has been stored."""
+def read_if_stored(spark: SparkSession, store_dir: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``store_dir``, or None where nothing has been stored."""
     try:
-        store = spark.read.schema(STORE_SCHEMA).parquet(store_dir)
+        return spark.read.schema(schema).parquet(store_dir)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
+
+
+def read_store(spark: SparkSession, store_dir: str) -> DataFrame | None:
+    """Each series' newest rows in a forecast store, or None where nothing has been stored."""
+    store = read_if_stored(spark, store_dir, STORE_SCHEMA)
+    if store is None:
+        return None
     newest = store.groupBy("series_id").agg(F.max("created_at").alias("created_at"))
     return store.join(newest, ["series_id", "created_at"], "left_semi")
 
