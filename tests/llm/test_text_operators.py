@@ -149,6 +149,15 @@ def test_surrogates_keep_format_distinctness_and_coreference(spark, none):
     assert surrogates.with_surrogates(none, "k").count() == 0
 
 
+def test_addresses_that_differ_in_a_leading_zero_get_different_surrogates(spark):
+    # Made-up addresses.
+    written = ["192.168.1.5", "192.168.01.5", "192.168.1.05", "01.2.3.4", "1.2.3.4", "1.02.3.4", "00.0.0.0", "0.0.0.0"]
+    values = spark.createDataFrame([(v,) for v in written], "value string")
+    assert surrogates.colliding(values, "k").isEmpty()
+    out = surrogates.with_surrogates(values.selectExpr("1L doc_id", "value text"), "k").collect()
+    assert len({r.text for r in out}) == len(written) and all(int(part) < 256 for r in out for part in r.text.split("."))
+
+
 def test_chats_fold_events_and_read_back(spark):
     # Made-up chat events, with control strings inside the texts.
     events = [

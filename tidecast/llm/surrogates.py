@@ -68,6 +68,12 @@ def _spelt(value: Column, key: str, alphabets: tuple[str, ...] = ALPHABETS) -> C
     return F.concat_ws("", permuted(F.split(value, ""), key, moved))
 
 
+def _octet(octet: Column, number: Column) -> Column:
+    """Move a part of a network address; 01 and 1 are written differently, so a leading zero stays."""
+    padded = F.concat(F.lit("0"), ((F.substring(octet, 2, 1).cast("bigint") + number) % 10).cast("string"))
+    return F.when(octet.rlike("^0[0-9]$"), padded).otherwise(((octet.cast("bigint") + number) % 256).cast("string"))
+
+
 def surrogate(value: Column, key: str) -> Column:
     """The surrogate of a found value: equal values share it, different ones never do.
 
@@ -82,7 +88,7 @@ def surrogate(value: Column, key: str) -> Column:
 
     mail = F.concat(_spelt(F.substring_index(value, "@", 1), key), F.lit("@"), _spelt(F.regexp_extract(value, r"@(.*)\.", 1), key), F.lit("."), F.substring_index(value, ".", -1))
     country = F.regexp_extract(value, r"^\+\d{1,3}(?!\d)", 0)
-    octets = F.concat_ws(".", permuted(F.split(value, r"\."), key, lambda octet, number: ((octet.cast("bigint") + number) % 256).cast("string")))
+    octets = F.concat_ws(".", permuted(F.split(value, r"\."), key, _octet))
     return (
         F.when(F.contains(value, F.lit("@")), mail)
         .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), octets)
