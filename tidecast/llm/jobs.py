@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.llm import decontamination, exact_copies, licences, near_copies, piece_sampling, quality, surrogates, token_lengths, toxicity
+from tidecast.llm import decontamination, exact_copies, licences, near_copies, piece_sampling, quality, surrogates, token_lengths, toxicity, url_filter
 from tidecast.llm.labelled import in_holdout
 from tidecast.sources.tables import read_table
 
@@ -69,3 +69,9 @@ def token_lengths_job(spark: SparkSession, base_dir: str, tokenizer_dir: str | N
 def decontamination_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark items and the documents that contain them."""
     return decontamination.contaminated(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def url_verdicts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page may be used, by its address. ``rule`` names the rule for known addresses that decided, if any did."""
+    judged = url_filter.judged(read_table(spark, base_dir, "pages"), url_filter.rule_table(spark, url_filter.KNOWN_SITES, url_filter.UNWANTED_HOSTS))
+    return judged.select("page_id", "host", "path", F.when(F.col("rank") == 2, F.col("rule")).alias("rule"), "verdict")
