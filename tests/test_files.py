@@ -8,7 +8,7 @@ import pytest
 
 from tidecast.operators.kpis import forecast_report, report_for_display
 from tidecast.operators.rollups import daily_sales
-from tidecast.sources.files import load_series_from, read_sales_csv
+from tidecast.sources.files import import_sales_folder, load_series_from, read_sales_csv
 from tidecast.sources.tables import read_table
 
 # A made-up export in Latin-1 with quoting, a non-ASCII label, NA values and an empty date.
@@ -61,3 +61,17 @@ def test_a_file_without_the_needed_columns_fails(spark, scratch):
         file.write("Order Date,Region,Sales\n01/02/2023,West,10.5\n")
     with pytest.raises(Exception, match="missing columns"):
         read_sales_csv(spark, scratch).collect()
+
+
+def test_records_with_line_breaks_come_back_whole(spark, scratch):
+    # Made-up exports: line breaks, quotes and edge spaces inside fields, Windows line ends, a column that one file lacks.
+    with open(os.path.join(scratch, "a b+c%.csv"), "w", encoding="latin-1", newline="") as file:
+        file.write('Product Name,Order Date,Region,Category,Sales,Row ID\n"Desk,\n ""oak"" ",01/02/2023, Süd ,Toys,1.5E7,1\nLamp,,NA,"",NaN,x\n')
+    with open(os.path.join(scratch, "b.csv"), "w", encoding="latin-1", newline="") as file:
+        file.write('Sales,Order Date,Region,Category\r\n-3,02/02/2023,"two\r\nlines",C\r\n')
+    rows = {tuple(r) for r in import_sales_folder(spark, scratch).collect()}
+    assert rows == {
+        ("a b+c%.csv", 1, "01/02/2023", " Süd ", "Toys", 'Desk,\n "oak" ', 1.5e7), ("a b+c%.csv", None, None, "NA", None, "Lamp", None),
+        ("b.csv", None, "02/02/2023", "two\nlines", "C", None, -3.0),
+    }
+    assert read_sales_csv(spark, scratch).count() == 3

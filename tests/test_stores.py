@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import compare
+from tidecast.operators.cleaning import clean_order_lines, dated_lines
 from tidecast.operators.kpis import forecast_report
 from tidecast.plans import incremental
 from tidecast.plans.dashboard import dashboard_forecast
 from tidecast.plans.store_jobs import forecast_store
+from tidecast.plans.upload_jobs import ingest_uploads
 from tidecast.sources.export import export_reports, read_reports
+from tidecast.sources.landing import typed_upload_lines
 from tidecast.sources.tables import read_table
-from tidecast.sources.partitioned import MonthPartitionedTable
 from tidecast.streaming.daily_sales_stream import start_region_daily_stream
 from tidecast.operators.series import load_series
 
@@ -47,7 +49,6 @@ def test_upsert_is_idempotent_and_equals_full_clean(spark, odd_dir, scratch):
     store = os.path.join(scratch, "upsert")
     first = incremental.order_lines_upsert(lines, store).collect()
     again = incremental.order_lines_upsert(lines, store).collect()
-    from tidecast.operators.cleaning import clean_order_lines
     full = clean_order_lines(lines).collect()
     cols = list(full[0].asDict())
     assert compare(cols, first, cols, full) is None
@@ -58,7 +59,7 @@ def test_incremental_restates_only_touched_days(spark, odd_dir, scratch):
     lines = read_table(spark, odd_dir, "order_lines")
     store = os.path.join(scratch, "incr")
     out = incremental.incremental_daily_sales(lines, store)
-    full = incremental.region_daily(incremental.clean_and_quarantine(lines)[0]).select("region", "ds", "y", "n_lines")
+    full = incremental.region_daily(clean_order_lines(lines)).select("region", "ds", "y", "n_lines")
     assert compare(out.columns, out.collect(), full.columns, full.collect()) is None
     again = incremental.incremental_daily_sales(lines, store)
     assert compare(again.columns, again.collect(), full.columns, full.collect()) is None
@@ -84,8 +85,8 @@ def test_stream_survives_a_restart(spark, odd_dir, scratch):
         os.link(f, os.path.join(staged, f"f{i}.parquet"))
     start_region_daily_stream(spark, staged, table, ckpt, schema).awaitTermination()
     start_region_daily_stream(spark, staged, table, ckpt, schema).awaitTermination()
-    got = MonthPartitionedTable(spark, table, "ds_month").read().select("region", "ds", "y", "n_lines")
-    full = incremental.region_daily(incremental.clean_and_quarantine(lines)[0]).select("region", "ds", "y", "n_lines")
+    got = incremental.stored_days(spark, table)
+    full = incremental.region_daily(clean_order_lines(lines)).select("region", "ds", "y", "n_lines")
     assert compare(got.columns, got.collect(), full.columns, full.collect()) is None
 
 
@@ -122,35 +123,6 @@ def test_dashboard_writes_consistent_outputs(spark, small_dir, scratch):
     assert len(reports) == (kpi.status == "ok").sum()
 
 
-def _month_files(path):
-    out = {}
-    for folder in glob.glob(os.path.join(path, "*=*")):
-        out[os.path.basename(folder)] = sorted(os.listdir(folder))
-    return out
-
-
-def test_batch_rewrites_only_touched_months(spark, scratch):
-    # Made-up lines: two old months, then a late batch touching only January 2024.
-    schema = "line_id long, order_id string, order_date string, ship_date string, customer_id long, channel string, region string, category string, sub_category string, product_id long, product_name string, quantity int, sales double, source_file string, loaded_at timestamp_ntz"
-    before = dt.datetime(2024, 3, 1)
-    after = dt.datetime(2024, 8, 1)
-    rows = [
-        (1, "o1", "05/01/2024", None, 1, "online", "West", "Toys", "s", 7, "p", 1, 10.0, "f", before),
-        (2, "o2", "06/02/2024", None, 1, "online", "West", "Toys", "s", 7, "p", 1, 20.0, "f", before),
-        (3, "o3", "07/01/2024", None, 1, "online", "East", "Toys", "s", 7, "p", 1, 5.0, "f", after),
-    ]
-    lines = spark.createDataFrame(rows, schema)
-    store = os.path.join(scratch, "months")
-    incremental.order_lines_upsert(lines.where(F.col("line_id") < 3), store)
-    table = os.path.join(store, "clean_lines", "months")
-    files_before = _month_files(table)
-    out = incremental.order_lines_upsert(lines, store)
-    files_after = _month_files(table)
-    assert files_after["order_month=2024-02"] == files_before["order_month=2024-02"]
-    assert files_after["order_month=2024-01"] != files_before["order_month=2024-01"]
-    assert sorted(r.line_id for r in out.collect()) == [1, 2, 3]
-
-
 LINES = "line_id long, order_id string, order_date string, ship_date string, customer_id long, channel string, region string, category string, sub_category string, product_id long, product_name string, quantity int, sales double, source_file string, loaded_at timestamp_ntz"
 
 
@@ -175,16 +147,42 @@ def test_a_line_that_leaves_its_month_leaves_nothing_behind(spark, scratch):
     assert sorted((str(r.ds), r.y) for r in days) == [("2024-02-06", 20.0), ("2024-03-05", 11.0)]
 
 
-def test_an_unfinished_swap_is_completed(spark, scratch):
-    table = MonthPartitionedTable(spark, os.path.join(scratch, "swap"), "m")
-    table.overwrite(spark.createDataFrame([(1, "a", "2024-01"), (2, "b", "2024-02")], "k int, v string, m string"))
-    table.merge(spark.createDataFrame([(1, "c", "2024-01")], "k int, v string, m string"), ["k"])
-    # As a stopped run leaves it: the month's folder is gone and the swap is still marked as open.
-    os.rename(os.path.join(table.path, "m=2024-01"), os.path.join(scratch, "gone"))
-    table._enter("swapping")
-    assert sorted((r.k, r.v) for r in table.read().collect()) == [(1, "c"), (2, "b")]
-    table._enter("building")
-    assert table.read() is None
+def test_a_batch_only_adds_to_the_tables(spark, scratch):
+    before, after = dt.datetime(2024, 3, 1), dt.datetime(2024, 8, 1)
+    old = spark.createDataFrame([_line(1, "05/01/2024", 10.0, before), _line(2, "06/02/2024", 20.0, before)], LINES)
+    new = spark.createDataFrame([_line(3, "07/01/2024", 5.0, after)], LINES)
+    incremental.incremental_daily_sales(old, scratch)
+    files = {f: os.path.getmtime(f) for f in glob.glob(os.path.join(scratch, "*", "batch=0", "**"), recursive=True)}
+    incremental.incremental_daily_sales(new, scratch)
+    assert files == {f: os.path.getmtime(f) for f in glob.glob(os.path.join(scratch, "*", "batch=0", "**"), recursive=True)}
+    written = spark.read.parquet(os.path.join(scratch, "daily")).where("batch > 0").collect()
+    assert [(str(r.ds), r.y) for r in written] == [("2024-01-07", 5.0)]
+
+
+def test_batches_stopped_or_empty_or_undated_lose_nothing(spark, scratch):
+    late = dt.datetime(2024, 8, 1)
+    lines = lambda rows: spark.createDataFrame(rows, LINES)
+    days = lambda: sorted((r.region, str(r.ds), r.y, r.n_lines) for r in incremental.stored_days(spark, scratch).collect())
+    incremental.restate_days(lines([_line(9, "n/a", 1.0, late)]), scratch, 0)
+    assert days() == []
+    incremental.restate_days(lines([_line(1, "05/01/2024", 10.0, late), _line(2, "05/01/2024", 1.0, late)]), scratch, 1)
+    moved = lines([_line(1, "06/02/2024", 11.0, late), _line(2, "05/01/2024", 1.0, late, "East")])
+    # A run that stops between its two writes, and runs again.
+    incremental.upsert_lines(dated_lines(moved, ["region", "sales"]).withColumnRenamed("ds", "order_date"), scratch, 2)
+    for _ in range(2):
+        incremental.restate_days(moved, scratch, 2)
+        assert days() == [("EAST", "2024-01-05", 1.0, 1), ("WEST", "2024-02-06", 11.0, 1)]
+    # The day that the first line left is touched again, and the line stays away.
+    incremental.restate_days(lines([_line(3, "05/01/2024", 7.0, late)]), scratch, 3)
+    assert days() == [("EAST", "2024-01-05", 1.0, 1), ("WEST", "2024-01-05", 7.0, 1), ("WEST", "2024-02-06", 11.0, 1)]
+
+
+def test_no_line_before_the_cutoff(spark, scratch):
+    lines = spark.createDataFrame([_line(1, "05/01/2024", 10.0, dt.datetime(2024, 8, 1))], LINES)
+    for _ in range(2):
+        assert [r.line_id for r in incremental.order_lines_upsert(lines, os.path.join(scratch, "a")).collect()] == [1]
+        assert [r.y for r in incremental.incremental_daily_sales(lines, os.path.join(scratch, "b")).collect()] == [10.0]
+    assert incremental.order_lines_upsert(lines.limit(0), os.path.join(scratch, "c")).count() == 0
 
 
 def test_exporting_one_run_keeps_the_others(spark, scratch):
@@ -201,5 +199,30 @@ def test_stream_over_a_folder_of_files_loses_no_line(spark, small_dir, scratch):
     lines = read_table(spark, small_dir, "order_lines")
     lines.repartition(5).write.parquet(os.path.join(scratch, "order_lines.parquet"))
     got = streaming_daily_sales_job(spark, scratch)
-    full = incremental.region_daily(incremental.clean_and_quarantine(lines)[0]).select("region", "ds", "y", "n_lines")
+    full = incremental.region_daily(clean_order_lines(lines)).select("region", "ds", "y", "n_lines")
     assert compare(got.columns, got.collect(), full.columns, full.collect()) is None
+
+
+def test_a_newer_saved_run_is_served(spark, small_dir, scratch):
+    history = load_series(read_table(spark, small_dir, "daily_series"))
+    saved = read_table(spark, small_dir, "saved_forecasts")
+    lacking = history.join(saved, "series_id", "left_anti")
+    number = forecast_store(history, saved, scratch).where("source = 'computed'").first().series_id
+    assert not lacking.where(F.col("series_id") == number).isEmpty()
+    run = saved.where(F.col("run_id") == saved.first().run_id)
+    newer = run.withColumn("series_id", F.lit(number)).withColumn("run_id", F.lit(10**9)).withColumn("created_at", F.lit("2999-01-01").cast("timestamp_ntz"))
+    served = forecast_store(history, saved.unionByName(newer.select(*saved.columns)), scratch).where(F.col("series_id") == number)
+    assert {r.yhat for r in served.collect()} == {r.yhat for r in run.collect()}
+    # An older one is not.
+    older = newer.withColumn("created_at", F.lit("2001-01-01").cast("timestamp_ntz"))
+    served = forecast_store(history, saved.unionByName(older.select(*saved.columns)), scratch).where(F.col("series_id") == number)
+    assert {r.yhat for r in served.collect()}.isdisjoint({r.yhat for r in run.collect()})
+
+
+def test_a_second_upload_keeps_the_first(spark, odd_dir, scratch):
+    a = read_table(spark, odd_dir, "landing_lines")
+    b = a.withColumn("file_name", F.lit("other=1.csv"))
+    for upload in (a, b, a):
+        typed, _ = ingest_uploads(upload, scratch)
+    want = typed_upload_lines(a.union(b))
+    assert compare(typed.columns, typed.collect(), want.columns, want.collect()) is None

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tidecast.functions.cleaning import nan_to_null
 from tidecast.model.config import ModelConfig
-from tidecast.model.solver import changepoint_rows, fit_map
+from tidecast.model.solver import changepoint_rows, design, fit_map
 from tidecast.session import make_importable
 
 MODEL_FIELDS = [
@@ -95,6 +95,14 @@ def fit_series(days: np.ndarray, y: np.ndarray, cfg: ModelConfig, yearly: str |
             "changepoints": cp_t.tolist()}
 
 
+def predict_series(model: dict, days: np.ndarray, cfg: ModelConfig) -> np.ndarray:
+    """Predictions of a model that :func:`fit_series` returned with coefficients, at epoch days."""
+    start, end = ((np.datetime64(model[k], "D") - _EPOCH).astype(np.int64) for k in ("start_ds", "end_ds"))
+    weekly, yearly = bool(model["weekly_beta"]), bool(model["yearly_beta"])
+    columns = design((days - start) / float(end - start), days.astype(float), np.array(model["changepoints"]), weekly, yearly, cfg)
+    return model["y_scale"] * (columns @ np.concatenate([[model["m"], model["k"]], model["deltas"], model["weekly_beta"], model["yearly_beta"]]))
+
+
 def model_schema(history: DataFrame, keys: Sequence[str]) -> T.StructType:
     """Key fields of ``history`` followed by the model fields."""
     key_fields = [history.schema[k] for k in keys]

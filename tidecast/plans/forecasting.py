@@ -12,6 +12,7 @@ from tidecast.model.features import usable_rows
 from tidecast.model.fit import fit_models, fit_series_table, series_table, with_dates
 from tidecast.model.linear import fit_lines, line_band
 from tidecast.model.scoring import scorable, score, score_rows
+from tidecast.model.tuning import tune_trend
 from tidecast.operators.rollups import daily_sales, product_daily_sales, segment_daily_sales
 from tidecast.operators.series import load_series
 from tidecast.sources.tables import read_table, written
@@ -138,3 +139,8 @@ def holdout_backtest_job(spark: SparkSession, base_dir: str, holdout_days: int =
 
 def segment_forecast_accuracy_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return segment_forecast_accuracy(read_table(spark, base_dir, "order_lines"))
+
+
+def tune_forecast_settings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How freely each prepared series' trend should bend, by backtests of the last three months."""
+    return tune_trend(load_series(read_table(spark, base_dir, "daily_series")), ("series_id",), FORCED)

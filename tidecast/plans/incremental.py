@@ -1,8 +1,9 @@
 """Late and repeated deliveries: upsert order lines by line id and restate only the touched days.
 
-Both jobs apply a batch of newly loaded lines to stored tables. A batch is
-applied by replacing keys, never by adding to stored sums, so reapplying the
-same batch, or rerunning after a stop, leaves the tables unchanged.
+Both tables only ever grow by whole batches. A batch writes its lines, and for every stored line
+that it brings again a note that the old row is replaced, into a folder named by the batch's
+number; then it writes the days it touches into another. It looks only at earlier batches, so
+running it again, also after a stop, writes the same folders again and changes nothing.
 """
 
 from __future__ import annotations
@@ -14,14 +15,13 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.cleaning import sum_or_zero
 from tidecast.functions.sql_text import CLEAN_LINES_SQL
-from tidecast.operators.cleaning import CLEAN_COLUMNS, clean_and_quarantine
+from tidecast.operators.cleaning import CLEAN_COLUMNS, clean_order_lines, dated_lines, with_outcome
 from tidecast.session import run_dir
-from tidecast.sources.tables import read_table
-from tidecast.sources.partitioned import MonthPartitionedTable, month_of
+from tidecast.sources.tables import read_stored, read_table, written
 
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 1)
-LINE_MONTH = "order_month"
-DAY_MONTH = "ds_month"
+FIRST_BATCH = 0
+DAILY_SCHEMA = "region string, ds date, y double, n_lines bigint, batch bigint"
 
 
 def _cutoff(cutoff: dt.datetime):
@@ -37,6 +37,11 @@ def loaded_since(lines: DataFrame, cutoff: dt.datetime) -> DataFrame:
     return lines.where(F.col("loaded_at") >= _cutoff(cutoff))
 
 
+def batch_number(cutoff: dt.datetime) -> int:
+    """The number of the batch of lines loaded since a cut-off; later cut-offs have greater ones."""
+    return int(f"{cutoff:%Y%m%d%H%M%S}")
+
+
 def region_daily(clean: DataFrame) -> DataFrame:
     """Daily sales per normalised region from clean lines (one row per line id)."""
     return clean.where(F.col("region").isNotNull()).groupBy("region", F.col("order_date").alias("ds")).agg(
@@ -44,84 +49,84 @@ def region_daily(clean: DataFrame) -> DataFrame:
     )
 
 
-def line_store(spark: SparkSession, store_dir: str) -> MonthPartitionedTable:
-    """Clean order lines partitioned by order month."""
-    return MonthPartitionedTable(spark, f"{store_dir}/clean_lines", LINE_MONTH)
+def _line_rows(like: DataFrame, store_dir: str) -> DataFrame:
+    """All rows of the line table: lines, and notes (``replaced_batch`` set) of lines replaced by a later batch."""
+    fields = ", ".join(f"{name} {kind}" for name, kind in like.dtypes)
+    return read_stored(like.sparkSession, f"{store_dir}/lines", f"{fields}, replaced_batch bigint, batch bigint, order_month string")
+
+
+def stored_lines(like: DataFrame, store_dir: str, upto: int | None = None) -> DataFrame:
+    """The stored lines as the last batch left them, or as the batches below ``upto`` did.
+
+    ``like`` has the table's columns. A replaced line and its note lie in the same month, so a
+    filter on ``order_month`` leaves the other months unread.
+    """
+    rows = _line_rows(like, store_dir)
+    if upto is not None:
+        rows = rows.where(F.col("batch") < upto)
+    replaced = rows.where("replaced_batch is not null").select("line_id", "order_month", F.col("replaced_batch").alias("batch"))
+    return rows.where("replaced_batch is null").drop("replaced_batch").join(replaced, ["line_id", "order_month", "batch"], "left_anti")
+
 
+def upsert_lines(clean: DataFrame, store_dir: str, batch: int) -> None:
+    """Write one batch of clean lines; each replaces the stored line of the same id."""
+    columns = clean.columns
+    again = stored_lines(clean, store_dir, batch).join(clean.select("line_id"), "line_id", "left_semi")
+    lines = clean.withColumn("replaced_batch", F.lit(None).cast("bigint")).withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
+    notes = again.select(*columns, F.col("batch").alias("replaced_batch"), "order_month")
+    # Each month's rows gather in few tasks, so a batch writes few files.
+    rows = lines.unionByName(notes).hint("rebalance", "order_month")
+    rows.write.mode("overwrite").partitionBy("order_month").parquet(f"{store_dir}/lines/batch={batch}")
 
-def daily_store(spark: SparkSession, store_dir: str) -> MonthPartitionedTable:
-    """Daily region sales partitioned by month."""
-    return MonthPartitionedTable(spark, f"{store_dir}/daily", DAY_MONTH)
 
+def stored_days(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The daily table ``region, ds, y, n_lines``: of each day, the row of the last batch that touched it."""
+    rows = read_stored(spark, f"{store_dir}/daily", DAILY_SCHEMA)
+    newest = rows.groupBy("region", "ds").agg(F.max(F.struct("batch", "y", "n_lines")).alias("last"))
+    return newest.select("region", "ds", "last.y", "last.n_lines").where("n_lines > 0")
 
-def _with_line_month(clean: DataFrame) -> DataFrame:
-    return clean.select(*CLEAN_COLUMNS).withColumn(LINE_MONTH, month_of("order_date"))
 
+def restate_days(arrived: DataFrame, store_dir: str, batch: int) -> None:
+    """Upsert one batch of order lines and write the days it touches anew.
 
-def replaced_rows(table: MonthPartitionedTable, batch: DataFrame) -> DataFrame:
-    """The stored rows whose ``line_id`` a batch of clean lines brings again, materialised before the table changes."""
-    current = table.read()
-    replaced = batch.limit(0) if current is None else current.join(batch.select("line_id"), ["line_id"], "left_semi")
-    return table.stage(replaced.select("line_id", "region", "order_date", LINE_MONTH), "replaced")
+    Those are the days of its lines and of the lines they replace. Their totals come from the
+    stored lines of their months alone; a day that lost all its lines gets a row with none.
+    """
+    clean = written(dated_lines(arrived, ["region", "sales"]).withColumnRenamed("ds", "order_date"), "arrived_lines")
+    upsert_lines(clean, store_dir, batch)
+    touched = _line_rows(clean, store_dir).where((F.col("batch") == batch) & F.col("region").isNotNull()).select("region", "order_date", "order_month").distinct()
+    lines = stored_lines(clean, store_dir, batch + 1)
+    # A list of months is bounded by the calendar.
+    lines = lines.join(F.broadcast(touched.select("order_month").distinct()), "order_month", "left_semi").join(touched, ["region", "order_date"], "left_semi")
+    days = touched.select("region", F.col("order_date").alias("ds")).join(region_daily(lines), ["region", "ds"], "left")
+    restated = days.select("region", "ds", F.coalesce("y", F.lit(0.0)).alias("y"), F.coalesce("n_lines", F.lit(0)).alias("n_lines"))
+    restated.write.mode("overwrite").parquet(f"{store_dir}/daily/batch={batch}")
 
 
 def order_lines_upsert(lines: DataFrame, store_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Build the clean table from lines loaded before ``cutoff`` (first run only), then upsert the rest.
 
-    Only the order months that hold the batch's lines, or the rows they replace, are
-    rewritten. Lines without a usable order date go to ``quarantine`` beside the table, one
-    folder for each batch.
+    Lines without a usable order date go to ``quarantine`` beside the table, one folder for each
+    batch. It is written last, so where the first batch has one, that batch is complete.
     """
-    table = line_store(lines.sparkSession, store_dir)
-    quarantine = f"{store_dir}/quarantine/cutoff={cutoff:%Y%m%dT%H%M%S}"
-    if table.read() is None:
-        clean, unusable = clean_and_quarantine(loaded_before(lines, cutoff))
-        table.overwrite(_with_line_month(clean))
-        unusable.write.mode("overwrite").parquet(f"{quarantine}/part=before")
-    clean, unusable = clean_and_quarantine(loaded_since(lines, cutoff))
-    unusable.write.mode("overwrite").parquet(f"{quarantine}/part=since")
-    batch = _with_line_month(clean)
-    return table.merge(batch, ["line_id"], replaced_rows(table, batch)).select(*CLEAN_COLUMNS)
-
-
-def daily_lines(clean: DataFrame) -> DataFrame:
-    """The columns of clean lines that daily sales need, with their month."""
-    return clean.select("line_id", "region", "order_date", "sales").withColumn(LINE_MONTH, month_of("order_date"))
-
-
-def restate_days(lines_table: MonthPartitionedTable, daily: MonthPartitionedTable, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of ``daily_lines`` and recompute the daily rows it touches.
-
-    The touched days are those of the batch's lines and of the rows they replace; their totals
-    are recomputed from the stored lines of those days. The days are written down before
-    the lines change, and days that an earlier run wrote down but did not finish are
-    restated as well.
-    """
-    replaced = replaced_rows(lines_table, batch)
-    touched = batch.select("region", "order_date").unionByName(replaced.select("region", "order_date")).where(F.col("region").isNotNull())
-    unfinished = daily.staged("touched")
-    if unfinished is not None:
-        touched = daily.stage(touched.unionByName(unfinished.select("region", "order_date")).distinct(), "all_touched")
-    touched = daily.stage(touched.distinct().withColumn(LINE_MONTH, month_of("order_date")), "touched")
-    merged = lines_table.merge(batch, ["line_id"], replaced)
-    months = touched.select(LINE_MONTH).distinct()
-    lines_of_days = merged.join(F.broadcast(months), [LINE_MONTH], "left_semi").join(touched, ["region", "order_date", LINE_MONTH], "left_semi")
-    restated = region_daily(lines_of_days).withColumn(DAY_MONTH, month_of("ds"))
-    removals = touched.select("region", F.col("order_date").alias("ds"), F.col(LINE_MONTH).alias(DAY_MONTH))
-    out = daily.merge(restated, ["region", "ds"], removals)
-    daily.stage(touched.limit(0), "touched_none")
-    daily.stage(daily.staged("touched_none"), "touched")
-    return out.select("region", "ds", "y", "n_lines")
+    def apply(own: DataFrame, batch: int) -> None:
+        rows = written(with_outcome(own), "arrived_lines")
+        upsert_lines(rows.where("outcome = 'clean'").select(*CLEAN_COLUMNS), store_dir, batch)
+        unusable = rows.where("outcome = 'quarantine'").select("line_id", "order_date_text", "reason", "loaded_at")
+        unusable.write.mode("overwrite").parquet(f"{store_dir}/quarantine/batch={batch}")
+
+    if read_stored(lines.sparkSession, f"{store_dir}/quarantine/batch={FIRST_BATCH}") is None:
+        apply(loaded_before(lines, cutoff), FIRST_BATCH)
+    apply(loaded_since(lines, cutoff), batch_number(cutoff))
+    return stored_lines(clean_order_lines(lines), store_dir).select(*CLEAN_COLUMNS)
 
 
 def incremental_daily_sales(lines: DataFrame, store_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Keep a daily region sales table current, restating only the days the new batch touches."""
-    spark = lines.sparkSession
-    lines_table, daily = line_store(spark, store_dir), daily_store(spark, store_dir)
-    if lines_table.read() is None or daily.read() is None:
-        base = lines_table.overwrite(daily_lines(clean_and_quarantine(loaded_before(lines, cutoff))[0]))
-        daily.overwrite(region_daily(base).withColumn(DAY_MONTH, month_of("ds")))
-    return restate_days(lines_table, daily, daily_lines(clean_and_quarantine(loaded_since(lines, cutoff))[0]))
+    if read_stored(lines.sparkSession, f"{store_dir}/daily/batch={FIRST_BATCH}") is None:
+        restate_days(loaded_before(lines, cutoff), store_dir, FIRST_BATCH)
+    restate_days(loaded_since(lines, cutoff), store_dir, batch_number(cutoff))
+    return stored_days(lines.sparkSession, store_dir)
 
 
 def _store_dir(spark: SparkSession, name: str, base_dir: str) -> str:

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tidecast.model.features import usable_rows
 from tidecast.plans.forecasting import forecast_series
 from tidecast.plans.series_jobs import daily_series
-from tidecast.plans.store_jobs import read_if_stored
 from tidecast.session import run_dir
-from tidecast.sources.tables import read_table, written
+from tidecast.sources.tables import read_stored, read_table, written
 
 RUN_COLUMNS = ["run_id", "series_id", "created_at", "ds", "is_future", "yhat", "yhat_lower", "yhat_upper"]
 RUN_SCHEMA = "run_id bigint, series_id bigint, created_at timestamp, ds date, is_future boolean, yhat double, yhat_lower double, yhat_upper double"
@@ -40,9 +39,7 @@ def nightly_forecast_refresh(history: DataFrame, saved: DataFrame, store_dir: st
     new history fits and writes nothing.
     """
     spark, runs = history.sparkSession, saved.select(*RUN_COLUMNS)
-    own = read_if_stored(spark, store_dir, RUN_SCHEMA)
-    if own is not None:
-        runs = runs.unionByName(own)
+    runs = runs.unionByName(read_stored(spark, store_dir, RUN_SCHEMA))
     newest = F.lit(runs.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0])
     due = written(series_due(history, runs).withColumn("run_id", newest + 1 + F.monotonically_increasing_id()), "series_due")
     fitted = forecast_series(history.join(due, "series_id", "left_semi"), ("series_id",), h)

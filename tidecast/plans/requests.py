@@ -139,8 +139,8 @@ def request_forecasts_job(spark: SparkSession, base_dir: str, out_dir: str | Non
     """Write a report file for every accepted request and return the files' rows."""
     path = out_dir or run_dir(spark, "request_reports")
     export_reports(request_forecasts(read_table(spark, base_dir, "forecast_requests"), read_table(spark, base_dir, "order_lines")), path, KEYS)
-    return read_reports(spark, path).select(
-        F.col("request_id").cast("bigint").alias("request_id"), F.col("Date").alias("date"), F.col("Predicted Sales").alias("predicted_sales"),
+    return read_reports(spark, path, "request_id").select(
+        "request_id", F.col("Date").alias("date"), F.col("Predicted Sales").alias("predicted_sales"),
         F.col("Lower Estimate").alias("lower_estimate"), F.col("Upper Estimate").alias("upper_estimate"),
     )
 
@@ -150,7 +150,7 @@ def request_history_export_job(spark: SparkSession, base_dir: str, out_dir: str
     path = out_dir or run_dir(spark, "request_audit")
     request_forecasts_job(spark, base_dir, path)
     export_histories(request_histories(read_table(spark, base_dir, "forecast_requests"), read_table(spark, base_dir, "order_lines")), path, KEYS)
-    return read_histories(spark, path).select(F.col("request_id").cast("bigint").alias("request_id"), F.col("Date").alias("ds"), F.col("Sales").alias("y"))
+    return read_histories(spark, path, "request_id").select("request_id", F.col("Date").alias("ds"), F.col("Sales").alias("y"))
 
 
 def request_kpis_job(spark: SparkSession, base_dir: str) -> DataFrame:

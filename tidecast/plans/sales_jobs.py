@@ -35,8 +35,9 @@ def write_clean_order_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame,
     quarantine) as read back.
     """
     target = f"{out_dir}/order_lines"
-    cleaning.with_outcome(lines).write.mode("overwrite").partitionBy("outcome").parquet(target)
-    stored = lines.sparkSession.read.parquet(target)
+    rows = cleaning.with_outcome(lines)
+    rows.write.mode("overwrite").partitionBy("outcome").parquet(target)
+    stored = lines.sparkSession.read.schema(rows.schema).parquet(target)
     clean = stored.where(F.col("outcome") == "clean").select(*cleaning.CLEAN_COLUMNS)
     quarantine = stored.where(F.col("outcome") == "quarantine").select("line_id", "order_date_text", "reason", "loaded_at")
     return clean, quarantine

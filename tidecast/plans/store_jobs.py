@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,62 +13,48 @@ from tidecast.operators.kpis import forecast_report
 from tidecast.plans.series_jobs import daily_series
 from tidecast.session import run_dir
 from tidecast.sources.export import export_reports, read_reports
-from tidecast.sources.tables import read_table
+from tidecast.sources.tables import read_stored, read_table
 
 FORECAST_ROW = ["series_id", "ds", "is_future", "yhat", "yhat_lower", "yhat_upper"]
 STORE_SCHEMA = "series_id bigint, ds date, is_future boolean, yhat double, yhat_lower double, yhat_upper double, created_at timestamp"
 
 
 def latest_saved_runs(saved: DataFrame) -> DataFrame:
-    """The rows of each series' latest saved run (greatest ``created_at``, then ``run_id``)."""
+    """The rows of each series' latest saved run (greatest ``created_at``, then ``run_id``), with ``created_at``."""
     runs = saved.select("run_id", "series_id", "created_at").distinct()
     newest = Window.partitionBy("series_id").orderBy(F.col("created_at").desc(), F.col("run_id").desc())
     latest = runs.withColumn("__rank", F.row_number().over(newest)).where(F.col("__rank") == 1).select("run_id")
-    return saved.join(latest, ["run_id"], "left_semi").select(*FORECAST_ROW)
+    return saved.join(latest, ["run_id"], "left_semi").select(*FORECAST_ROW, F.col("created_at").cast("timestamp").alias("created_at"))
 
 
-def read_if_stored(spark: SparkSession, store_dir: str, schema: str) -> DataFrame | None:
-    """The Parquet table at ``store_dir``, or None where nothing has been stored."""
-    try:
-        return spark.read.schema(schema).parquet(store_dir)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
-def read_store(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    """Each series' newest rows in a forecast store, or None where nothing has been stored."""
-    store = read_if_stored(spark, store_dir, STORE_SCHEMA)
-    if store is None:
-        return None
-    newest = store.groupBy("series_id").agg(F.max("created_at").alias("created_at"))
-    return store.join(newest, ["series_id", "created_at"], "left_semi")
+def latest_forecasts(rows: DataFrame) -> DataFrame:
+    """Each series' rows with its greatest ``created_at``; of a saved and a computed forecast of one moment, the computed one."""
+    newest = rows.groupBy("series_id").agg(F.max(F.struct("created_at", "computed")).alias("newest"))
+    return rows.join(newest.select("series_id", "newest.*"), ["series_id", "created_at", "computed"], "left_semi")
 
 
 def forecast_store(history: DataFrame, saved: DataFrame, store_dir: str, refresh: bool = False, h: int = 30) -> DataFrame:
     """Each series' stored forecast; compute (linear trend) and save only where none is stored or on refresh.
 
-    Computed forecasts are appended to the Parquet table at ``store_dir`` with their time,
-    and supersede older ones and saved runs of the same series. Nothing is written when
+    Computed forecasts are appended to the Parquet table at ``store_dir`` with their time. Of
+    those and the runs in ``saved``, each series' newest one is served. Nothing is written when
     no series lacks a forecast. Returns ``series_id, ds, is_future, yhat, yhat_lower,
     yhat_upper, source``.
     """
     spark, now = history.sparkSession, F.lit(datetime.now(timezone.utc))
-    own = read_store(spark, store_dir)
+    wanted = history
     if not refresh:
-        known = saved.select("series_id") if own is None else saved.select("series_id").union(own.select("series_id"))
-        fittable = fit_lines(history.join(known.distinct(), "series_id", "left_anti")).select("series_id")
-    if refresh or not fittable.isEmpty():
-        wanted = history if refresh else history.join(fittable, "series_id", "left_semi")
+        known = saved.select("series_id").union(read_stored(spark, store_dir, STORE_SCHEMA).select("series_id")).distinct()
+        wanted = history.join(fit_lines(history.join(known, "series_id", "left_anti")).select("series_id"), "series_id", "left_semi")
+    if not wanted.isEmpty():
         linear_trend_forecast(wanted, h).select(*FORECAST_ROW, now.alias("created_at")).write.mode("append").parquet(store_dir)
-        own = read_store(spark, store_dir)
-    stored = latest_saved_runs(saved).join(history.select("series_id").distinct(), "series_id", "left_semi").withColumn("source", F.lit("stored"))
-    if own is None:
-        return stored
-    source = F.when(F.col("created_at") == now, "computed").otherwise("stored")
-    served = own.join(history.select("series_id").distinct(), "series_id", "left_semi").select(*FORECAST_ROW, source.alias("source"))
-    return served.where("source = 'computed'") if refresh else served.unionByName(stored.join(own.select("series_id").distinct(), "series_id", "left_anti"))
+    own = read_stored(spark, store_dir, STORE_SCHEMA).withColumn("computed", F.lit(True))
+    if refresh:
+        served = own.where(F.col("created_at") == now)
+    else:
+        served = latest_forecasts(own.unionByName(latest_saved_runs(saved).withColumn("computed", F.lit(False))))
+    source = F.when(F.col("computed") & (F.col("created_at") == now), "computed").otherwise("stored")
+    return served.join(history.select("series_id").distinct(), "series_id", "left_semi").select(*FORECAST_ROW, source.alias("source"))
 
 
 def forecast_store_job(spark: SparkSession, base_dir: str, refresh: bool = False, store_dir: str | None = None) -> DataFrame:
@@ -84,7 +69,7 @@ def export_forecast_csv_job(spark: SparkSession, base_dir: str, out_dir: str | N
     export_reports(forecast_report(read_table(spark, base_dir, "saved_forecasts")), path, ("run_id",))
     back = read_reports(spark, path)
     return back.select(
-        F.col("run_id").cast("bigint").alias("run_id"),
+        "run_id",
         F.col("Date").alias("date"),
         F.col("Predicted Sales").alias("predicted_sales"),
         F.col("Lower Estimate").alias("lower_estimate"),

@@ -43,8 +43,14 @@ def export_histories(history: DataFrame, out_dir: str, keys: Sequence[str]) -> s
     return write_files(history.select(*keys, F.col("ds").alias("Date"), F.col("y").alias("Sales")), f"{out_dir}/{HISTORIES_FOLDER}", keys)
 
 
-def read_histories(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(HISTORY_SCHEMA).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(f"{out_dir}/{HISTORIES_FOLDER}")
+def read_files(spark: SparkSession, path: str, schema: T.StructType, key: str) -> DataFrame:
+    """Read what :func:`write_files` wrote, if anything, with the whole-number key recovered from the folder name."""
+    keyed = T.StructType([*schema.fields, T.StructField(key, T.LongType())])
+    return spark.read.schema(keyed).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+
+
+def read_histories(spark: SparkSession, out_dir: str, key: str) -> DataFrame:
+    return read_files(spark, f"{out_dir}/{HISTORIES_FOLDER}", HISTORY_SCHEMA, key)
 
 
 def export_reports(report: DataFrame, out_dir: str, keys: Sequence[str] = ("run_id",)) -> str:
@@ -67,8 +73,7 @@ def export_reports(report: DataFrame, out_dir: str, keys: Sequence[str] = ("run_
     return write_files(out, path, keys)
 
 
-def read_reports(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_reports(spark: SparkSession, out_dir: str, key: str = "run_id") -> DataFrame:
     """Read exported report files back, with the key recovered from the folder name."""
-    path = f"{out_dir}/{REPORTS_FOLDER}"
-    return spark.read.schema(REPORT_SCHEMA).option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    return read_files(spark, f"{out_dir}/{REPORTS_FOLDER}", REPORT_SCHEMA, key)
 

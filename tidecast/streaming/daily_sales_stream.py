@@ -8,24 +8,22 @@ late it comes, and replaying a batch after a restart changes nothing.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidecast.functions.sql_text import CLEAN_LINES_SQL
-from tidecast.operators.cleaning import clean_and_quarantine
-from tidecast.plans.incremental import DAY_MONTH, LINE_MONTH, daily_lines, restate_days
+from tidecast.plans.incremental import restate_days, stored_days
 from tidecast.session import run_dir
-from tidecast.sources.partitioned import MonthPartitionedTable
 from tidecast.sources.tables import table_path
 
 
-def merge_into(lines: MonthPartitionedTable, daily: MonthPartitionedTable):
+def restating(table_dir: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that upserts the batch's lines and restates their days."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        clean = lines.stage(daily_lines(clean_and_quarantine(batch)[0]), "batch")
-        restate_days(lines, daily, clean)
+        restate_days(batch, table_dir, batch_id)
 
     return apply
 
@@ -44,9 +42,8 @@ def start_region_daily_stream(
         .option("pathGlobFilter", file_glob)
         .parquet(source_dir)
     )
-    lines, daily = MonthPartitionedTable(spark, f"{table_dir}/lines", LINE_MONTH), MonthPartitionedTable(spark, table_dir, DAY_MONTH)
     return (
-        stream.writeStream.foreachBatch(merge_into(lines, daily))
+        stream.writeStream.foreachBatch(restating(table_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -64,10 +61,10 @@ def streaming_daily_sales_job(spark: SparkSession, base_dir: str, out_dir: str |
     source = table_path(base_dir, "order_lines")
     table = spark.read.parquet(source)
     name = os.path.basename(source)
-    one_file = not table.where(f"_metadata.file_name = '{name}'").isEmpty()
+    one_file = [os.path.basename(file) for file in table.inputFiles()] == [name]
     where, pattern = (base_dir, name) if one_file else (source, "*.parquet")
     start_region_daily_stream(spark, where, f"{out}/table", f"{out}/checkpoint", table.schema, pattern).awaitTermination()
-    return MonthPartitionedTable(spark, f"{out}/table", DAY_MONTH).read().select("region", "ds", "y", "n_lines")
+    return stored_days(spark, f"{out}/table")
 
 
 # SQL (DuckDB, tables as views): once every line has arrived the stream equals the batch rollup.
