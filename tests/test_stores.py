@@ -17,7 +17,7 @@ from tidecast.plans.upload_jobs import ingest_uploads
 from tidecast.sources.export import export_reports, read_reports
 from tidecast.sources.landing import typed_upload_lines
 from tidecast.sources.tables import read_table
-from tidecast.streaming.daily_sales_stream import start_region_daily_stream
+from tidecast.streaming.daily_sales_stream import file_stream, start_region_daily_stream
 from tidecast.operators.series import load_series
 
 
@@ -80,11 +80,11 @@ def test_stream_survives_a_restart(spark, odd_dir, scratch):
     schema = lines.schema
     files = sorted(glob.glob(os.path.join(src, "batch*", "*.parquet")))
     os.link(files[0], os.path.join(staged, "f0.parquet"))
-    start_region_daily_stream(spark, staged, table, ckpt, schema).awaitTermination()
+    start_region_daily_stream(file_stream(spark, staged, schema), table, ckpt).awaitTermination()
     for i, f in enumerate(files[1:], start=1):
         os.link(f, os.path.join(staged, f"f{i}.parquet"))
-    start_region_daily_stream(spark, staged, table, ckpt, schema).awaitTermination()
-    start_region_daily_stream(spark, staged, table, ckpt, schema).awaitTermination()
+    start_region_daily_stream(file_stream(spark, staged, schema), table, ckpt).awaitTermination()
+    start_region_daily_stream(file_stream(spark, staged, schema), table, ckpt).awaitTermination()
     got = incremental.stored_days(spark, table)
     full = incremental.region_daily(clean_order_lines(lines)).select("region", "ds", "y", "n_lines")
     assert compare(got.columns, got.collect(), full.columns, full.collect()) is None

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidecast.functions.sql_text import epoch_days_sql, nan_null_sql
-from tidecast.model import features
+from tidecast.model import features, shifts
 from tidecast.operators import series
 from tidecast.sources.tables import read_table
 
@@ -43,6 +43,10 @@ def series_health_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return series.series_health(daily_series(spark, base_dir))
 
 
+def level_shifts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return shifts.level_shifts(daily_series(spark, base_dir))
+
+
 def scale_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.scale_history(daily_series(spark, base_dir))
 

@@ -28,42 +28,36 @@ def restating(table_dir: str) -> Callable[[DataFrame, int], None]:
     return apply
 
 
-def start_region_daily_stream(
-    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, schema, file_glob: str = "*.parquet", max_files_per_trigger: int = 1000
-) -> StreamingQuery:
-    """Start the stream over the Parquet files in ``source_dir`` matching ``file_glob``.
+def file_stream(spark: SparkSession, folder: str, schema, file_glob: str = "*.parquet", max_files_per_trigger: int = 1000) -> DataFrame:
+    """The Parquet files in ``folder`` matching ``file_glob`` as a stream, ``max_files_per_trigger`` at a time in arrival order."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.option("pathGlobFilter", file_glob).parquet(folder)
 
-    Files are taken in arrival order, ``max_files_per_trigger`` per micro-batch;
-    the query processes what is available and then stops.
-    """
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", file_glob)
-        .parquet(source_dir)
-    )
-    return (
-        stream.writeStream.foreachBatch(restating(table_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+
+def arrivals(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A stored table as a stream. The table may be one Parquet file or a folder of part files."""
+    source = table_path(base_dir, name)
+    table = spark.read.parquet(source)
+    own_name = os.path.basename(source)
+    if [os.path.basename(file) for file in table.inputFiles()] == [own_name]:
+        return file_stream(spark, base_dir, table.schema, own_name)
+    return file_stream(spark, source, table.schema)
+
+
+def start_region_daily_stream(lines: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Start the stream of order lines ``lines``; the query processes what is available and then stops."""
+    query = lines.writeStream.foreachBatch(restating(table_dir)).option("checkpointLocation", checkpoint_dir)
+    return query.trigger(availableNow=True).start()
 
 
 def streaming_daily_sales_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the stream over the order-line table until all of it has arrived; return the daily table.
 
-    The table may be one Parquet file or a folder of part files. Without ``out_dir`` the run
-    starts from scratch in a new folder; with one it resumes from the progress saved there.
+    Without ``out_dir`` the run starts from scratch in a new folder; with one it resumes from
+    the progress saved there.
     """
-    tag = "".join(ch if ch.isalnum() else "_" for ch in base_dir.strip("/"))
-    out = out_dir or run_dir(spark, f"stream_daily/{tag}")
-    source = table_path(base_dir, "order_lines")
-    table = spark.read.parquet(source)
-    name = os.path.basename(source)
-    one_file = [os.path.basename(file) for file in table.inputFiles()] == [name]
-    where, pattern = (base_dir, name) if one_file else (source, "*.parquet")
-    start_region_daily_stream(spark, where, f"{out}/table", f"{out}/checkpoint", table.schema, pattern).awaitTermination()
+    out = out_dir or run_dir(spark, "stream_daily")
+    start_region_daily_stream(arrivals(spark, base_dir, "order_lines"), f"{out}/table", f"{out}/checkpoint").awaitTermination()
     return stored_days(spark, f"{out}/table")
 
 
