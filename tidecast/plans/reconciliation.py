@@ -7,9 +7,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.model.fit import fit_series_table, series_table, with_dates
+from tidecast.model.scoring import scorable, score_rows
 from tidecast.operators.joins import join_on_keys
 from tidecast.operators.rollups import segment_daily_sales
-from tidecast.plans.forecasting import forecast_series
+from tidecast.plans.forecasting import FORCED
 from tidecast.session import make_importable
 from tidecast.sources.tables import read_table, written
 
@@ -75,8 +77,9 @@ def reconcile(base: DataFrame) -> DataFrame:
 
 def reconciled_forecasts(lines: DataFrame, h: int = 30) -> DataFrame:
     """Forecast every series of the hierarchy ``h`` days ahead by itself, then make the forecasts add up."""
-    forecast = forecast_series(hierarchy_history(lines), SERIES, h)
-    return reconcile(forecast.where("is_future").select(*SERIES, "ds", F.col("yhat").alias("base_yhat")))
+    models = fit_series_table(series_table(hierarchy_history(lines), SERIES), SERIES, FORCED)
+    forecast = score_rows(with_dates(scorable(models), h, past=0), SERIES, FORCED.interval_width, FORCED)
+    return reconcile(forecast.select(*SERIES, "ds", F.col("yhat").alias("base_yhat")))
 
 
 def reconciled_forecasts_job(spark: SparkSession, base_dir: str) -> DataFrame:
