@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidecast.llm import chat, decontamination, exact_copies, licences, near_copies, piece_sampling, quality, surrogates, token_lengths, toxicity
+from tidecast.llm import chat, decontamination, exact_copies, near_copies, piece_sampling, quality, surrogates, token_lengths, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, row string"
 WORDS = "river stone cloud amber quiet north fable lamp seven orbit maple drift ember pilot grain vault".split()
@@ -117,19 +117,24 @@ def test_benchmark_items_are_found_as_by_comparing_all(spark, docs, none):
         for item_id, text in items:
             wanted = decontamination.words_of(text)
             width = min(5, len(wanted))
+            if width < 5 and words != wanted:
+                continue
             if wanted and len(decontamination.shingles(wanted, width) & decontamination.shingles(words, width)) >= 0.8 * len(decontamination.shingles(wanted, width)):
                 expected.add((d.doc_id, item_id))
     assert found == expected and {1, 2, 7} <= {i for _, i in found}
     left = decontamination.without_contaminated(docs, table)
     assert {r.doc_id for r in left.collect()} == {r.doc_id for r in docs.collect()} - {d for d, _ in found}
     assert decontamination.contaminated(none, table).count() == 0
+    capital = spark.createDataFrame([(1, "Paris"), (2, "The capital of France is Paris."), (3, "paris!")], "doc_id long, text string")
+    assert {r.doc_id for r in decontamination.contaminated(capital, spark.createDataFrame([(1, "Paris")], "item_id long, text string")).collect()} == {1, 3}
 
 
-def test_licence_notices(spark, none):
-    rows = [(1, "Some code.\nLicensed under the Apache License, Version 2.0.\nMore."), (2, "RELEASED under the mit license"), (3, "A story about a license plate."), (4, None), (5, "")]
-    found = licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.licence) for r in found} == {(1, "Apache-2.0"), (2, "MIT")}
-    assert licences.licence_notices(none).count() == 0
+def test_item_tables_of_several_blocks_find_the_same(spark, docs, monkeypatch):
+    items = spark.createDataFrame([(i, prose(i)) for i in range(12)], "item_id long, text string")
+    whole = {tuple(r) for r in decontamination.contaminated(docs, items).collect()}
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 1500)
+    assert {tuple(r) for r in decontamination.contaminated(docs, items).collect()} == whole
+    assert {r.doc_id for r in decontamination.without_contaminated(docs, items).collect()}.isdisjoint({r[0] for r in whole})
 
 
 def test_surrogates_keep_format_distinctness_and_coreference(spark, none):

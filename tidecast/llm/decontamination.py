@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidecast.llm.tables import saved
 from tidecast.session import make_importable
 
 WORD = re.compile(r"\w+")
@@ -44,12 +45,13 @@ class ItemIndex:
     Items are partitioned by their number of shingles, by powers of two. A text may lack a
     share of an item's shingles, at most (1 - threshold) of the partition's largest size. So
     each item is sketched by one more than that many of its least hashes: a text that
-    contains the item holds at least one of them, and the search misses nothing. Items
-    with fewer words than ``width`` are one shingle.
+    contains the item holds at least one of them, and the search misses nothing. An item
+    with fewer words than ``width`` says too little to be known inside a text: it only
+    matches a text that has the same words and no others.
     """
 
     def __init__(self, items: list[tuple[int | None, str | None]], width: int, threshold: float):
-        self.threshold = threshold
+        self.threshold, self.width = threshold, width
         self.items = [(item_id, shingles(w, min(width, len(w))), min(width, len(w))) for item_id, text in items if (w := words_of(text))]
         largest: dict[int, int] = defaultdict(int)
         for _, held, _ in self.items:
@@ -66,6 +68,8 @@ class ItemIndex:
         """(item id, share of its shingles that the text has) for every item contained."""
         words, found = words_of(text), []
         for width, (known, held) in self.sketches.items():
+            if width < self.width and len(words) != width:
+                continue
             hashes = shingle_hashes(words, width)
             met = hashes[known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes]
             numbers = sorted({n for h in set(met.tolist()) for n in held[h]})
@@ -110,13 +114,16 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = 5, threshold: f
     found = None
     for block in item_blocks(items):
         part = docs.select("doc_id", F.explode(contained(F.col("text"), block, width, threshold)).alias("hit")).select("doc_id", "hit.*")
-        found = part if found is None else found.unionAll(part)
+        # Written before the next block is fetched, so the driver holds one block at a time.
+        found = part if found is None else saved(found.unionAll(part), "contaminated")
     return found
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns."""
     make_importable(docs.sparkSession)
-    for block in item_blocks(items):
+    for number, block in enumerate(item_blocks(items)):
+        if number:
+            docs = saved(docs, "uncontaminated")
         docs = docs.where(F.size(contained(F.col("text"), block, width, threshold)) == 0)
     return docs

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Common notices by SPDX identifier, as they are written at the head or foot of a work.
@@ -13,6 +16,14 @@ NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.1-or-later", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -20,45 +31,82 @@ NOTICES = (
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
 )
 
+NO_WORD = r"[^\p{L}\p{N}]+"
+
 
 def bigrams(text: Column) -> Column:
-    """The distinct pairs of neighbouring words, in lower case and without punctuation."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(pairs)
+    """The pairs of neighbouring words in order, in lower case and without punctuation."""
+    words = F.filter(F.split(F.lower(text), NO_WORD), lambda w: w != "")
+    paired = lambda w: F.zip_with(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.size(w)), lambda a, b: F.concat_ws(" ", a, b))
+    return F.get(F.transform(F.array(words), paired), F.lit(0))  # the words are split once
 
 
-def templates_by_size(docs: DataFrame, notices: tuple[tuple[str, str], ...], threshold: float) -> DataFrame:
-    """Each template once for every number of bigrams with which a passage can still reach the threshold.
+def signal_words(notices: tuple[tuple[str, str], ...], threshold: float) -> list[str]:
+    """Words of which every passage that matches a notice holds at least one.
 
-    With a and b bigrams, the coefficient is at most 2 min(a, b) / (a + b), so b lies between
-    a t / (2 - t) and a (2 - t) / t.
+    A passage with the threshold's coefficient shares at least t / (2 - t) of a notice's
+    bigrams. So of each notice, words are taken, long ones first, until the bigrams without
+    any of them are fewer than that.
     """
-    listed = F.array(*(F.struct(F.lit(licence).alias("licence"), F.lit(notice).alias("notice")) for licence, notice in notices))
-    known = docs.sparkSession.range(1).select(F.inline(listed))
-    sized = known.select("licence", bigrams(F.col("notice")).alias("template")).withColumn("own", F.size("template"))
-    least, most = F.ceil(F.col("own") * threshold / (2 - threshold) - 1e-9), F.floor(F.col("own") * (2 - threshold) / threshold + 1e-9)
-    return sized.select("licence", "template", F.explode(F.sequence(least.cast("int"), most.cast("int"))).alias("size"))
+    signals: set[str] = set()
+    for _, notice in notices:
+        words = [w for w in re.split(r"[\W_]+", notice.lower()) if w]
+        needed = math.ceil((len(words) - 1) * threshold / (2 - threshold) - 1e-9)
+        for word in sorted(set(words), key=lambda w: (w not in signals, -len(w), words.index(w))):
+            if sum(not signals & {a, b} for a, b in zip(words, words[1:])) < needed:
+                break
+            signals.add(word)
+    return sorted(signals)
+
+
+def templates(spark: SparkSession, notices: tuple[tuple[str, str], ...]) -> DataFrame:
+    """The bigrams of every notice, with how often each occurs: (number, licence, own, pair, times)."""
+    listed = F.array(*(F.struct(F.lit(i).alias("number"), F.lit(licence).alias("licence"), F.lit(notice).alias("notice")) for i, (licence, notice) in enumerate(notices)))
+    known = spark.range(1).select(F.inline(listed)).withColumn("pairs", bigrams(F.col("notice")))
+    pairs = known.select("number", "licence", F.size("pairs").alias("own"), F.explode("pairs").alias("pair"))
+    return pairs.groupBy("number", "licence", "own", "pair").agg(F.count("*").cast("int").alias("times"))
+
+
+def best_of_overlapping(found: DataFrame, keys: list[str]) -> DataFrame:
+    """Of every group of passages (``start`` to ``end``) that overlap in a row, the one most like its notice, then the longest."""
+    earlier = Window.partitionBy(*keys).orderBy("start", "end", "number").rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.coalesce(F.col("start") >= F.max("end").over(earlier), F.lit(True)).cast("int")
+    grouped = found.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(Window.partitionBy(*keys).orderBy("start", "end", "number")))
+    best = F.max(F.struct("similarity", "own", (-F.col("start")).alias("first"), (-F.col("number")).alias("listed"), "licence", "number", "start", "end")).alias("best")
+    return grouped.groupBy(*keys, "passage").agg(best).select(*(k for k in keys if k != "number"), *(f"best.{c}" for c in ("similarity", "own", "licence", "number", "start", "end")))
 
 
 def licence_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, threshold: float = 0.8) -> DataFrame:
-    """Find licence notices among the passages of every document: (doc_id, licence, similarity, passages).
+    """Find licence notices anywhere in every document: (doc_id, licence, similarity, passages).
 
-    Passages are a document's lines, its paragraphs (between empty lines) and the whole text.
-    A passage is compared only with templates of a size that can match; the templates are
-    few and fixed, so they are broadcast. One row per document and licence, with the best
-    similarity and the number of different matching passages. Null and empty texts have
-    none; rows that repeat a ``doc_id`` count together. An empty table gives an empty result.
+    Every stretch of words as long as a notice is compared with it, if it begins with one of its
+    bigrams and holds enough of them to reach the threshold. Of notices found in the same
+    place, as sibling licences are, only the most similar counts. One row per document and
+    licence, with the best similarity and the number of passages. Null and empty texts have
+    none; rows that repeat a ``doc_id`` count together, equal ones once. An empty table gives
+    an empty result, and other columns are not read.
     """
-    text = F.coalesce("text", F.lit(""))
-    passages = F.array_distinct(F.concat(F.split(text, r"\r?\n"), F.split(text, r"\r?\n\s*\n"), F.array(text)))
-    # No passage with more words than the longest template allows can match, so none is split into words.
-    longest = int(max(len(notice) for _, notice in notices) * (2 - threshold) / threshold * 2)
-    short = F.filter(passages, lambda p: (F.length(p) <= longest) & (F.length(p) > 2))
-    sized = docs.select("doc_id", F.explode(short).alias("passage")).select("doc_id", "passage", bigrams(F.col("passage")).alias("pairs")).withColumn("size", F.size("pairs"))
-    near = sized.join(F.broadcast(templates_by_size(docs, notices, threshold)), "size")
-    dice = 2 * F.size(F.array_intersect("pairs", "template")) / (F.col("size") + F.size("template"))
-    scored = near.select("doc_id", "licence", F.xxhash64("passage").alias("passage"), dice.alias("similarity")).where(F.col("similarity") >= threshold)
-    return scored.groupBy("doc_id", "licence").agg(F.max("similarity").alias("similarity"), F.count_distinct("passage").alias("passages"))
+    likely = docs.where(F.lower("text").rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(signal_words(notices, threshold))})(?![\p{{L}}\p{{N}}])")).select("doc_id", F.xxhash64("text").alias("copy"), bigrams(F.col("text")).alias("pairs"))
+    placed = likely.select("doc_id", "copy", F.size("pairs").alias("total"), F.posexplode("pairs").alias("start", "pair"))
+    # The notices are few and fixed, so they are broadcast.
+    hits = placed.join(F.broadcast(templates(docs.sparkSession, notices)), "pair").distinct()
+    longest = max(len(notice.split()) for _, notice in notices) * 2
+    ahead = Window.partitionBy("doc_id", "copy", "number").orderBy("start").rangeBetween(0, longest)
+    own, start = F.col("own"), F.col("start")
+    near = F.filter(F.collect_list(F.struct("start", "pair", "times")).over(ahead), lambda hit: hit["start"] < start + own)
+    seen = hits.withColumn("size", F.least(own, F.col("total") - start)).withColumn("near", near)
+    enough = seen.where(2 * F.size("near") >= threshold * (own + F.col("size")))
+    kinds = F.array_distinct(F.transform("near", lambda hit: F.struct(hit["pair"].alias("pair"), hit["times"].alias("times"))))
+    shared = F.aggregate(kinds, F.lit(0), lambda sum_, kind: sum_ + F.least(kind["times"], F.size(F.filter("near", lambda hit: hit["pair"] == kind["pair"]))))
+    scored = enough.select("doc_id", "copy", "number", "licence", "own", "start", (start + F.col("size")).alias("end"), (2 * shared / (own + F.col("size"))).alias("similarity"))
+    placed_best = best_of_overlapping(scored.where(F.col("similarity") >= threshold), ["doc_id", "copy", "number"])
+    found = best_of_overlapping(placed_best, ["doc_id", "copy"])
+    return found.groupBy("doc_id", "licence").agg(F.max("similarity").alias("similarity"), F.count("*").alias("passages"))
