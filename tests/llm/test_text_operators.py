@@ -163,6 +163,30 @@ def test_addresses_that_differ_in_a_leading_zero_get_different_surrogates(spark)
     assert len({r.text for r in out}) == len(written) and all(int(part) < 256 for r in out for part in r.text.split("."))
 
 
+def test_names_phones_and_cards_in_all_their_forms(spark):
+    # Made-up personal data, and texts that only look like it.
+    phones = ["+49 30 12345678", "+33 1 23 45 67 89", "+34 612 345 678", "+44 20 7946 0958", "0171 1234567", "020 7946 0958", "01 23 45 67 89", "+1 (168) 555-0001", "168-555-0001"]
+    cards = ["4111111111111111", "4111 1111 1111 1111", "5500-0055-5555-5559"]
+    left = ["Version 1.2.3.4 is out", "Order 4111111111111112 shipped", "On 01/02/2023 10 apples", "v1.2.3.4"]
+    texts = ["Mr John Smith arrived. Smith left, and John too; Smithson stayed."] + [f"Call {p} now" for p in phones] + [f"Card {c}." for c in cards] + left + ["Mr Li met Mr Bo and Mr Al."]
+    out = [r.text for r in surrogates.with_surrogates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), "k").collect()]
+    words = out[0].replace(".", "").replace(",", "").split()
+    assert words[1] == words[7] and words[2] == words[4] and "Smith " not in out[0] and "John" not in out[0] and "Smithson stayed" in out[0]
+    for before, after in zip(texts[1:10], out[1:10]):
+        assert before != after and [c.isdigit() for c in before] == [c.isdigit() for c in after]
+        assert before[5] != "+" or before.split()[1] == after.split()[1]  # the country stays
+    for before, after in zip(texts[10:13], out[10:13]):
+        digits = [int(c) for c in after if c.isdigit()][::-1]
+        assert before != after and (sum(digits[::2]) + sum(d * 2 - 9 * (d > 4) for d in digits[1::2])) % 10 == 0
+    assert out[13:17] == left and not {"Li", "Bo", "Al"} & set(out[17].replace(".", "").split())
+
+
+def test_no_value_is_its_own_surrogate(spark):
+    values = spark.createDataFrame([(a + b,) for a in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" for b in "abcdefghijklmnopqrstuvwxyz"], "value string")
+    pairs = values.select("value", surrogates.surrogate(F.col("value"), "k").alias("new")).collect()
+    assert all(r.value != r.new for r in pairs) and len({r.new for r in pairs}) == len(pairs)
+
+
 def test_chats_fold_events_and_read_back(spark):
     # Made-up chat events, with control strings inside the texts.
     events = [
