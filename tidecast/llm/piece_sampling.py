@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -17,6 +18,8 @@ from pyspark.sql import types as T
 from tidecast.session import make_importable
 
 SPACE = "▁"
+# Places that no piece crosses: before a blank that ends a word, and on both sides of a line end.
+SEGMENT_STARTS = re.compile(r"(?<=[^ ])(?= )|(?=\n)|(?<=\n)")
 # Characters of text sampled together.
 BATCH_CHARS = 500_000
 # The weight of spelling a character as bytes; any piece is likelier.
@@ -140,13 +143,13 @@ class PieceSampler:
         different = text[np.repeat(starts[first] - opens, sizes[first]) + np.arange(closes[-1])]
         return self.chances(different, self.prefix_hashes(different), closes), opens[which] - starts
 
-    def sample(self, texts: Sequence[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def sample(self, texts: Sequence[str], seeds: np.ndarray, skipped: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and where each text's ids end.
 
         No piece crosses from a letter to a space or over a line end, so texts fall apart
         into segments there. Backward sampling then draws each segment's pieces from its end.
         A draw depends on the text's seed and its place in the text alone, not on the
-        texts beside it.
+        texts beside it. ``skipped`` characters stand before each given text in its whole one.
         """
         text_ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
         text = codes("".join(texts))
@@ -162,7 +165,7 @@ class PieceSampler:
         at, live, drawn, steps = ends.copy(), np.arange(len(ends)), [], np.zeros(len(ends), np.int64)
         while len(live):
             end = at[live]
-            u = (mixed(seed[live] + (end - text_start[live]).astype(np.uint64) * BASE) >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
+            u = (mixed(seed[live] + (end - text_start[live] + skipped).astype(np.uint64) * BASE) >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
             size = np.argmax(table[end + shift[live]] > u[:, None], axis=1) + 1
             found = self.ids[self.find(hashes[end] - hashes[end - size] * self.powers[size])]
             drawn.append((live, np.where(found < 0, ~text[end - 1].astype(np.int64), found)))
@@ -213,6 +216,34 @@ def runs(sizes: list[int], most: int) -> Iterator[slice]:
     yield slice(begin, len(sizes))
 
 
+def stretches(text: str, most: int) -> Iterator[tuple[int, str]]:
+    """Cut a text at the first place after every ``most`` characters that no piece crosses: (start, stretch)."""
+    begin = 0
+    while begin < len(text):
+        cut = SEGMENT_STARTS.search(text, begin + most)
+        end = cut.start() if cut else len(text)
+        yield begin, text[begin:end]
+        begin = end
+
+
+def encoded_texts(own: PieceSampler, texts: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bool]]:
+    """Piece ids of all texts in a row, where each text's ids end, and whether they decode to it.
+
+    A text on its own may be very long. It is sampled stretch by stretch, with the same result,
+    so that only its ids grow with it, not the tables of chances.
+    """
+    if len(texts) > 1:
+        ids, ends = own.sample(texts, seeds)
+        return ids, ends, [own.decode(part.tolist()) == text for part, text in zip(np.split(ids, ends[:-1]), texts)]
+    drawn, lossless = [np.zeros(0, np.int32)], True
+    for start, stretch in stretches(texts[0], BATCH_CHARS):
+        ids, _ = own.sample([stretch], seeds, start)
+        drawn.append(ids)
+        lossless &= own.decode(ids.tolist()) == stretch
+    ids = np.concatenate(drawn)
+    return ids, np.array([len(ids)]), [lossless]
+
+
 def encoded_batches(batches: Iterator[pa.RecordBatch], model: bytes, sharpness: float) -> Iterator[pa.RecordBatch]:
     """Encode batches of (doc_id, seed, text), and pass each run of texts on before the next is read."""
     own = sampler(model, sharpness)
@@ -221,9 +252,8 @@ def encoded_batches(batches: Iterator[pa.RecordBatch], model: bytes, sharpness:
         for run in runs(sizes, BATCH_CHARS) if sizes else ():
             part = batch.slice(run.start, run.stop - run.start)
             texts = part["text"].to_pylist()
-            ids, ends = own.sample(texts, seeds[run])
+            ids, ends, lossless = encoded_texts(own, texts, seeds[run])
             starts = np.concatenate([[0], ends]).astype(np.int32)
-            lossless = [own.decode(ids[a:b].tolist()) == text for a, b, text in zip(starts, ends, texts)]
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.ListArray.from_arrays(starts, pa.array(ids)), pa.array(np.diff(starts)), pa.array(lossless, pa.bool_())],
                 names=["doc_id", "pieces", "n_pieces", "lossless"],
