@@ -3,9 +3,10 @@
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 
 from tidecast.model.scoring import predict_intervals
-from tidecast.model.simulation import simulated_intervals, simulated_offsets
+from tidecast.model.simulation import series_in, simulated_intervals, simulated_offsets
 
 MODEL = (
     "series_id long, status string, n_obs long, start_ds date, end_ds date, y_scale double, k double, m double, sigma double, "
@@ -56,3 +57,30 @@ def test_paths_spread_as_their_bends_do():
 def test_no_models_give_no_rows(spark):
     assert simulated_intervals(spark.createDataFrame([], MODEL), dates(spark, [1], 3)).count() == 0
     assert simulated_intervals(spark.createDataFrame([model(1)], MODEL), dates(spark, [], 3)).count() == 0
+
+
+def test_series_are_handed_on_before_later_ones_are_read():
+    nth = [list(range(5)), [5, 6, 0], [0, 1], [], [2]]
+    read = []
+
+    def batches():
+        for part in nth:
+            read.append(part)
+            yield pa.RecordBatch.from_pydict({"nth": pa.array(part, pa.int32())})
+
+    got = [(rows["nth"].to_pylist(), len(read)) for rows in series_in(batches())]
+    assert got == [(list(range(7)), 2), ([0], 3), ([0, 1, 2], 5)]
+
+
+def test_python_gets_batches_bounded_in_rows_however_long_a_series(spark):
+    models, frame = spark.createDataFrame([model(1), model(2)], MODEL), dates(spark, [1, 2], 300)
+    band = simulated_intervals(models, frame, n_paths=50)
+    plan = band._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "ArrowEvalPython" not in plan
+    want = band.orderBy("series_id", "ds").collect()
+    limit = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
+    try:
+        assert simulated_intervals(models, frame, n_paths=50).orderBy("series_id", "ds").collect() == want
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", limit)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidecast.model.config import ModelConfig
 from tidecast.model.scoring import model_time, scorable, score_rows
@@ -39,6 +40,24 @@ def simulated_offsets(t: np.ndarray, sigma: float, rate: float, size: float, wid
     return np.column_stack([np.minimum(ends[:, 0], 0.0), np.maximum(ends[:, 1], 0.0)])
 
 
+def series_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one series after another, from batches that may end within a series.
+
+    A series starts where ``nth`` is 0. Only the batches that it touches are held.
+    """
+    held = []
+    for batch in batches:
+        first = 0
+        for start in np.flatnonzero(batch.column("nth").to_numpy() == 0).tolist():
+            held.append(batch.slice(first, start - first))
+            if any(part.num_rows for part in held):
+                yield pa.Table.from_batches(held)
+            held, first = [], start
+        held.append(batch.slice(first))
+    if any(part.num_rows for part in held):
+        yield pa.Table.from_batches(held)
+
+
 def simulated_intervals(
     models: DataFrame, frame: DataFrame, keys: Sequence[str] = ("series_id",), width: float = 0.8, n_paths: int = 1000, seed: int = 0, cfg: ModelConfig = ModelConfig(),
 ) -> DataFrame:
@@ -51,20 +70,25 @@ def simulated_intervals(
     """
     make_importable(models.sparkSession)
 
-    @F.pandas_udf("array<struct<low:double,high:double>>")
-    def offsets(times: pd.Series, sigma: pd.Series, rate: pd.Series, size: pd.Series, stream: pd.Series) -> pd.Series:
-        bands = []
-        for t, *noise, key in zip(times, sigma, rate, size, stream):
-            rng = np.random.default_rng([seed, key & 0xFFFFFFFFFFFFFFFF])
-            bands.append([{"low": low, "high": high} for low, high in simulated_offsets(np.asarray(t), *noise, width, n_paths, rng)])
-        return pd.Series(bands)
+    def banded(rows: pa.Table) -> pa.Table:
+        sigma, rate, size, key, scale = (rows[name][0].as_py() for name in ("sigma", "rate", "size", "stream", "y_scale"))
+        rng = np.random.default_rng([seed, key & 0xFFFFFFFFFFFFFFFF])
+        ends = rows["yhat"].to_numpy()[:, None] + scale * simulated_offsets(rows["t"].to_numpy(), sigma, rate, size, width, n_paths, rng)
+        out = rows.select([*keys, "ds", "is_future", "yhat"])
+        return out.append_column("yhat_lower", pa.array(ends[:, 0])).append_column("yhat_upper", pa.array(ends[:, 1]))
+
+    def simulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in series_in(batches):
+            yield from banded(rows).combine_chunks().to_batches()
 
     noise = F.struct(model_time(F.col("ds")).alias("t"), "y_scale", "sigma", F.col("__S").cast("double").alias("rate"), F.col("__lam").alias("size"))
     rows = score_rows(join_on_keys(frame, scorable(models), keys).withColumn("noise", noise), keys, width, cfg, carry=["noise"])
     days = F.array_sort(F.collect_list(F.struct("ds", "is_future", "yhat", F.col("noise.t").alias("t"))))
-    series = rows.groupBy(*keys).agg(days.alias("days"), F.first("noise").alias("noise")).where(F.size("days") > 0)
+    series = rows.groupBy(*keys).agg(days.alias("days"), F.first("noise").alias("noise"))
     stream = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
-    band = offsets(F.col("days.t"), "noise.sigma", "noise.rate", "noise.size", stream)
-    both = series.withColumn("band", band).select(*keys, F.col("noise.y_scale").alias("y_scale"), F.explode(F.arrays_zip("days", "band")).alias("at"))
-    end = lambda side: (F.col("at.days.yhat") + F.col("y_scale") * F.col(f"at.band.{side}")).alias({"low": "yhat_lower", "high": "yhat_upper"}[side])
-    return both.select(*keys, "at.days.ds", "at.days.is_future", "at.days.yhat", end("low"), end("high"))
+    # One row per date, not per series: Arrow batches are limited in rows, however long these are.
+    dated = series.select(*keys, "noise", stream.alias("stream"), F.posexplode("days").alias("nth", "day")).select(
+        *keys, "day.*", "nth", "stream", *[F.col(f"noise.{name}").alias(name) for name in ("y_scale", "sigma", "rate", "size")]
+    )
+    ends = [T.StructField(name, T.DoubleType()) for name in ("yhat_lower", "yhat_upper")]
+    return dated.mapInArrow(simulate, T.StructType([*dated.select(*keys, "ds", "is_future", "yhat").schema, *ends]))
