@@ -185,6 +185,13 @@ def test_no_line_before_the_cutoff(spark, scratch):
     assert incremental.order_lines_upsert(lines.limit(0), os.path.join(scratch, "c")).count() == 0
 
 
+def test_many_small_reports_are_written_by_many_tasks(spark, scratch):
+    report = spark.range(64).selectExpr("id as run_id", "date'2024-01-01' as date", "1.0D as predicted_sales", "0.0D as lower_estimate", "2.0D as upper_estimate")
+    folder = export_reports(report, scratch)
+    files = [os.path.basename(f) for f in glob.glob(os.path.join(folder, "run_id=*", "*.csv"))]
+    assert len(files) == 64 and len({name.split("-")[1] for name in files}) > 8
+
+
 def test_exporting_one_run_keeps_the_others(spark, scratch):
     rows = [(1, dt.date(2024, 1, 1), 1.0, 0.0, 2.0), (2, dt.date(2024, 1, 1), 3.0, 2.0, 4.0)]
     report = spark.createDataFrame(rows, "run_id long, date date, predicted_sales double, lower_estimate double, upper_estimate double")

@@ -20,7 +20,7 @@ from tidecast.operators.cleaning import dated_lines
 from tidecast.operators.kpis import kpi_table
 from tidecast.session import run_dir
 from tidecast.sources.export import export_histories, export_reports, read_histories, read_reports
-from tidecast.sources.tables import read_table
+from tidecast.sources.tables import read_table, written
 
 DEFAULT_HORIZON = 30
 KEYS = ("request_id",)
@@ -88,21 +88,23 @@ def with_slice_id(slices: DataFrame) -> DataFrame:
     return slices.select(F.to_json(F.struct(*SLICE_COLUMNS)).alias("slice_id"), "ds", "y")
 
 
-def request_histories(requests: DataFrame, lines: DataFrame) -> DataFrame:
-    """The daily history that each accepted request's forecast is fitted on: ``request_id, ds, y``."""
-    return accepted_requests(requests).select("request_id", "slice_id").join(with_slice_id(slice_histories(lines)), "slice_id").select("request_id", "ds", "y")
+def request_histories(requests: DataFrame, slices: DataFrame) -> DataFrame:
+    """The daily history that each accepted request's forecast is fitted on, from :func:`slice_histories`: ``request_id, ds, y``."""
+    return accepted_requests(requests).select("request_id", "slice_id").join(with_slice_id(slices), "slice_id").select("request_id", "ds", "y")
 
 
-def request_forecast_rows(requests: DataFrame, lines: DataFrame, cfg: ModelConfig = ModelConfig(), history_tail: bool = False) -> DataFrame:
+def request_forecast_rows(requests: DataFrame, slices: DataFrame, cfg: ModelConfig = ModelConfig(), history_tail: bool = False) -> DataFrame:
     """Forecast rows of every accepted request: its ``h`` future days, after its last ``h`` history dates if asked for.
 
+    ``slices`` are the histories that :func:`slice_histories` returns.
+
     One model is fitted per distinct (slice, seasonality settings), so the
     number of fits is bounded by the label combinations, not by the number of
     requests. Slices with under two dates give no rows.
     """
     accepted = accepted_requests(requests)
     wanted = accepted.select("model_id", "slice_id", "yearly", "weekly").distinct()
-    history = with_slice_id(slice_histories(lines)).join(wanted, "slice_id").select("model_id", "ds", "y", "yearly", "weekly")
+    history = with_slice_id(slices).join(wanted, "slice_id").select("model_id", "ds", "y", "yearly", "weekly")
     modes = ("yearly", "weekly")
     models = fit_series_table(series_table(history, MODEL_KEYS, modes), MODEL_KEYS, cfg, modes)
     asked = accepted.select("request_id", "model_id", "h").join(scorable(models), "model_id")
@@ -112,7 +114,12 @@ def request_forecast_rows(requests: DataFrame, lines: DataFrame, cfg: ModelConfi
 
 def request_forecasts(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """The report rows (future days) of every accepted request."""
-    fc = request_forecast_rows(requests, lines)
+    return report_rows(requests, slice_histories(lines))
+
+
+def report_rows(requests: DataFrame, slices: DataFrame) -> DataFrame:
+    """:func:`request_forecasts` from the histories of :func:`slice_histories`."""
+    fc = request_forecast_rows(requests, slices)
     return fc.select(
         "request_id",
         F.col("ds").alias("date"),
@@ -124,7 +131,7 @@ def request_forecasts(requests: DataFrame, lines: DataFrame) -> DataFrame:
 
 def request_kpis(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """KPI cards per accepted request, money figures times the request's own scale."""
-    fc = request_forecast_rows(requests, lines, history_tail=True)
+    fc = request_forecast_rows(requests, slice_histories(lines), history_tail=True)
     scales = validate_requests(requests).select("request_id", "kpi_scale")
     rows = fc.join(scales, ["request_id"], "inner")
     out = kpi_table(rows, KEYS, (), None, F.col("kpi_scale"))
@@ -148,8 +155,10 @@ def request_forecasts_job(spark: SparkSession, base_dir: str, out_dir: str | Non
 def request_history_export_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every accepted request's forecast report and, beside it, the history behind it; return the histories' rows."""
     path = out_dir or run_dir(spark, "request_audit")
-    request_forecasts_job(spark, base_dir, path)
-    export_histories(request_histories(read_table(spark, base_dir, "forecast_requests"), read_table(spark, base_dir, "order_lines")), path, KEYS)
+    requests = read_table(spark, base_dir, "forecast_requests")
+    slices = written(slice_histories(read_table(spark, base_dir, "order_lines")), "slice_histories")
+    export_reports(report_rows(requests, slices), path, KEYS)
+    export_histories(request_histories(requests, slices), path, KEYS)
     return read_histories(spark, path, "request_id").select("request_id", F.col("Date").alias("ds"), F.col("Sales").alias("y"))
 
 

@@ -23,9 +23,15 @@ HISTORIES_FOLDER = "histories"
 
 
 def write_files(rows: DataFrame, path: str, keys: Sequence[str]) -> str:
-    """Write the rows of each key as one CSV file, by ``Date``, under ``path/<key>=<value>/``; other keys' files stay."""
+    """Write the rows of each key as one CSV file, by ``Date``, under ``path/<key>=<value>/``; other keys' files stay.
+
+    Small files take their time for being opened, not for their rows. The number of tasks is
+    therefore set here: chosen by size, few tasks would write thousands of files.
+    """
+    spark = rows.sparkSession
+    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     (
-        rows.repartition(*keys)
+        rows.repartition(tasks, *keys)
         .sortWithinPartitions(*keys, "Date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
