@@ -185,6 +185,22 @@ def test_no_line_before_the_cutoff(spark, scratch):
     assert incremental.order_lines_upsert(lines.limit(0), os.path.join(scratch, "c")).count() == 0
 
 
+def test_few_replaced_lines_are_found_without_shuffling_all_lines(spark, scratch):
+    day = F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 60).cast("int"))
+    lines = spark.range(20000).select(F.col("id").alias("line_id"), day.alias("order_date"), F.sha2(F.col("id").cast("string"), 256).alias("product_name"))
+    incremental.upsert_lines(lines, scratch, 0)
+    incremental.upsert_lines(lines.where("line_id = 7").withColumn("product_name", F.lit("new")), scratch, 1)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Far less than the stored lines take, and more than one note.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 20000)
+    try:
+        stored = incremental.stored_lines(lines, scratch)
+        assert "hashpartitioning" not in stored._jdf.queryExecution().executedPlan().toString()
+        assert stored.count() == 20000 and [r.product_name for r in stored.where("line_id = 7").collect()] == ["new"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_many_small_reports_are_written_by_many_tasks(spark, scratch):
     report = spark.range(64).selectExpr("id as run_id", "date'2024-01-01' as date", "1.0D as predicted_sales", "0.0D as lower_estimate", "2.0D as upper_estimate")
     folder = export_reports(report, scratch)

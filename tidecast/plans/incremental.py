@@ -59,19 +59,24 @@ def stored_lines(like: DataFrame, store_dir: str, upto: int | None = None) -> Da
     """The stored lines as the last batch left them, or as the batches below ``upto`` did.
 
     ``like`` has the table's columns. A replaced line and its note lie in the same month, so a
-    filter on ``order_month`` leaves the other months unread.
+    filter on ``order_month`` leaves the other months unread. The notes' keys are written out first:
+    their size is then known, and while they are few, the lines are not shuffled to find them.
     """
     rows = _line_rows(like, store_dir)
     if upto is not None:
         rows = rows.where(F.col("batch") < upto)
     replaced = rows.where("replaced_batch is not null").select("line_id", "order_month", F.col("replaced_batch").alias("batch"))
+    replaced = written(replaced, "replaced_lines")
     return rows.where("replaced_batch is null").drop("replaced_batch").join(replaced, ["line_id", "order_month", "batch"], "left_anti")
 
 
 def upsert_lines(clean: DataFrame, store_dir: str, batch: int) -> None:
     """Write one batch of clean lines; each replaces the stored line of the same id."""
     columns = clean.columns
-    again = stored_lines(clean, store_dir, batch).join(clean.select("line_id"), "line_id", "left_semi")
+    stored = stored_lines(clean, store_dir, batch)
+    # Only keys are compared with all stored lines; whole rows are then read for those found.
+    found = written(stored.select("line_id", "order_month").join(clean.select("line_id"), "line_id", "left_semi"), "found_lines")
+    again = stored.join(found, ["line_id", "order_month"], "left_semi")
     lines = clean.withColumn("replaced_batch", F.lit(None).cast("bigint")).withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
     notes = again.select(*columns, F.col("batch").alias("replaced_batch"), "order_month")
     # Each month's rows gather in few tasks, so a batch writes few files.
