@@ -181,6 +181,21 @@ def test_names_phones_and_cards_in_all_their_forms(spark):
     assert out[13:17] == left and not {"Li", "Bo", "Al"} & set(out[17].replace(".", "").split())
 
 
+def test_personal_data_is_found_by_its_surroundings(spark):
+    # Made-up secrets, addresses and names, and texts that only look like them.
+    expected = {
+        "password = abcdefgh1": ["abcdefgh1"], "API_KEY:'Zx-9_/+aBcD'": ["Zx-9_/+aBcD"], 'token :\n"12345678"': ["12345678"], "passwd=short": [], "password abcdefgh1": [], "= abcdefgh1": [],
+        "at10.0.0.7": ["10.0.0.7"], "ver. 10.0.0.7": [], "V10.0.0.7": [], "10.0.0.7.1": [], "Sr. Nuñez": ["Nuñez"], "xMr Li": [], "Mr li": [], "Κυρία Παππά": ["Παππά"], "Nothing": [], "": [], None: [],
+    }
+    texts = spark.createDataFrame([(text,) for text in expected], "text string")
+    assert {r.text: r.found for r in texts.select("text", surrogates.found_values(F.col("text")).alias("found")).collect()} == expected
+
+
+def test_patterns_look_at_one_character_before_they_look_for_words():
+    # Looking back for words at every character would take most of the time.
+    assert [name for name, pattern in surrogates.PATTERNS.items() if pattern.startswith(("(?<=(", "(?<!("))] == []
+
+
 def test_no_value_is_its_own_surrogate(spark):
     values = spark.createDataFrame([(a + b,) for a in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" for b in "abcdefghijklmnopqrstuvwxyz"], "value string")
     pairs = values.select("value", surrogates.surrogate(F.col("value"), "k").alias("new")).collect()

surrogates: test one neighbouring character before looking back for words

Symptom: Replacing personal data took 961 CPU seconds per GB of documents, nearly all of it JVM time in two scans of the texts.
Evidence: Timed one by one, the patterns for secrets, network addresses and titled names took nearly all of the search: at every character they looked back for words such as "token", "version" or "Mrs".
Fix: Each pattern now first tests the next character or its neighbour and only then looks back. Texts that need no search are told by two cheap tests instead of a list tried at every character. The same values are found.
Effect: at 0.6 GB of input CPU 1025 -> 399 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 48 -> 18 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 7910 -> 2414 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 106 -> 30 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 378 -> 241 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -12,22 +12,25 @@ from tidecast.llm.tables import saved
 # Titles that introduce a name. The title stays, so the surrogate keeps the gender it states.
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sr", "Sra", "Господин", "Госпожа", "Κύριος", "Κυρία")
 
-# What is found, in order of precedence. Text in look-behinds is context and stays.
+# What is found, in order of precedence. Text in look-behinds is context and stays. Patterns are
+# tried at every character of every text, so each begins with a test of the next character or its
+# neighbour, which fails at most places; only then does it look back for words such as "token".
 PATTERNS = {
     "mail address": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
-    "secret": r"(?<=(?i:token|password|passwd|secret|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']?)(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{8,}+",
-    "network address": r"(?<!(?i:version|release|ver|v)[ .]{0,2})(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
-    "international phone number": r"(?<![\p{L}\p{N}+(])\+\d{1,3}(?:[ ./()-]{0,2}\d){7,12}(?!\d)",
-    "phone number": r"(?<![\p{L}\p{N}+(.,/-])(?:\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}|0\d{2,4}[ /-]\d{5,9}|0\d{2,3} \d{3,4} \d{4}|0[1-9](?:[ .]\d\d){4})(?!\d)",
-    "account number": r"(?<![\p{L}\p{N}])(?:[A-Z]{2}\d{2} ?)?(?:\d{4}[ -]?){3}\d{1,7}(?![\p{L}\p{N}])",
-    "identity number": r"(?<![\p{L}\p{N}])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}])",
-    "name": r"(?<=(?<!\p{L})(?:" + "|".join(TITLES) + r")\.? )\p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+){0,2}",
+    "secret": r"(?<=[=:\s\"'])(?=[A-Za-z0-9+/_-]{8})(?<=(?i:token|password|passwd|secret|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9+/_-]{8,}+",
+    "network address": r"(?=\d)(?<![\d.])(?<!(?i:version|release|ver|v)[ .]{0,2})(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
+    "international phone number": r"(?=\+)(?<![\p{L}\p{N}+(])\+\d{1,3}(?:[ ./()-]{0,2}\d){7,12}(?!\d)",
+    "phone number": r"(?=[(\d])(?<![\p{L}\p{N}+(.,/-])(?:\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}|0\d{2,4}[ /-]\d{5,9}|0\d{2,3} \d{3,4} \d{4}|0[1-9](?:[ .]\d\d){4})(?!\d)",
+    "account number": r"(?=[A-Z\d])(?<![\p{L}\p{N}])(?:[A-Z]{2}\d{2} ?)?(?:\d{4}[ -]?){3}\d{1,7}(?![\p{L}\p{N}])",
+    "identity number": r"(?=\d)(?<![\p{L}\p{N}])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}])",
+    "name": r"(?=\p{Lu})(?<=(?<!\p{L})(?:" + "|".join(TITLES) + r")\.? )\p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+){0,2}",
 }
 FOUND = "|".join(PATTERNS.values())
 # A long number without letters is a card number only if its check digit is right.
 LONG_NUMBER = r"^(?:\d{4}[ -]?){3}\d{1,7}$"
-# Texts without any of these hold nothing to find.
-HINT = r"[0-9@]|[:=]|" + "|".join(TITLES)
+# Texts without any of these hold nothing to find. Titles are only tried at their first letters.
+SIGNS = "[0-9@:=]"
+TITLED = "(?=[" + "".join(sorted({title[0] for title in TITLES})) + "])(?:" + "|".join(TITLES) + ")"
 
 # A character is only ever replaced by one of its own row: vowels by vowels, so names can be
 # spoken, and letters by letters of the same script and case.
@@ -137,7 +140,7 @@ def patterns_of(text: Column) -> Column:
 
 def found_values(text: Column) -> Column:
     """All that looks like personal data in a text, in order; see :func:`is_personal`."""
-    return F.when(text.rlike(HINT), F.regexp_extract_all(text, patterns_of(text), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    return F.when(text.rlike(SIGNS) | text.rlike(TITLED), F.regexp_extract_all(text, patterns_of(text), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
 
 def colliding(values: DataFrame, key: str) -> DataFrame:
