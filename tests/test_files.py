@@ -75,3 +75,27 @@ def test_records_with_line_breaks_come_back_whole(spark, scratch):
         ("b.csv", None, "02/02/2023", "two\nlines", "C", None, -3.0),
     }
     assert read_sales_csv(spark, scratch).count() == 3
+
+
+def test_records_are_neither_shuffled_nor_cut_to_find_their_headers(spark, scratch):
+    # Made-up exports: headers of different widths, an empty column name, short and long records, and a file with a second header.
+    with open(os.path.join(scratch, "a.csv"), "w") as file:
+        file.write("Order Date,Region,Category,Sales\n01/02/2023,West\n\n02/02/2023,East,Toys,2,x,y,z\n")
+    with open(os.path.join(scratch, "b.csv"), "w") as file:
+        file.write("a,,c,d,Sales,Category,Region,Order Date,Row ID\n1,2,3,4,5,Desks,North,03/02/2023,9\n")
+    with open(os.path.join(scratch, "c.csv"), "w") as file:
+        file.write("Region,Sales,Category,Order Date\nSouth,7,Lamps,04/02/2023\nSales,Region,Category,Order Date,a,b,c,d,e,f,Row ID\n")
+    rows = import_sales_folder(spark, scratch)
+    assert {tuple(r) for r in rows.collect()} == {
+        ("a.csv", None, "01/02/2023", "West", None, None, None), ("a.csv", None, "02/02/2023", "East", "Toys", None, 2.0),
+        ("b.csv", 9, "03/02/2023", "North", "Desks", None, 5.0), ("c.csv", None, "04/02/2023", "South", "Lamps", None, 7.0),
+    }
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+    assert "field10#" in plan and "field11#" not in plan
+
+
+def test_a_folder_of_exports_without_records_is_empty(spark, scratch):
+    with open(os.path.join(scratch, "a.csv"), "w"):
+        pass
+    assert import_sales_folder(spark, scratch).count() == 0

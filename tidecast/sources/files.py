sales_folder_import: find headers without shuffling the records

Symptom: Importing a folder of exports shuffled and sorted every record, with all 40 possible fields, to bring it together with its file's header.
Evidence: Over 2.4 million records, reading and shuffling them took 47 task seconds and the sorted join 34. The CSV reader was also slow with each of the fields that a record lacks.
Fix: The headers are written first, so while they are few they are broadcast and the records stay where they are read. Of the records, only as many fields are read as the widest header has. The folder is still read once for the headers and once for the records.
Effect: at 1 GB of input CPU 1671 -> 1275 s, shuffle 3.47 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 7.28 -> 7.28 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 6376 -> 4526 s, shuffle 20.73 -> 8.78 GB, spill 0.00 -> 0.00 GB, read 42.75 -> 42.75 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1491 -> 1212 s, shuffle 3.47 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 7.28 -> 7.28 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.cleaning import plain_decimal
 from tidecast.operators.series import load_series
+from tidecast.sources.tables import written
 
 # Python-style encoding names mapped to the names Spark's CSV reader accepts.
 ENCODINGS = {"latin1": "ISO-8859-1", "latin-1": "ISO-8859-1", "iso-8859-1": "ISO-8859-1", "utf8": "UTF-8", "utf-8": "UTF-8"}
@@ -23,13 +24,21 @@ def _export_rows(spark: SparkSession, path: str, encoding: str, max_columns: int
 
     A file's header is its record that names all of ``SALES_HEADER``. Every field is text;
     an empty one is null, and so is one that the file's header lacks.
+
+    The headers are looked for and written first: while they are few, the records are then not
+    shuffled to find theirs. Of the records, only as many fields are read as the widest header
+    has, because the CSV reader is slow with fields that a record lacks.
     """
     names = [f"field{i}" for i in range(max_columns)]
     reader = spark.read.option("encoding", ENCODINGS.get(encoding.lower(), encoding)).option("quote", '"').option("escape", '"').option("multiLine", multi_line)
-    raw = reader.schema(", ".join(f"{n} string" for n in names)).csv(path).select(F.col("_metadata.file_path").alias("file"), F.array(*names).alias("fields"))
+    raw = reader.schema(", ".join(f"{n} string" for n in names)).csv(path)
+    with_fields = lambda width: raw.select(F.col("_metadata.file_path").alias("file"), F.array(*names[:width]).alias("fields"))
     is_header = F.forall(F.array(*map(F.lit, SALES_HEADER)), lambda name: F.coalesce(F.array_contains("fields", name), F.lit(False)))
-    headers = raw.where(is_header).groupBy("file").agg(F.min("fields").alias("header"))
-    rows = raw.where(~is_header).join(headers, "file", "left")
+    last_named = F.array_max(F.transform("fields", lambda name, i: F.when(name.isNotNull(), i + 1)))
+    headers = with_fields(max_columns).where(is_header).groupBy("file").agg(F.min("fields").alias("header"), F.max(last_named).alias("width"))
+    headers = written(headers, "export_headers")
+    width = headers.agg(F.max("width")).first()[0] or 1
+    rows = with_fields(width).where(~is_header).join(headers.select("file", "header"), "file", "left")
     header = F.coalesce("header", F.raise_error(F.concat(F.lit("missing columns in "), F.col("file"))).cast("array<string>"))
 
     def value(name: str) -> Column:
