@@ -185,6 +185,22 @@ def test_no_line_before_the_cutoff(spark, scratch):
     assert incremental.order_lines_upsert(lines.limit(0), os.path.join(scratch, "c")).count() == 0
 
 
+def test_only_lines_that_can_replace_others_are_compared(spark, scratch, monkeypatch):
+    compared, written = [], incremental.written
+    monkeypatch.setattr(incremental, "written", lambda df, name: compared.append(name) or written(df, name))
+    lines = spark.createDataFrame([(1, dt.date(2024, 1, 5), "a"), (2, dt.date(2024, 2, 5), None)], "line_id long, order_date date, region string")
+    stored = lambda: sorted((r.line_id, r.region) for r in incremental.stored_lines(lines, scratch).collect())
+    incremental.upsert_lines(lines.limit(0), scratch, 0)
+    incremental.upsert_lines(lines, scratch, 1)
+    assert compared == [] and stored() == [(1, "a"), (2, None)]
+    compared.clear()
+    # The first batch with lines runs again after a later one, which still replaces its line.
+    incremental.upsert_lines(lines.where("line_id = 2").withColumn("region", F.lit("b")), scratch, 2)
+    assert compared == ["replaced_lines", "found_lines"]
+    incremental.upsert_lines(lines, scratch, 1)
+    assert stored() == [(1, "a"), (2, "b")]
+
+
 def test_few_replaced_lines_are_found_without_shuffling_all_lines(spark, scratch):
     day = F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 60).cast("int"))
     lines = spark.range(20000).select(F.col("id").alias("line_id"), day.alias("order_date"), F.sha2(F.col("id").cast("string"), 256).alias("product_name"))

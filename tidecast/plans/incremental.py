@@ -72,16 +72,21 @@ def stored_lines(like: DataFrame, store_dir: str, upto: int | None = None) -> Da
 
 def upsert_lines(clean: DataFrame, store_dir: str, batch: int) -> None:
     """Write one batch of clean lines; each replaces the stored line of the same id."""
-    columns = clean.columns
+    rows = clean.withColumn("replaced_batch", F.lit(None).cast("bigint")).withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
+    # Without earlier batches there is nothing to replace, so the lines need no comparison.
+    if _line_rows(clean, store_dir).where(F.col("batch") < batch).select("batch").take(1):
+        rows = rows.unionByName(_replacement_notes(clean, store_dir, batch))
+    # Each month's rows gather in few tasks, so a batch writes few files.
+    rows.hint("rebalance", "order_month").write.mode("overwrite").partitionBy("order_month").parquet(f"{store_dir}/lines/batch={batch}")
+
+
+def _replacement_notes(clean: DataFrame, store_dir: str, batch: int) -> DataFrame:
+    """A note for every line stored before ``batch`` that its clean lines bring again."""
     stored = stored_lines(clean, store_dir, batch)
     # Only keys are compared with all stored lines; whole rows are then read for those found.
     found = written(stored.select("line_id", "order_month").join(clean.select("line_id"), "line_id", "left_semi"), "found_lines")
     again = stored.join(found, ["line_id", "order_month"], "left_semi")
-    lines = clean.withColumn("replaced_batch", F.lit(None).cast("bigint")).withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
-    notes = again.select(*columns, F.col("batch").alias("replaced_batch"), "order_month")
-    # Each month's rows gather in few tasks, so a batch writes few files.
-    rows = lines.unionByName(notes).hint("rebalance", "order_month")
-    rows.write.mode("overwrite").partitionBy("order_month").parquet(f"{store_dir}/lines/batch={batch}")
+    return again.select(*clean.columns, F.col("batch").alias("replaced_batch"), "order_month")
 
 
 def stored_days(spark: SparkSession, store_dir: str) -> DataFrame:
